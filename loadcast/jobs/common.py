@@ -21,7 +21,7 @@ def clean_readings(spark: SparkSession, data_dir: str, with_counts: bool = False
 READINGS_SQL = r"""
 readings_raw AS (
   SELECT reading_id, portfolio, regexp_replace(meter_id, '^\s+|\s+$', '', 'g') AS meter_id, ts,
-         CASE WHEN isnan(y) THEN NULL ELSE y END AS y, received_at
+         CASE WHEN (CAST(y AS VARCHAR) ILIKE '%nan') THEN NULL ELSE y END AS y, received_at
   FROM meter_readings
 ),
 readings_ranked AS (

@@ -48,7 +48,7 @@ def ingest_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_ROLLOUT_SQL = r"""
 SELECT portfolio, regexp_replace(meter_id, '^\s+|\s+$', '', 'g') AS meter_id, ts,
-       max(CASE WHEN isnan(rollout) THEN NULL ELSE rollout END) AS rollout
+       max(CASE WHEN (CAST(rollout AS VARCHAR) ILIKE '%nan') THEN NULL ELSE rollout END) AS rollout
 FROM meter_rollout
 WHERE portfolio IS NOT NULL AND ts IS NOT NULL
 GROUP BY ALL
@@ -62,8 +62,8 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_WEATHER_SQL = """
 SELECT portfolio, ts, avg(spv) AS spv, avg(temp) AS temp FROM (
-  SELECT DISTINCT portfolio, ts, CASE WHEN isnan(spv) THEN NULL ELSE spv END AS spv,
-         CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp
+  SELECT DISTINCT portfolio, ts, CASE WHEN (CAST(spv AS VARCHAR) ILIKE '%nan') THEN NULL ELSE spv END AS spv,
+         CASE WHEN (CAST(temp AS VARCHAR) ILIKE '%nan') THEN NULL ELSE temp END AS temp
   FROM weather_hourly WHERE portfolio IS NOT NULL AND ts IS NOT NULL)
 GROUP BY portfolio, ts
 """
@@ -88,7 +88,7 @@ def ingest_oil_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OIL_SQL = r"""
 oil AS (
-  SELECT d AS day, max(CASE WHEN isnan(open_price) THEN NULL ELSE open_price END) AS oil_open FROM (
+  SELECT d AS day, max(CASE WHEN (CAST(open_price AS VARCHAR) ILIKE '%nan') THEN NULL ELSE open_price END) AS oil_open FROM (
     SELECT CASE WHEN regexp_matches(trim(quote_date), '^\d{4}-\d{2}-\d{2}$')
                 THEN TRY_CAST(trim(quote_date) AS DATE) END AS d, open_price
     FROM oil_quotes) WHERE d IS NOT NULL GROUP BY d)"""
@@ -111,7 +111,7 @@ idx_norm AS (
                                  timezone('UTC', utc_ts)) AS DATE)
               WHEN is_date THEN CAST(utc_ts AS DATE) END AS quote_day
   FROM (
-    SELECT portfolio, quoted_at, CASE WHEN isnan(index_level) THEN NULL ELSE index_level END AS index_level,
+    SELECT portfolio, quoted_at, CASE WHEN (CAST(index_level AS VARCHAR) ILIKE '%nan') THEN NULL ELSE index_level END AS index_level,
            volume AS volume_text,
            regexp_matches(trim(quoted_at), '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$') AS is_instant,
            regexp_matches(trim(quoted_at), '^\d{4}-\d{2}-\d{2}$') AS is_date,
@@ -142,7 +142,7 @@ assignment AS (
   SELECT portfolio, meter_id, share_pct, model FROM (
     SELECT *, row_number() OVER (PARTITION BY portfolio, meter_id ORDER BY share_pct DESC, model ASC) AS rn
     FROM (SELECT portfolio, regexp_replace(customer, '^\s+|\s+$', '', 'g') AS meter_id,
-                 CASE WHEN isnan(contribution) THEN NULL ELSE contribution END AS share_pct,
+                 CASE WHEN (CAST(contribution AS VARCHAR) ILIKE '%nan') THEN NULL ELSE contribution END AS share_pct,
                  lower(regexp_replace(model_type, '^\s+|\s+$', '', 'g')) AS model
           FROM model_assignment)
     WHERE portfolio IS NOT NULL AND meter_id IS NOT NULL AND share_pct IS NOT NULL AND model IS NOT NULL)

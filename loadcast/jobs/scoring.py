@@ -19,7 +19,7 @@ from loadcast.sources.submissions import resolve_submissions, submission_cells
 SUBMISSIONS_SQL = r"""
 subs AS (
   SELECT team, portfolio, regexp_replace(meter_id, '^\s+|\s+$', '', 'g') AS meter_id, ts,
-         max(CASE WHEN isnan(yhat) THEN NULL ELSE yhat END) AS yhat
+         max(CASE WHEN (CAST(yhat AS VARCHAR) ILIKE '%nan') THEN NULL ELSE yhat END) AS yhat
   FROM forecast_submissions GROUP BY ALL
 ),
 win AS (SELECT team, min(ts) AS lo, max(ts) AS hi FROM subs GROUP BY team),
@@ -192,9 +192,9 @@ def validate_forecast(spark: SparkSession, data_dir: str, horizon_start=None,
 VALIDATION_SQL = r"""
 cells AS (
   SELECT team, portfolio, regexp_replace(meter_id, '^\s+|\s+$', '', 'g') AS meter_id, ts,
-         max(CASE WHEN isnan(yhat) THEN NULL ELSE yhat END) AS yhat,
-         count(*) FILTER (WHERE yhat IS NULL OR isnan(yhat)) AS n_null_rows,
-         count(DISTINCT CASE WHEN isnan(yhat) THEN NULL ELSE yhat END) AS n_values
+         max(CASE WHEN (CAST(yhat AS VARCHAR) ILIKE '%nan') THEN NULL ELSE yhat END) AS yhat,
+         count(*) FILTER (WHERE yhat IS NULL OR (CAST(yhat AS VARCHAR) ILIKE '%nan')) AS n_null_rows,
+         count(DISTINCT CASE WHEN (CAST(yhat AS VARCHAR) ILIKE '%nan') THEN NULL ELSE yhat END) AS n_values
   FROM forecast_submissions GROUP BY ALL
 ),
 teams AS (SELECT DISTINCT team FROM cells),
@@ -314,7 +314,7 @@ FROM per_port
 """, WEIGHTS_SQL, r"""
 ro AS (
   SELECT portfolio, regexp_replace(meter_id, '^\s+|\s+$', '', 'g') AS meter_id, ts,
-         max(CASE WHEN isnan(rollout) THEN NULL ELSE rollout END) AS rollout
+         max(CASE WHEN (CAST(rollout AS VARCHAR) ILIKE '%nan') THEN NULL ELSE rollout END) AS rollout
   FROM meter_rollout GROUP BY ALL),
 cells AS (
   SELECT r.portfolio, r.meter_id, r.ts, r.y, ro.rollout

@@ -24,7 +24,7 @@ def meters(readings: DataFrame) -> DataFrame:
     return readings.select(*K).distinct()
 
 
-def _bound(df: DataFrame, value, agg) -> Column:
+def range_bound(df: DataFrame, value, agg) -> Column:
     if value is None:
         return df.select(agg(F.col("ts"))).scalar()
     return ts_lit(value)
@@ -35,8 +35,8 @@ def hourly_grid(readings: DataFrame, range_start=None, range_end=None) -> DataFr
 
     Bounds default to the smallest and largest ``ts`` of ``readings``.
     """
-    start = _bound(readings, range_start, F.min)
-    end = _bound(readings, range_end, F.max)
+    start = range_bound(readings, range_start, F.min)
+    end = range_bound(readings, range_end, F.max)
     return explode_hours(meters(readings), start, end)
 
 
@@ -47,8 +47,8 @@ def hourly_grid_panel(readings: DataFrame, range_start=None, range_end=None) ->
     true where a readings row exists, even with a null value.
     """
     grid = hourly_grid(readings, range_start, range_end)
-    start = _bound(readings, range_start, F.min)
-    end = _bound(readings, range_end, F.max)
+    start = range_bound(readings, range_start, F.min)
+    end = range_bound(readings, range_end, F.max)
     present = (readings.where(F.col("ts").between(start, end))
                .select(*K, "ts", "y", F.lit(True).alias("has_reading")))
     joined = grid.join(present, [*K, "ts"], "left")
@@ -122,7 +122,7 @@ def last_periods(readings: DataFrame, n: int = 168) -> DataFrame:
     hours = readings.select("portfolio", "ts").distinct()
     rank = F.row_number().over(Window.partitionBy("portfolio").orderBy(F.col("ts").desc()))
     latest = hours.withColumn("_r", rank).where(F.col("_r") <= n).drop("_r")
-    return readings.join(latest, ["portfolio", "ts"], "left_semi")
+    return readings.join(latest, ["portfolio", "ts"], "left_semi").select(*readings.columns)
 
 
 def extend_with_forecast(history: DataFrame, forecast: DataFrame,
