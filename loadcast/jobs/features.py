@@ -82,40 +82,6 @@ FROM readings
 """)
 
 
-# Header prefix of the meter value columns in the wide readings export.
-VALUE_PREFIX = "VALUEMWHMETERINGDATA"
-ROLLOUT_PREFIX = "INITIALROLLOUTVALUE"
-TIME_HEADER = "DATETIME"
-
-
-def meter_id_from_header(spark: SparkSession, data_dir: str, with_rollout: bool = False) -> DataFrame:
-    """Meter ids recovered from the headers of a wide export of the readings."""
-    readings = clean_readings(spark, data_dir)
-    headers = readings.select("portfolio", F.concat(F.lit(VALUE_PREFIX + "_"), "meter_id").alias("header"))
-    headers = headers.unionByName(readings.select("portfolio").distinct().select(
-        "portfolio", F.lit(TIME_HEADER).alias("header")))
-    if with_rollout:
-        ro = resolve_rollout(raw(spark, data_dir, "meter_rollout"))
-        headers = headers.unionByName(ro.select("portfolio", F.concat(F.lit(ROLLOUT_PREFIX + "_"), "meter_id")
-                                                .alias("header")))
-    return parse_headers(headers.distinct())
-
-
-def parse_headers(headers: DataFrame) -> DataFrame:
-    """Headers with an underscore split into kind (before it) and meter_id (after)."""
-    h = F.col("header")
-    cut = F.instr(h, "_")
-    return headers.where(cut > 0).select(
-        "portfolio", "header", F.substring_index(h, "_", 1).alias("kind"),
-        F.expr("substring(header, instr(header, '_') + 1)").alias("meter_id"))
-
-
-METER_ID_FROM_HEADER_SQL = with_readings(f"""
-SELECT DISTINCT portfolio, '{VALUE_PREFIX}_' || meter_id AS header, '{VALUE_PREFIX}' AS kind, meter_id
-FROM readings
-""")
-
-
 def _weather_max(spark, data_dir):
     return resolve_weather(raw(spark, data_dir, "weather_hourly"), "max_temp")
 

@@ -279,3 +279,119 @@ LEFT JOIN (SELECT portfolio, meter_id, sum(abs(y - fitted)) AS err, count(y) AS
 LEFT JOIN (SELECT portfolio, meter_id, count(yhat) AS n FROM wk GROUP BY ALL) f USING (portfolio, meter_id)
 """, "wk AS (" + _profile_body(WEEKLY_SLOT_SQL, train_end=None,
                                level_from=f"(SELECT * FROM readings WHERE ts < TIMESTAMP '{HORIZON[0]}')") + ")")
+
+
+# --- least-squares forecasters ---------------------------------------------
+
+def _weather_max(spark, data_dir):
+    from loadcast.sources.weather import resolve_weather
+    return resolve_weather(raw(spark, data_dir, "weather_hourly"), "max_temp")
+
+
+def forecast_temperature_ols(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                             horizon_start=HORIZON[0], horizon_end=HORIZON[1]) -> DataFrame:
+    """Each meter's own least-squares line on temperature; writes a and b."""
+    from loadcast.models.linear import fit_temperature_line
+    readings = clean_readings(spark, data_dir)
+    weather = _weather_max(spark, data_dir).select("portfolio", "ts", "temp")
+    train = pm.training_rows(readings, train_end).join(weather, ["portfolio", "ts"])
+    fit = save_table(fit_temperature_line(train).select(*K, "a", "b", "n"),
+                     f"{new_run_dir(spark, 'forecast_temperature_ols')}/coefficients")
+    rows = explode_hours(meters(readings).join(fit, K, "left"), ts_lit(horizon_start), ts_lit(horizon_end))
+    rows = rows.join(weather, ["portfolio", "ts"], "left")
+    return rows.select(*K, "ts", (F.col("a") + F.col("b") * F.col("temp")).alias("yhat"))
+
+
+WEATHER_MAX_TEMP_SQL = """
+wx AS (
+  SELECT portfolio, ts, max(temp) AS temp, max(spv) AS spv FROM (
+    SELECT portfolio, ts, CASE WHEN CAST(temp AS VARCHAR) ILIKE '%nan' THEN NULL ELSE temp END AS temp,
+           CASE WHEN CAST(spv AS VARCHAR) ILIKE '%nan' THEN NULL ELSE spv END AS spv
+    FROM weather_hourly) GROUP BY ALL)"""
+
+HORIZON_GRID_SQL = f"""
+hz AS (
+  SELECT m.portfolio, m.meter_id, g.ts
+  FROM (SELECT DISTINCT portfolio, meter_id FROM readings) m
+  CROSS JOIN (SELECT ts FROM (SELECT unnest(generate_series(TIMESTAMP '{HORIZON[0]}', TIMESTAMP '{HORIZON[1]}',
+                                                           INTERVAL 1 HOUR)) AS ts)
+              WHERE NOT (month(ts) = 3 AND day(ts) >= 25 AND dayofweek(ts) = 0 AND hour(ts) = 2)) g)"""
+
+FORECAST_TEMPERATURE_OLS_SQL = with_readings("""
+SELECT hz.portfolio, hz.meter_id, hz.ts, f.a + f.b * wx.temp AS yhat
+FROM hz LEFT JOIN fit f USING (portfolio, meter_id) LEFT JOIN wx USING (portfolio, ts)
+""", WEATHER_MAX_TEMP_SQL, HORIZON_GRID_SQL, f"""
+fit AS (
+  SELECT portfolio, meter_id,
+         coalesce(regr_intercept(y, temp), avg(y)) AS a,
+         CASE WHEN regr_slope(y, temp) IS NULL THEN 0 ELSE regr_slope(y, temp) END AS b
+  FROM readings JOIN wx USING (portfolio, ts)
+  WHERE y IS NOT NULL AND temp IS NOT NULL AND ts <= TIMESTAMP '{TRAIN_END}'
+  GROUP BY ALL)""")
+
+LINEAR_FEATURES = ("intercept", "temp", "spv", "hour")
+HYBRID_FEATURES = ("intercept", "spv", "temp", "day_nr_inc", "is_holiday", "is_weekend", "month",
+                   "day_of_week", "hour", "rollout")
+
+
+def forecast_linear(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                    horizon_start=HORIZON[0], horizon_end=HORIZON[1]) -> DataFrame:
+    """Per-meter least squares on temperature, solar forecast and hour of
+    day; writes the coefficient array per meter."""
+    from loadcast.models.linear import fit_least_squares, predict_linear
+    readings = clean_readings(spark, data_dir)
+    weather = _weather_max(spark, data_dir)
+    train = (pm.training_rows(readings, train_end).join(weather, ["portfolio", "ts"], "left")
+             .withColumn("hour", F.hour("ts")))
+    coef = save_table(fit_least_squares(train, LINEAR_FEATURES),
+                      f"{new_run_dir(spark, 'forecast_linear')}/coefficients")
+    rows = explode_hours(meters(readings).join(coef, K, "left"), ts_lit(horizon_start), ts_lit(horizon_end))
+    rows = rows.join(weather, ["portfolio", "ts"], "left").withColumn("hour", F.hour("ts"))
+    return rows.select(*K, "ts", predict_linear(rows, LINEAR_FEATURES).alias("yhat"))
+
+
+def _hybrid_features(df: DataFrame, spark, data_dir) -> DataFrame:
+    from loadcast.functions.calendar import calendar_columns
+    from loadcast.operators.features import flag_holidays
+    from loadcast.sources.holidays import resolve_holidays
+    from loadcast.sources.rollout import resolve_rollout
+    out = df.join(_weather_max(spark, data_dir), ["portfolio", "ts"], "left")
+    out = out.join(resolve_rollout(raw(spark, data_dir, "meter_rollout")), [*K, "ts"], "left")
+    out = flag_holidays(out, resolve_holidays(raw(spark, data_dir, "holidays")), as_int=True)
+    cal = calendar_columns(F.col("ts"), "2022-01-01", weekend_as_int=True)
+    return out.select("*", *[cal[c].alias(c) for c in ("day_nr_inc", "is_weekend", "month", "day_of_week", "hour")])
+
+
+def forecast_hybrid_linear(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                           horizon_start=HORIZON[0], horizon_end=HORIZON[1]) -> DataFrame:
+    """Weekly profile plus a per-meter least-squares model of its residual
+    on nine features; yhat = profile + fitted residual."""
+    from loadcast.models.linear import fit_least_squares, predict_linear
+    readings = clean_readings(spark, data_dir)
+    train = pm.training_rows(readings, train_end)
+    levels = pm.fit_levels(train, "hourlymean7")
+    fitted = pm.predict_at(train, levels, "hourlymean7").withColumn("r", F.col("y") - F.col("yhat"))
+    coef = fit_least_squares(_hybrid_features(fitted, spark, data_dir), HYBRID_FEATURES, target="r")
+    coef = save_table(coef, f"{new_run_dir(spark, 'forecast_hybrid_linear')}/coefficients")
+    base = pm.forecast_profile(meters(readings), levels, "hourlymean7", horizon_start, horizon_end)
+    rows = _hybrid_features(base, spark, data_dir).join(coef, K, "left")
+    return rows.select(*K, "ts", (F.col("yhat") + predict_linear(rows, HYBRID_FEATURES)).alias("yhat"))
+
+
+def forecast_per_meter(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                       horizon_start=HORIZON[0], horizon_end=HORIZON[1], estimator_factory=None) -> DataFrame:
+    """A fresh estimator per meter (default: least squares on temperature);
+    writes a status row per meter, failures included."""
+    from loadcast.models.linear import TemperatureLeastSquares
+    from loadcast.models.per_meter import forecast_per_meter as per_meter
+    readings = clean_readings(spark, data_dir)
+    weather = _weather_max(spark, data_dir).select("portfolio", "ts", "temp")
+    history = pm.training_rows(readings, train_end).join(weather, ["portfolio", "ts"], "left")
+    horizon = explode_hours(meters(readings), ts_lit(horizon_start), ts_lit(horizon_end)).join(
+        weather, ["portfolio", "ts"], "left")
+    out = per_meter(history, horizon, ["temp"], estimator_factory or TemperatureLeastSquares)
+    saved = save_table(out, f"{new_run_dir(spark, 'forecast_per_meter')}/results")
+    return saved.where(F.col("status").isNull()).select(*K, "ts", "yhat")
+
+
+FORECAST_PER_METER_SQL = FORECAST_TEMPERATURE_OLS_SQL

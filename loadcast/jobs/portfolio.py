@@ -166,35 +166,3 @@ SELECT portfolio, customer, contribution,
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
 FROM s
 """
-
-
-def _labels(readings: DataFrame) -> DataFrame:
-    return readings.select(*K).distinct().withColumn("cluster", agg.cluster_of_meter_id(F.col("meter_id")))
-
-
-def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's meters per portfolio (stand-in labels from the meter id)."""
-    return agg.cluster_members(_labels(clean_readings(spark, data_dir)))
-
-
-LABELS_SQL = """
-labels AS (
-  SELECT DISTINCT portfolio, meter_id,
-         CAST(TRY_CAST(split_part(meter_id, '_', -1) AS BIGINT) % 3 AS INTEGER) AS cluster FROM readings)"""
-
-CLUSTER_MEMBERS_SQL = with_readings("""
-SELECT portfolio, cluster, CAST(count(*) AS INTEGER) AS n_members, list_sort(list(meter_id)) AS members
-FROM labels GROUP BY portfolio, cluster
-""", LABELS_SQL)
-
-
-def cluster_mean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean load per hour of each cluster's members."""
-    readings = clean_readings(spark, data_dir)
-    return agg.cluster_mean_load(readings, _labels(readings))
-
-
-CLUSTER_MEAN_LOAD_SQL = with_readings("""
-SELECT portfolio, cluster, ts, avg(y) AS mean_y, count(y) AS n_meters
-FROM readings JOIN labels USING (portfolio, meter_id) GROUP BY portfolio, cluster, ts
-""", LABELS_SQL)

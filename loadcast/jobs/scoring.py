@@ -403,3 +403,50 @@ GROUP BY v.portfolio, v.volume
 """, WEIGHTS_SQL, PROFILE_SQL)
 
 
+
+
+# --- logged run scores ------------------------------------------------------
+
+def summarise_run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged per-meter holdout errors summarised by model and portfolio."""
+    from loadcast.sources.error_logs import resolve_error_logs
+    logs = resolve_error_logs(raw(spark, data_dir, "model_error_log"))
+    return logs.groupBy("model", "portfolio").agg(
+        F.count("*").alias("n_meters"), F.count_if(F.col("error").isNull()).alias("n_null"),
+        F.avg("error").alias("mean_error"), F.sum("error").alias("sum_error"))
+
+
+def _error_logs_sql():
+    from loadcast.jobs.ingest import ERROR_LOGS_SQL
+    return ERROR_LOGS_SQL.strip()
+
+
+SUMMARISE_RUN_SCORES_SQL = "WITH " + _error_logs_sql() + """
+SELECT model, portfolio, count(*) AS n_meters, count(*) FILTER (WHERE error IS NULL) AS n_null,
+       avg(error) AS mean_error, sum(error) AS sum_error
+FROM parsed_logs GROUP BY model, portfolio
+"""
+
+# Portfolio whose meters get a searched model, and the default model elsewhere.
+PRIORITY_PORTFOLIO = "ES"
+DEFAULT_MODEL = "gradboost"
+
+
+def select_best_model(spark: SparkSession, data_dir: str, priority_portfolio: str = PRIORITY_PORTFOLIO,
+                      default_model: str = DEFAULT_MODEL) -> DataFrame:
+    """Model per meter: the lowest logged error for priority meters (ties by
+    model name), the default model for the others."""
+    from loadcast.operators.selection import select_best_model as choose
+    from loadcast.sources.error_logs import resolve_error_logs
+    logs = resolve_error_logs(raw(spark, data_dir, "model_error_log"))
+    return choose(logs, F.col("portfolio") == priority_portfolio, default_model)
+
+
+SELECT_BEST_MODEL_SQL = "WITH " + _error_logs_sql() + """,
+best AS (
+  SELECT portfolio, meter_id, model, error FROM (
+    SELECT *, row_number() OVER (PARTITION BY portfolio, meter_id ORDER BY error ASC, model ASC) AS rn
+    FROM parsed_logs WHERE error IS NOT NULL AND portfolio = 'ES') WHERE rn = 1)
+SELECT m.portfolio, m.meter_id, coalesce(b.model, 'gradboost') AS model, b.error
+FROM (SELECT DISTINCT portfolio, meter_id FROM parsed_logs) m LEFT JOIN best b USING (portfolio, meter_id)
+"""

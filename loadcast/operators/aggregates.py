@@ -105,11 +105,6 @@ def size_distribution(df: DataFrame, value) -> DataFrame:
                                              "whisker_high", "n_outliers")
 
 
-def cluster_of_meter_id(meter_id) -> F.Column:
-    """Stand-in cluster label: the integer after the last underscore, modulo 3."""
-    return (F.substring_index(meter_id, "_", -1).try_cast("long") % 3).cast("int")
-
-
 def cluster_members(labels: DataFrame) -> DataFrame:
     """Per (portfolio, cluster): the sorted distinct member meter ids."""
     return (labels.groupBy("portfolio", "cluster")
