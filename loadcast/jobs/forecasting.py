@@ -395,3 +395,75 @@ def forecast_per_meter(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
 
 
 FORECAST_PER_METER_SQL = FORECAST_TEMPERATURE_OLS_SQL
+
+
+# --- learned models ----------------------------------------------------------
+
+def _model_rows(spark, data_dir, train_end, horizon_start, horizon_end):
+    from loadcast.models.trees import model_rows
+    from loadcast.sources.holidays import resolve_holidays
+    from loadcast.sources.market import resolve_index, resolve_oil
+    from loadcast.sources.rollout import resolve_rollout
+    from loadcast.sources.weather import resolve_weather
+    return model_rows(clean_readings(spark, data_dir),
+                      resolve_weather(raw(spark, data_dir, "weather_hourly"), "mean"),
+                      resolve_rollout(raw(spark, data_dir, "meter_rollout")),
+                      resolve_holidays(raw(spark, data_dir, "holidays")),
+                      resolve_oil(raw(spark, data_dir, "oil_quotes")),
+                      resolve_index(raw(spark, data_dir, "index_quotes")),
+                      train_end, horizon_start, horizon_end)
+
+
+def _full_horizon(spark, data_dir, forecast, horizon_start, horizon_end):
+    grid = explode_hours(meters(clean_readings(spark, data_dir)), ts_lit(horizon_start), ts_lit(horizon_end))
+    return grid.join(forecast, [*K, "ts"], "left").select(*K, "ts", "yhat")
+
+
+def forecast_gradient_boosting(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                               horizon_start=HORIZON[0], horizon_end=HORIZON[1], max_iter: int = 20,
+                               max_depth: int = 5) -> DataFrame:
+    """Boosted trees on 35 calendar, weather, market and rollout features,
+    one model per portfolio over all its meters."""
+    from loadcast.models.trees import forecast_trees
+    rows = _model_rows(spark, data_dir, train_end, horizon_start, horizon_end)
+    fc = forecast_trees(rows, "gbt", train_end, maxIter=max_iter, maxDepth=max_depth)
+    fc = save_table(fc, f"{new_run_dir(spark, 'forecast_gradient_boosting')}/forecast")
+    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+
+
+def forecast_random_forest(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                           horizon_start=HORIZON[0], horizon_end=HORIZON[1], num_trees: int = 100,
+                           max_depth: int = 10) -> DataFrame:
+    """Random forest of 100 trees (seed 42) on the same 35 features."""
+    from loadcast.models.trees import forecast_trees
+    rows = _model_rows(spark, data_dir, train_end, horizon_start, horizon_end)
+    fc = forecast_trees(rows, "rf", train_end, numTrees=num_trees, maxDepth=max_depth)
+    fc = save_table(fc, f"{new_run_dir(spark, 'forecast_random_forest')}/forecast")
+    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+
+
+def forecast_hybrid_boosted(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                            horizon_start=HORIZON[0], horizon_end=HORIZON[1], max_iter: int = 20,
+                            max_depth: int = 5) -> DataFrame:
+    """Weekly profile plus a boosted-tree model of its residual on 14 features."""
+    from loadcast.models.trees import forecast_hybrid_trees
+    rows = _model_rows(spark, data_dir, train_end, horizon_start, horizon_end)
+    fc = forecast_hybrid_trees(rows, train_end, maxIter=max_iter, maxDepth=max_depth)
+    fc = save_table(fc, f"{new_run_dir(spark, 'forecast_hybrid_boosted')}/forecast")
+    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+
+
+def forecast_from_windows(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                          horizon_start=HORIZON[0], horizon_end=HORIZON[1], timesteps: int = 10) -> DataFrame:
+    """Each horizon hour predicted from the scaled temperature and solar
+    forecast of the ten preceding hours by a learned regressor."""
+    from loadcast.models.sequence import forecast_from_windows as windows_model
+    readings = clean_readings(spark, data_dir)
+    weather = _weather_max(spark, data_dir).select("portfolio", "ts", "temp", "spv")
+    hist = readings.where(F.col("ts") <= ts_lit(train_end)).select(*K, "ts", "y", F.lit(True).alias("is_train"))
+    fut = explode_hours(meters(readings), ts_lit(horizon_start), ts_lit(horizon_end)).select(
+        *K, "ts", F.lit(None).cast("double").alias("y"), F.lit(False).alias("is_train"))
+    rows = hist.unionByName(fut).join(weather, ["portfolio", "ts"], "left")
+    fc = save_table(windows_model(rows, timesteps=timesteps),
+                    f"{new_run_dir(spark, 'forecast_from_windows')}/forecast")
+    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
