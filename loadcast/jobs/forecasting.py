@@ -467,3 +467,37 @@ def forecast_from_windows(spark: SparkSession, data_dir: str, train_end=TRAIN_EN
     fc = save_table(windows_model(rows, timesteps=timesteps),
                     f"{new_run_dir(spark, 'forecast_from_windows')}/forecast")
     return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+
+
+# --- recursive per-meter models ---------------------------------------------
+
+def _recursive(spark, data_dir, method, job, train_end, horizon_start, horizon_end, **params):
+    from loadcast.models.recursive import recursive_forecast
+    readings = clean_readings(spark, data_dir)
+    history = readings.where(F.col("ts") <= ts_lit(train_end))
+    out = recursive_forecast(history, horizon_end, method, **params)
+    saved = save_table(out, f"{new_run_dir(spark, job)}/results")
+    fc = saved.where(F.col("status").isNull() & F.col("ts").between(ts_lit(horizon_start), ts_lit(horizon_end)))
+    return fc.select(*K, "ts", "yhat")
+
+
+def forecast_seasonal_arima(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                            horizon_start=HORIZON[0], horizon_end=HORIZON[1]) -> DataFrame:
+    """Seasonal ARIMA (2,1,2)(1,1,1,24) per meter by Hannan-Rissanen
+    regression; writes forecasts and a status row per meter."""
+    return _recursive(spark, data_dir, "sarima", "forecast_seasonal_arima", train_end, horizon_start,
+                      horizon_end, order=(2, 1, 2), seasonal=(1, 1, 1, 24))
+
+
+def forecast_two_stage_arima(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                             horizon_start=HORIZON[0], horizon_end=HORIZON[1]) -> DataFrame:
+    """Daily seasonal ARIMA plus a period-168 model of its residuals, summed."""
+    return _recursive(spark, data_dir, "two_stage", "forecast_two_stage_arima", train_end, horizon_start,
+                      horizon_end, weekly=168)
+
+
+def forecast_holt_winters(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
+                          horizon_start=HORIZON[0], horizon_end=HORIZON[1], period: int = 336) -> DataFrame:
+    """Additive-trend, additive-season exponential smoothing per meter."""
+    return _recursive(spark, data_dir, "holt_winters", "forecast_holt_winters", train_end, horizon_start,
+                      horizon_end, period=period)
