@@ -75,15 +75,17 @@ def holdout_meter_errors(levels: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def holdout_portfolio_errors(levels: DataFrame, test: DataFrame, readings: DataFrame,
-                             test_start, test_end) -> DataFrame:
-    """(model, portfolio, portfolio_error) with independent netting per hour."""
+                             test_start, test_end, models=PROFILE_MODELS) -> DataFrame:
+    """(model, portfolio, portfolio_error) with independent netting per hour.
+
+    Every requested model gets a row per portfolio, even without training
+    rows (its forecasts are then all missing)."""
     slot_sums = levels.groupBy("model", "portfolio", "slot").agg(F.sum("level").alias("f"))
-    models = levels.select("model").distinct()
     portfolios = readings.select("portfolio").distinct()
     hours = explode_hours(portfolios, ts_lit(test_start), ts_lit(test_end))
     actual = test.groupBy("portfolio", "ts").agg(F.coalesce(F.sum("y"), F.lit(0.0)).alias("a"))
     per_hour = hours.join(actual, ["portfolio", "ts"], "left")
-    model_names = models.select(F.collect_set("model")).scalar()
+    model_names = F.array(*[F.lit(m) for m in models])
     per_model_hour = per_hour.select("*", F.explode(model_names).alias("model"))
     with_f = (per_model_hour.withColumn("slot", _slot_by_model(F.col("ts")))
               .join(slot_sums, ["model", "portfolio", "slot"], "left"))
@@ -113,7 +115,7 @@ def backtest_profiles(readings: DataFrame, models=PROFILE_MODELS, train_range=TR
             fc = forecast_profile(meters(readings), lv, m, test_start, test_end)
             save_table(fc, f"{out_dir}/forecasts/model={m}")
     abs_err = meter_err.groupBy("model", "portfolio").agg(F.coalesce(F.sum("error"), F.lit(0.0)).alias("abs_error"))
-    port_err = holdout_portfolio_errors(levels, test, readings, test_start, test_end)
+    port_err = holdout_portfolio_errors(levels, test, readings, test_start, test_end, models)
     errors = port_err.join(abs_err, ["model", "portfolio"], "left").select(
         "model", "portfolio", F.coalesce("abs_error", F.lit(0.0)).alias("abs_error"), "portfolio_error")
     weights = weights if weights is not None else weights_table(readings.sparkSession)
