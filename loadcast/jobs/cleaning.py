@@ -89,7 +89,7 @@ def clean_series(spark: SparkSession, data_dir: str, window: int = 10, threshold
 
 def coverage_report(spark: SparkSession, data_dir: str, range_start=None, range_end=None) -> DataFrame:
     """Per meter: data start, gap flags and missing-hour counts over the grid."""
-    return agg.coverage_report(clean_readings(spark, data_dir), range_start, range_end)
+    return agg.coverage_report(clean_readings(spark, data_dir, stage=True), range_start, range_end)
 
 
 COVERAGE_REPORT_SQL = with_readings("""

@@ -12,9 +12,21 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def clean_readings(spark: SparkSession, data_dir: str, with_counts: bool = False) -> DataFrame:
-    """meter_readings resolved to one current row per meter and hour."""
-    return resolve_readings(raw(spark, data_dir, "meter_readings"), with_counts=with_counts)
+def clean_readings(spark: SparkSession, data_dir: str, with_counts: bool = False,
+                   stage: bool = False) -> DataFrame:
+    """meter_readings resolved to one current row per meter and hour.
+
+    With ``stage`` the resolved table is written once under the session's
+    output root and read back, so a job that uses the readings in several
+    branches shuffles the raw deliveries only once and a lost executor never
+    forces the resolution to rerun.
+    """
+    resolved = resolve_readings(raw(spark, data_dir, "meter_readings"), with_counts=with_counts)
+    if not stage:
+        return resolved
+    from loadcast.session import new_run_dir
+    from loadcast.sources.store import save_table
+    return save_table(resolved, f"{new_run_dir(spark, 'resolved_readings')}/readings", partition_by=["portfolio"])
 
 
 # SQL of the resolved readings: trimmed ids, NaN as null, latest version per key.

@@ -9,7 +9,7 @@ from loadcast.functions.calendar import (
     calendar_columns, datetime_text_columns, dst_columns, one_hot_columns)
 from loadcast.jobs.common import clean_readings, raw, with_readings
 from loadcast.operators import features as feat
-from loadcast.operators.panel import K, hourly_grid_panel, range_bound, with_row_index
+from loadcast.operators.panel import K, data_range, hourly_grid_panel, with_row_index
 from loadcast.session import new_run_dir
 from loadcast.sources.holidays import resolve_holidays
 from loadcast.sources.market import resolve_index, resolve_oil
@@ -253,9 +253,9 @@ def build_feature_table(spark: SparkSession, data_dir: str, range_start=None,
     Every join is a left lookup on a key-unique table, so the row count
     equals the grid's.
     """
-    readings = clean_readings(spark, data_dir)
-    start = range_bound(readings, range_start, F.min)
-    panel = hourly_grid_panel(readings, start, range_end).drop("has_reading")
+    readings = clean_readings(spark, data_dir, stage=True)
+    start, end = data_range(readings, range_start, range_end)
+    panel = hourly_grid_panel(readings, start, end).drop("has_reading")
     weather, oil, index = _market_inputs(spark, data_dir)
     ro = resolve_rollout(raw(spark, data_dir, "meter_rollout"))
     table = feat.join_hourly_features(panel, weather, ro)

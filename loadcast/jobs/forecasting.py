@@ -20,7 +20,7 @@ HORIZON = ("2024-08-01 00:00:00", "2024-08-31 23:00:00")
 
 def _profile_forecast(spark, data_dir, model, train_end, horizon_start, horizon_end,
                       missing="drop", train_start=None, job=None):
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     if missing == "drop":
         levels = pm.fit_levels(pm.training_rows(readings, train_end, train_start), model)
     elif missing == "zero":
@@ -100,7 +100,7 @@ def apply_profile(spark: SparkSession, data_dir: str, range_start=HORIZON[0],
                   range_end=HORIZON[1]) -> DataFrame:
     """Each horizon hour's weekday-and-hour profile level for every meter,
     the profile fitted on all readings."""
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     levels = pm.fit_levels(readings, "hourlymean7")
     return (pm.forecast_profile(meters(readings), levels, "hourlymean7", range_start, range_end)
             .withColumnRenamed("yhat", "level"))
@@ -126,7 +126,7 @@ SELECT portfolio, meter_id, ts, y, fitted, y - fitted AS residual FROM (
 def in_sample_error(spark: SparkSession, data_dir: str, train_end=TRAIN_END) -> DataFrame:
     """Sum of absolute in-sample residuals per meter and profile model;
     writes one score-log line per model and meter."""
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     parts = []
     for model in pm.PROFILE_MODELS:
         res = pm.fitted_residuals(readings, model, train_end)
@@ -173,7 +173,7 @@ def forecast_by_name(spark: SparkSession, data_dir: str, models=pm.PROFILE_MODEL
     """Forecasts of the named models (case-insensitive, repeats once),
     tagged by model.  An unknown name raises before any work starts."""
     names = _normalise_names(models)
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     levels = all_levels(profile_cells(pm.training_rows(readings, train_end)), names)
     out = None
     for m in names:
@@ -201,7 +201,7 @@ def forecast_by_assignment(spark: SparkSession, data_dir: str, fallback: str = "
     exploded once per meter, not once per candidate model.
     """
     fallback = _normalise_names([fallback])[0]
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     chosen = meters(readings).join(assigned_models(raw(spark, data_dir, "model_assignment")), K, "left")
     chosen = chosen.select(*K, F.when(F.col("model").isin(*pm.PROFILE_MODELS), F.col("model"))
                            .otherwise(F.lit(fallback)).alias("model"))
@@ -241,7 +241,7 @@ def forecast_month_with_status(spark: SparkSession, data_dir: str, horizon_start
     reported as failed and does not stop the others.
     """
     model = "hourlymean7"
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     history = readings.where(F.col("ts") < ts_lit(horizon_start))
     levels = pm.fit_levels(history, model)
     out = new_run_dir(spark, "forecast_month_with_status")
@@ -292,7 +292,7 @@ def forecast_temperature_ols(spark: SparkSession, data_dir: str, train_end=TRAIN
                              horizon_start=HORIZON[0], horizon_end=HORIZON[1]) -> DataFrame:
     """Each meter's own least-squares line on temperature; writes a and b."""
     from loadcast.models.linear import fit_temperature_line
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     weather = _weather_max(spark, data_dir).select("portfolio", "ts", "temp")
     train = pm.training_rows(readings, train_end).join(weather, ["portfolio", "ts"])
     fit = save_table(fit_temperature_line(train).select(*K, "a", "b", "n"),
@@ -339,7 +339,7 @@ def forecast_linear(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
     """Per-meter least squares on temperature, solar forecast and hour of
     day; writes the coefficient array per meter."""
     from loadcast.models.linear import fit_least_squares, predict_linear
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     weather = _weather_max(spark, data_dir)
     train = (pm.training_rows(readings, train_end).join(weather, ["portfolio", "ts"], "left")
              .withColumn("hour", F.hour("ts")))
@@ -367,7 +367,7 @@ def forecast_hybrid_linear(spark: SparkSession, data_dir: str, train_end=TRAIN_E
     """Weekly profile plus a per-meter least-squares model of its residual
     on nine features; yhat = profile + fitted residual."""
     from loadcast.models.linear import fit_least_squares, predict_linear
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     train = pm.training_rows(readings, train_end)
     levels = pm.fit_levels(train, "hourlymean7")
     fitted = pm.predict_at(train, levels, "hourlymean7").withColumn("r", F.col("y") - F.col("yhat"))
@@ -384,7 +384,7 @@ def forecast_per_meter(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
     writes a status row per meter, failures included."""
     from loadcast.models.linear import TemperatureLeastSquares
     from loadcast.models.per_meter import forecast_per_meter as per_meter
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     weather = _weather_max(spark, data_dir).select("portfolio", "ts", "temp")
     history = pm.training_rows(readings, train_end).join(weather, ["portfolio", "ts"], "left")
     horizon = explode_hours(meters(readings), ts_lit(horizon_start), ts_lit(horizon_end)).join(
@@ -405,7 +405,7 @@ def _model_rows(spark, data_dir, train_end, horizon_start, horizon_end):
     from loadcast.sources.market import resolve_index, resolve_oil
     from loadcast.sources.rollout import resolve_rollout
     from loadcast.sources.weather import resolve_weather
-    return model_rows(clean_readings(spark, data_dir),
+    return model_rows(clean_readings(spark, data_dir, stage=True),
                       resolve_weather(raw(spark, data_dir, "weather_hourly"), "mean"),
                       resolve_rollout(raw(spark, data_dir, "meter_rollout")),
                       resolve_holidays(raw(spark, data_dir, "holidays")),
@@ -458,7 +458,7 @@ def forecast_from_windows(spark: SparkSession, data_dir: str, train_end=TRAIN_EN
     """Each horizon hour predicted from the scaled temperature and solar
     forecast of the ten preceding hours by a learned regressor."""
     from loadcast.models.sequence import forecast_from_windows as windows_model
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     weather = _weather_max(spark, data_dir).select("portfolio", "ts", "temp", "spv")
     hist = readings.where(F.col("ts") <= ts_lit(train_end)).select(*K, "ts", "y", F.lit(True).alias("is_train"))
     fut = explode_hours(meters(readings), ts_lit(horizon_start), ts_lit(horizon_end)).select(
@@ -473,7 +473,7 @@ def forecast_from_windows(spark: SparkSession, data_dir: str, train_end=TRAIN_EN
 
 def _recursive(spark, data_dir, method, job, train_end, horizon_start, horizon_end, **params):
     from loadcast.models.recursive import recursive_forecast
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     history = readings.where(F.col("ts") <= ts_lit(train_end))
     out = recursive_forecast(history, horizon_end, method, **params)
     saved = save_table(out, f"{new_run_dir(spark, job)}/results")

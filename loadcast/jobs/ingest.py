@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadcast.jobs.common import raw, with_readings
+from loadcast.jobs.common import clean_readings, raw, with_readings
 from loadcast.operators.panel import hourly_grid_panel as grid_panel
 from loadcast.session import new_run_dir
 from loadcast.sources import assignment, error_logs, holidays, market, readings, rollout, weather
@@ -25,7 +25,7 @@ INGEST_READINGS_SQL = with_readings(
 
 def hourly_grid_panel(spark: SparkSession, data_dir: str, range_start=None, range_end=None) -> DataFrame:
     """Every meter on the regular hourly grid; missing hours as null rows."""
-    return grid_panel(readings.resolve_readings(raw(spark, data_dir, "meter_readings")),
+    return grid_panel(clean_readings(spark, data_dir, stage=True),
                       range_start, range_end)
 
 

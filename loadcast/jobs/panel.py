@@ -89,7 +89,7 @@ JOIN (SELECT portfolio, ts FROM (
 def forecast_horizon(spark: SparkSession, data_dir: str, horizon_start="2024-08-01 00:00:00",
                      horizon_end="2024-08-31 23:00:00", steps: int | None = None) -> DataFrame:
     """Hourly forecast grid of every meter (a range, or steps after each meter's last row)."""
-    return pn.forecast_horizon(clean_readings(spark, data_dir), horizon_start, horizon_end, steps)
+    return pn.forecast_horizon(clean_readings(spark, data_dir, stage=True), horizon_start, horizon_end, steps)
 
 
 FORECAST_HORIZON_SQL = with_readings("""
@@ -105,7 +105,7 @@ def split_past_future(spark: SparkSession, data_dir: str, end_training="2024-07-
                       start_forecast="2024-08-01 00:00:00", end_forecast="2024-08-31 23:00:00") -> DataFrame:
     """Past rows with a target up to end of training, and horizon rows, each
     with the temperature feature."""
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     weather = resolve_weather(raw(spark, data_dir, "weather_hourly"), "mean").select("portfolio", "ts", "temp")
     past = (readings.where((F.col("ts") <= ts_lit(end_training)) & F.col("y").isNotNull())
             .select(*K, "ts", F.lit("past").alias("role"), "y"))
@@ -135,7 +135,7 @@ LEFT JOIN (SELECT portfolio, ts, avg(temp) AS temp FROM (
 def extend_with_forecast(spark: SparkSession, data_dir: str, train_end="2024-05-31 23:00:00") -> DataFrame:
     """Training actuals followed by the weekly profile's forecast of the
     hours after ``train_end`` up to the last reading, tagged by split."""
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     history = readings.where(F.col("ts") <= ts_lit(train_end))
     levels = pm.fit_levels(history, "hourlymean7")
     end = readings.select(F.max("ts")).scalar()

@@ -39,7 +39,7 @@ FROM readings GROUP BY portfolio
 
 def contribution_share(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Each meter's percentage of its portfolio's use in the last n hours."""
-    return agg.contribution_share(clean_readings(spark, data_dir), n)
+    return agg.contribution_share(clean_readings(spark, data_dir, stage=True), n)
 
 
 SHARES_SQL = """
@@ -64,7 +64,7 @@ CONTRIBUTION_SHARE_SQL = with_readings("SELECT * FROM shares", SHARES_SQL)
 def priority_report(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Meters ranked by share of the last week's use, with cumulative share;
     the shares are exported as one CSV folder per portfolio."""
-    shares = agg.contribution_share(clean_readings(spark, data_dir), n)
+    shares = agg.contribution_share(clean_readings(spark, data_dir, stage=True), n)
     ranked = rk.rank_meters(shares).select(*K, "total_y", "share_pct", "rank", "cumulative_pct")
     out = new_run_dir(spark, "priority_report")
     save_csv(ranked.select("portfolio", F.col("meter_id").alias("customer"),

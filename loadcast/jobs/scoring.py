@@ -166,7 +166,7 @@ def _template_bounds(spark, data_dir, horizon_start, horizon_end, readings):
 
 
 def _violations(spark, data_dir, horizon_start, horizon_end):
-    readings = clean_readings(spark, data_dir)
+    readings = clean_readings(spark, data_dir, stage=True)
     start, end = _template_bounds(spark, data_dir, horizon_start, horizon_end, readings)
     cells = submission_cells(raw(spark, data_dir, "forecast_submissions"))
     template = ev.template_cells(readings, start, end)
@@ -226,6 +226,9 @@ def score_submissions(spark: SparkSession, data_dir: str, horizon_start=None,
     """Validate each team, then score the valid ones; an invalid team gets
     null errors and score without stopping the others."""
     violations, cells, readings = _violations(spark, data_dir, horizon_start, horizon_end)
+    out_dir = new_run_dir(spark, "score_submissions")
+    cells = save_table(cells, f"{out_dir}/cells", partition_by=["team"])
+    violations = save_table(violations, f"{out_dir}/violations", partition_by=["team"])
     kinds = ["missing", "extra", "null", "conflict"]
     counts = violations.groupBy("team").pivot("kind", kinds).count()
     teams = cells.select("team").distinct().join(counts, "team", "left")
@@ -233,6 +236,7 @@ def score_submissions(spark: SparkSession, data_dir: str, horizon_start=None,
     teams = teams.withColumn("status", F.when(
         F.col("n_missing") + F.col("n_extra") + F.col("n_null") + F.col("n_conflict") == 0, "ok")
         .otherwise("invalid"))
+    teams = save_table(teams, f"{out_dir}/status")
     ok = teams.where(F.col("status") == "ok").select("team")
     scored = (cells.join(ok, "team", "left_semi").select("team", *K, "ts", "yhat")
               .join(readings.where(F.col("y").isNotNull()).select(*K, "ts", "y"), [*K, "ts"]))
@@ -291,7 +295,7 @@ wide AS (
 def score_rollout_baseline(spark: SparkSession, data_dir: str, range_start="2024-06-01 00:00:00",
                            range_end="2024-07-31 23:00:00") -> DataFrame:
     """Score the customers' declared rollout as if it were a submission."""
-    readings = clean_readings(spark, data_dir).where(
+    readings = clean_readings(spark, data_dir, stage=True).where(
         F.col("ts").between(ts_lit(range_start), ts_lit(range_end)))
     rollout = resolve_rollout(raw(spark, data_dir, "meter_rollout"))
     cells = readings.join(rollout, [*K, "ts"], "left").withColumnRenamed("rollout", "yhat")
@@ -335,7 +339,7 @@ def backtest_models(spark: SparkSession, data_dir: str, train_range=TRAIN_RANGE,
     """Weighted holdout score of every profile model; writes the per-meter
     error log and the forecasts per model."""
     out = new_run_dir(spark, "backtest_models")
-    return backtest_profiles(clean_readings(spark, data_dir), train_range=train_range,
+    return backtest_profiles(clean_readings(spark, data_dir, stage=True), train_range=train_range,
                              test_range=test_range, out_dir=out)
 
 
@@ -388,7 +392,7 @@ FROM port_e LEFT JOIN abs_e USING (model, portfolio) LEFT JOIN weights USING (po
 def compare_models(spark: SparkSession, data_dir: str, train_range=TRAIN_RANGE,
                    test_range=TEST_RANGE) -> DataFrame:
     """Each profile model's holdout error per portfolio beside the test volume."""
-    return compare_profiles(clean_readings(spark, data_dir), train_range, test_range)
+    return compare_profiles(clean_readings(spark, data_dir, stage=True), train_range, test_range)
 
 
 COMPARE_MODELS_SQL = with_readings("""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loadcast.functions.timegrid import explode_hours
-from loadcast.operators.panel import K, last_periods, meters, range_bound
+from loadcast.operators.panel import K, data_range, last_periods, meters
 
 
 def portfolio_total(readings: DataFrame) -> DataFrame:
@@ -34,11 +34,10 @@ def coverage_report(readings: DataFrame, range_start=None, range_end=None) -> Da
     small (hour, index) table of the range, and the readings only supply
     counts of their non-null values.
     """
-    start = range_bound(readings, range_start, F.min)
-    end = range_bound(readings, range_end, F.max)
+    start, end = data_range(readings, range_start, range_end)
     spark = readings.sparkSession
     hours = explode_hours(spark.range(1), start, end).select("ts")
-    n_hours = hours.select(F.count("*")).scalar()
+    n_hours = hours.count()
     index = hours.select("ts", F.row_number().over(Window.orderBy("ts")).alias("idx"))
     in_range = readings.where(F.col("ts").between(start, end))
     per_meter = in_range.groupBy(*K).agg(

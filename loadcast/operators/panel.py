@@ -25,11 +25,24 @@ def meters(readings: DataFrame) -> DataFrame:
 
 
 def range_bound(df: DataFrame, value, agg) -> Column:
+    """``value`` as a timestamp literal, or the aggregate of ``ts`` as a scalar subquery."""
     if value is None:
         return df.select(agg(F.col("ts"))).scalar()
     return ts_lit(value)
 
 
+def data_range(df: DataFrame, range_start=None, range_end=None) -> tuple[Column, Column]:
+    """Both bounds as literals; missing ones are taken from the data in one
+    small aggregate (two timestamps reach the driver)."""
+    if range_start is None or range_end is None:
+        lo, hi = df.agg(F.min("ts"), F.max("ts")).first()
+        range_start = lo if range_start is None else range_start
+        range_end = hi if range_end is None else range_end
+    if range_start is None or range_end is None:
+        return F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz")
+    return ts_lit(range_start), ts_lit(range_end)
+
+
 def hourly_grid(readings: DataFrame, range_start=None, range_end=None) -> DataFrame:
     """Every meter times every existing local hour of the range (K, ts).
 
@@ -46,9 +59,8 @@ def hourly_grid_panel(readings: DataFrame, range_start=None, range_end=None) ->
     Missing hours become explicit rows with null ``y``; ``has_reading`` is
     true where a readings row exists, even with a null value.
     """
-    grid = hourly_grid(readings, range_start, range_end)
-    start = range_bound(readings, range_start, F.min)
-    end = range_bound(readings, range_end, F.max)
+    start, end = data_range(readings, range_start, range_end)
+    grid = explode_hours(meters(readings), start, end)
     present = (readings.where(F.col("ts").between(start, end))
                .select(*K, "ts", "y", F.lit(True).alias("has_reading")))
     joined = grid.join(present, [*K, "ts"], "left")

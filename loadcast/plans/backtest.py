@@ -106,6 +106,8 @@ def backtest_profiles(readings: DataFrame, models=PROFILE_MODELS, train_range=TR
     train = readings.where(F.col("ts").between(ts_lit(train_start), ts_lit(train_end)))
     test = readings.where(F.col("ts").between(ts_lit(test_start), ts_lit(test_end)))
     levels = all_levels(profile_cells(train), models)
+    if out_dir:
+        levels = save_table(levels, f"{out_dir}/levels", partition_by=["model"])
     meter_err = holdout_meter_errors(levels, test)
     if out_dir:
         meter_err = save_table(meter_err.select("model", *K, "error", "n_pairs"),
