@@ -80,18 +80,37 @@ def model_usage_share(assignment: DataFrame) -> DataFrame:
             .orderBy("portfolio", F.col("share_pct").desc(), "model"))
 
 
+def exact_quartiles(values: DataFrame, group: str = "portfolio", value: str = "v") -> DataFrame:
+    """Quartiles per group by linear interpolation between order statistics
+    (position p * (n - 1)), without gathering a group into one task: values
+    are ranked with ``distributed_rank`` and only the rows at the needed
+    positions are kept."""
+    from loadcast.operators.ranking import distributed_rank
+    ranked = distributed_rank(values, group, [F.col(value).asc()], rank_col="_r")
+    counts = values.groupBy(group).agg(F.count("*").alias("_n"))
+    probs = [0.25, 0.5, 0.75]
+    pos = counts.select(group, "_n", F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p"))
+    pos = pos.withColumn("_h", F.col("_p") * (F.col("_n") - 1))
+    pos = pos.select(group, "_p", "_h", F.floor("_h").cast("int").alias("_lo"),
+                     F.ceil("_h").cast("int").alias("_hi"))
+    lo = ranked.select(group, (F.col("_r") - 1).alias("_lo"), F.col(value).alias("_vlo"))
+    hi = ranked.select(group, (F.col("_r") - 1).alias("_hi"), F.col(value).alias("_vhi"))
+    q = pos.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
+    interp = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
+    wide = q.groupBy(group).agg(*[F.max(F.when(F.col("_p") == p, interp)).alias(n)
+                                  for p, n in zip(probs, ["q1", "median", "q3"])])
+    return wide
+
+
 def size_distribution(df: DataFrame, value) -> DataFrame:
     """Box-plot statistics of ``value`` per portfolio.
 
     Quartiles interpolate linearly between order statistics; whiskers are
     the most extreme values within 1.5 IQR of the quartiles; n_outliers
-    counts values outside those fences.  One row per meter feeds this, so a
-    portfolio's values are bounded by its meter count.
+    counts values outside those fences.
     """
-    v = df.select("portfolio", value.alias("v"))
-    q = v.groupBy("portfolio").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select("portfolio", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
+    v = df.select("portfolio", value.alias("v")).where(F.col("v").isNotNull())
+    q = exact_quartiles(v)
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     joined = v.join(q, "portfolio")

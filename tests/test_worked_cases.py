@@ -223,3 +223,22 @@ def test_least_squares_matches_numpy_with_collinear_column(spark):
     x = np.column_stack([np.ones(n), temp, spv, 2 * temp])
     expected, *_ = np.linalg.lstsq(x, y, rcond=None)
     assert np.allclose(coef, expected, rtol=1e-6, atol=1e-8)
+
+
+def test_distributed_rank_matches_a_window_with_hot_ties(spark):
+    from pyspark.sql import Window
+    from loadcast.operators.ranking import distributed_rank
+    rng = np.random.default_rng(5)
+    # A third of the rows share one value, to split a hot tie across partitions.
+    vals = [0.0 if i % 3 == 0 else float(rng.integers(0, 50)) for i in range(600)]
+    rows = [("IT" if i % 4 else "ES", f"m{i:04d}", v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "portfolio string, meter_id string, share double")
+    order = [F.col("share").desc(), F.col("meter_id").asc()]
+    got = distributed_rank(df, "portfolio", order, value="share", running_col="cum", n_partitions=7)
+    w = Window.partitionBy("portfolio").orderBy(*order)
+    want = df.select("*", F.row_number().over(w).alias("rank"),
+                     F.sum("share").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
+    g = sorted((r["meter_id"], r["rank"], r["cum"]) for r in got.collect())
+    e = sorted((r["meter_id"], r["rank"], r["cum"]) for r in want.collect())
+    assert [x[:2] for x in g] == [x[:2] for x in e]
+    assert np.allclose([x[2] for x in g], [x[2] for x in e])
