@@ -14,6 +14,8 @@ grouped functions downstream see at most one row per hour.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, functions as F
 
 from loadcast.functions.parsing import nan_to_null, strip_ws
@@ -41,24 +43,34 @@ def quarantine_deliveries(raw: DataFrame) -> DataFrame:
     return df.where(~F.coalesce(_valid(df), F.lit(False)))
 
 
+def version_key(received_at: str = "received_at", reading_id: str = "reading_id"):
+    """One orderable number per delivery: received_at in microseconds, then
+    reading_id, as ``micros * 10^20 + reading_id`` in a 38-digit decimal.
+
+    A single fixed-width key keeps the resolution in a hash aggregation (a
+    struct-valued ordering would force a sort-based one).
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {received_at})")
+    scale = F.lit(Decimal(10) ** 20).cast("decimal(38,0)")
+    return (micros.cast("decimal(38,0)") * scale
+            + F.col(reading_id).cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def resolve_versions(deliveries: DataFrame, with_counts: bool = True) -> DataFrame:
     """Latest version per key from already-normalised deliveries.
 
     Returns portfolio, meter_id, ts, y, received_at, reading_id and, with
     ``with_counts``, n_versions (distinct reading ids of the key) and
-    n_delivered (rows delivered for the key, copies included).
+    n_delivered (rows delivered for the key, copies included).  A later null
+    value supersedes an earlier one.
     """
-    version = F.struct("received_at", "reading_id")
-    aggs = [F.max_by(F.struct("y", "received_at", "reading_id"), version).alias("kept")]
+    keyed = deliveries.withColumn("_v", version_key())
+    aggs = [F.max_by("y", "_v").alias("y"), F.max_by("received_at", "_v").alias("received_at"),
+            F.max_by("reading_id", "_v").alias("reading_id")]
     if with_counts:
-        aggs += [F.size(F.collect_set("reading_id")).alias("n_versions"),
+        aggs += [F.size(F.collect_set("reading_id")).cast("int").alias("n_versions"),
                  F.count("*").alias("n_delivered")]
-    out = deliveries.groupBy(*KEY).agg(*aggs)
-    cols = [*KEY, F.col("kept.y").alias("y"), F.col("kept.received_at").alias("received_at"),
-            F.col("kept.reading_id").alias("reading_id")]
-    if with_counts:
-        cols += [F.col("n_versions").cast("int").alias("n_versions"), "n_delivered"]
-    return out.select(*cols)
+    return keyed.groupBy(*KEY).agg(*aggs)
 
 
 def resolve_readings(raw: DataFrame, with_counts: bool = False) -> DataFrame:
