@@ -13,12 +13,15 @@ FLOAT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Local zone of each portfolio, used to turn UTC instants into local dates.
 PORTFOLIO_ZONES = {"IT": "Europe/Rome", "ES": "Europe/Madrid"}
 
-WHITESPACE = r"^\s+|\s+$"
+
+
+# Characters removed from both ends of ids and text fields.
+WHITESPACE_CHARS = " \t\n\r\f\x0b"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, WHITESPACE, "")
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def nan_to_null(col: Column) -> Column:
