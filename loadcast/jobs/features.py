@@ -268,3 +268,59 @@ def build_feature_table(spark: SparkSession, data_dir: str, range_start=None,
     return save_table(table.select(*cols), f"{new_run_dir(spark, 'build_feature_table')}/features",
                       partition_by=["portfolio"])
 
+
+
+def _market_ctes():
+    from loadcast.jobs.ingest import INGEST_INDEX_QUOTES_SQL, OIL_SQL
+    return [OIL_SQL, "idx AS (" + INGEST_INDEX_QUOTES_SQL.strip() + ")"]
+
+
+JOIN_MARKET_SQL = "WITH " + ",\n".join(c.strip() for c in _market_ctes()) + """,
+wh AS (SELECT DISTINCT portfolio, ts FROM weather_hourly WHERE portfolio IS NOT NULL AND ts IS NOT NULL)
+SELECT w.portfolio, w.ts, o.oil_open, i.index_level
+FROM wh w LEFT JOIN oil o ON o.day = CAST(w.ts AS DATE)
+LEFT JOIN idx i ON i.portfolio = w.portfolio AND i.day = CAST(w.ts AS DATE)
+"""
+
+SEQUENCE_WINDOWS_SQL = with_readings("""
+SELECT portfolio, meter_id, ts,
+       list([temp, spv]) OVER (PARTITION BY portfolio, meter_id ORDER BY ts
+                               ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS window,
+       y AS target
+FROM sr QUALIFY row_number() OVER (PARTITION BY portfolio, meter_id ORDER BY ts) > 10
+""", WEATHER_MAX_SQL, "sr AS (SELECT r.*, wx.temp, wx.spv FROM readings r LEFT JOIN wx USING (portfolio, ts))")
+
+_LAST_SUNDAY_TS = "CAST(CAST(make_date(year(ts), {m}, 31) AS DATE) - CAST(isodow(make_date(year(ts), {m}, 31)) % 7 AS INTEGER) AS DATE)"
+
+BUILD_FEATURE_TABLE_SQL = with_readings("""
+SELECT p.portfolio, p.meter_id, p.ts, p.y, wm.spv, wm.temp, ro.rollout,
+       CAST(EXISTS (SELECT 1 FROM holidays h WHERE h.portfolio = p.portfolio AND h.holiday_date = CAST(p.ts AS DATE)) AS INTEGER)
+         AS is_holiday,
+       o.oil_open, i.index_level,
+       CAST(date_diff('day', (SELECT CAST(min(ts) AS DATE) FROM readings), CAST(p.ts AS DATE)) AS INTEGER) AS day_nr_inc,
+       CAST(isodow(p.ts) >= 6 AS INTEGER) AS is_weekend, CAST(month(p.ts) AS INTEGER) AS month,
+       CAST(weekofyear(p.ts) AS INTEGER) AS week, CAST(isodow(p.ts) AS INTEGER) AS day_of_week,
+       CAST(year(p.ts) AS INTEGER) AS year, CAST(hour(p.ts) AS INTEGER) AS hour,
+       CAST(CAST(p.ts AS DATE) IN (p.mar, p.oct) AS INTEGER) AS dst_change_day,
+       CAST(CAST(p.ts AS DATE) IN (p.mar, p.oct) AND hour(p.ts) = 2 AS INTEGER) AS dst_change_hour,
+       CAST(p.ts >= CAST(p.mar AS TIMESTAMP) + INTERVAL 2 HOUR AND p.ts < CAST(p.oct AS TIMESTAMP) + INTERVAL 2 HOUR
+            AS INTEGER) AS is_summer_time
+FROM panel p
+LEFT JOIN wm USING (portfolio, ts)
+LEFT JOIN ro USING (portfolio, meter_id, ts)
+LEFT JOIN oil o ON o.day = CAST(p.ts AS DATE)
+LEFT JOIN idx i ON i.portfolio = p.portfolio AND i.day = CAST(p.ts AS DATE)
+""", ROLLOUT_SQL, *_market_ctes(), """
+wm AS (
+  SELECT portfolio, ts, avg(spv) AS spv, avg(temp) AS temp FROM (
+    SELECT DISTINCT portfolio, ts, CASE WHEN CAST(spv AS VARCHAR) ILIKE '%nan' THEN NULL ELSE spv END AS spv,
+           CASE WHEN CAST(temp AS VARCHAR) ILIKE '%nan' THEN NULL ELSE temp END AS temp
+    FROM weather_hourly WHERE portfolio IS NOT NULL AND ts IS NOT NULL) GROUP BY ALL)""", f"""
+panel AS (
+  SELECT m.portfolio, m.meter_id, g.ts, r.y,
+         {_LAST_SUNDAY_TS.format(m=3).replace('ts', 'g.ts')} AS mar, {_LAST_SUNDAY_TS.format(m=10).replace('ts', 'g.ts')} AS oct
+  FROM (SELECT DISTINCT portfolio, meter_id FROM readings) m
+  CROSS JOIN (SELECT ts FROM (SELECT unnest(generate_series((SELECT min(ts) FROM readings),
+                                                           TIMESTAMP '2024-08-31 23:00:00', INTERVAL 1 HOUR)) AS ts)
+              WHERE NOT (month(ts) = 3 AND day(ts) >= 25 AND dayofweek(ts) = 0 AND hour(ts) = 2)) g
+  LEFT JOIN readings r ON r.portfolio = m.portfolio AND r.meter_id = m.meter_id AND r.ts = g.ts)""")

@@ -19,6 +19,23 @@ def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    """Nested lists and arrays as plain Python values, floats rounded for comparison."""
+    if isinstance(v, np.ma.MaskedArray):
+        return _plain(v.tolist())
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _plain(v.item())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_plain(x) for x in list(v)]
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, (float, np.floating)):
+        return round(float(v), 9)
+    if isinstance(v, np.integer):
+        return int(v)
+    return str(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -26,7 +43,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(col):
             out[c] = pd.to_datetime(col).dt.tz_localize(None).astype("datetime64[us]").astype(str)
         elif col.dtype == object and len(col) and any(isinstance(v, (list, np.ndarray)) for v in col):
-            out[c] = col.map(lambda v: None if v is None else repr([str(x) for x in list(v)]))
+            out[c] = col.map(lambda v: None if v is None else repr(_plain(v)))
         elif col.dtype == object:
             out[c] = col.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
         elif pd.api.types.is_bool_dtype(col):
