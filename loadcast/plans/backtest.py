@@ -23,7 +23,7 @@ from loadcast.functions.timegrid import explode_hours, ts_lit
 from loadcast.models.profiles import PROFILE_MODELS, forecast_profile, slot_of
 from loadcast.operators.evaluation import weighted_score, weights_table
 from loadcast.operators.panel import K, meters
-from loadcast.sources.store import save_table
+from loadcast.sources.store import save_csv, save_table
 
 TRAIN_RANGE = ("2022-01-01 00:00:00", "2024-05-31 23:00:00")
 TEST_RANGE = ("2024-06-01 00:00:00", "2024-07-31 23:00:00")
@@ -93,6 +93,14 @@ def holdout_portfolio_errors(levels: DataFrame, test: DataFrame, readings: DataF
     return with_f.groupBy("model", "portfolio").agg(F.sum(diff).alias("portfolio_error"))
 
 
+def write_score_log(errors: DataFrame, path: str) -> None:
+    """Headerless tab-separated lines ``portfolio, meter_id, error`` in one
+    folder per model, the layout of the per-model error logs."""
+    lines = errors.select("model", "portfolio", "meter_id",
+                          F.coalesce(F.col("error").cast("string"), F.lit("nan")).alias("error"))
+    save_csv(lines, path, header=False, sep="\t", partition_by=["model"])
+
+
 def backtest_profiles(readings: DataFrame, models=PROFILE_MODELS, train_range=TRAIN_RANGE,
                       test_range=TEST_RANGE, out_dir: str | None = None,
                       weights: DataFrame | None = None) -> DataFrame:
@@ -112,6 +120,7 @@ def backtest_profiles(readings: DataFrame, models=PROFILE_MODELS, train_range=TR
     if out_dir:
         meter_err = save_table(meter_err.select("model", *K, "error", "n_pairs"),
                                f"{out_dir}/meter_errors", partition_by=["model"])
+        write_score_log(meter_err, f"{out_dir}/score_log")
         for m in models:
             lv = levels.where(F.col("model") == m).drop("model")
             fc = forecast_profile(meters(readings), lv, m, test_start, test_end)

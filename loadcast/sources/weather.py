@@ -36,3 +36,14 @@ def resolve_weather(raw: DataFrame, rule: str = "mean") -> DataFrame:
 def ingest_weather(raw: DataFrame, out_dir: str) -> DataFrame:
     """Persist the clean weather table and return it."""
     return save_table(resolve_weather(raw, "mean"), f"{out_dir}/weather", partition_by=["portfolio"])
+
+
+def read_weather_csv(spark, path: str, portfolio: str, sep: str = ";", time_col: str = "date") -> DataFrame:
+    """A weather export (time, spv, temp; ``;``-separated) as raw weather rows
+    of one portfolio, ready for ``resolve_weather``."""
+    from loadcast.functions.parsing import parse_number, parse_wall_clock
+    df = spark.read.option("header", True).option("sep", sep).csv(path)
+    return df.select(F.lit(portfolio).alias("portfolio"),
+                     F.coalesce(parse_wall_clock(F.col(time_col)),
+                                F.col(time_col).try_cast("timestamp_ntz")).alias("ts"),
+                     parse_number(F.col("spv")).alias("spv"), parse_number(F.col("temp")).alias("temp"))

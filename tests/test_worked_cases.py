@@ -242,3 +242,22 @@ def test_distributed_rank_matches_a_window_with_hot_ties(spark):
     e = sorted((r["meter_id"], r["rank"], r["cum"]) for r in want.collect())
     assert [x[:2] for x in g] == [x[:2] for x in e]
     assert np.allclose([x[2] for x in g], [x[2] for x in e])
+
+
+def test_wide_csv_round_trip(spark, tmp_path):
+    from loadcast.sources import wide
+    df = series(spark, [1.5, None, 3.0], "m1").unionByName(series(spark, [None, 2.0, 4.0], "m2"))
+    path = str(tmp_path / "wide")
+    wide.write_wide_csv(df.withColumnRenamed("y", "yhat"), path, ["m1", "m2"])
+    back = wide.read_wide_readings(spark, path, "IT")
+    got = sorted((r["meter_id"], r["ts"], r["y"]) for r in back.collect())
+    want = sorted((r["meter_id"], r["ts"], r["y"]) for r in df.collect())
+    assert got == want
+
+
+def test_semicolon_weather_export(spark, tmp_path):
+    from loadcast.sources.weather import read_weather_csv, resolve_weather
+    path = tmp_path / "w.csv"
+    path.write_text("date;spv;temp\n2024-01-01 00:00:00;0;5.5\n2024-01-01 01:00:00;0.25;\n")
+    out = resolve_weather(read_weather_csv(spark, str(path), "IT")).orderBy("ts").collect()
+    assert [(r["spv"], r["temp"]) for r in out] == [(0.0, 5.5), (0.25, None)]
