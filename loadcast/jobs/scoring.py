@@ -454,3 +454,10 @@ best AS (
 SELECT m.portfolio, m.meter_id, coalesce(b.model, 'gradboost') AS model, b.error
 FROM (SELECT DISTINCT portfolio, meter_id FROM parsed_logs) m LEFT JOIN best b USING (portfolio, meter_id)
 """
+
+
+def select_and_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose a profile model per meter on May, refit and score the choice
+    on June-July; writes the per-meter choice."""
+    from loadcast.plans.backtest import select_and_score_profiles as run
+    return run(clean_readings(spark, data_dir, stage=True), out_dir=new_run_dir(spark, "select_and_score_profiles"))

@@ -145,3 +145,63 @@ def compare_profiles(readings: DataFrame, train_range=TRAIN_RANGE, test_range=TE
     volume = test.groupBy("portfolio").agg(F.coalesce(F.sum("y"), F.lit(0.0)).alias("volume"))
     out = volume.join(wide, "portfolio", "left")
     return out.select("portfolio", *[F.coalesce(m, F.lit(0.0)).alias(m) for m in PROFILE_MODELS], "volume")
+
+
+SELECTION_RANGE = ("2024-05-01 00:00:00", "2024-05-31 23:00:00")
+
+
+def _chosen_portfolio_error(levels, test, readings, test_start, test_end, models) -> DataFrame:
+    slot_sums = levels.groupBy("model", "portfolio", "slot").agg(F.sum("level").alias("f"))
+    hours = explode_hours(readings.select("portfolio").distinct(), ts_lit(test_start), ts_lit(test_end))
+    actual = test.groupBy("portfolio", "ts").agg(F.coalesce(F.sum("y"), F.lit(0.0)).alias("a"))
+    per_model_hour = hours.select("*", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+    fc = (per_model_hour.withColumn("slot", _slot_by_model(F.col("ts")))
+          .join(slot_sums, ["model", "portfolio", "slot"], "left")
+          .groupBy("portfolio", "ts").agg(F.coalesce(F.sum("f"), F.lit(0.0)).alias("f")))
+    per_hour = hours.join(fc, ["portfolio", "ts"], "left").join(actual, ["portfolio", "ts"], "left")
+    diff = F.abs(F.coalesce("f", F.lit(0.0)) - F.coalesce("a", F.lit(0.0)))
+    return per_hour.groupBy("portfolio").agg(F.sum(diff).alias("portfolio_error"))
+
+
+def select_and_score_profiles(readings: DataFrame, selection_range=SELECTION_RANGE, test_range=TEST_RANGE,
+                              models=PROFILE_MODELS, weights: DataFrame | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """Choose a profile model per meter on a selection range, then score the
+    chosen models on a later test range.
+
+    Choosing and scoring on the same holdout flatters the choice; here the
+    models are fitted on the rows before the selection range and compared on
+    it (lowest error, ties by model name; a meter without any comparable
+    error takes the first model), then refitted on everything before the
+    test range and scored there with the competition score.  Returns one
+    row per portfolio: abs_error, portfolio_error (independent netting),
+    score and the number of meters per chosen model.
+    """
+    sel_start, sel_end = selection_range
+    test_start, test_end = test_range
+    ts = F.col("ts")
+    sel_levels = all_levels(profile_cells(readings.where(ts < ts_lit(sel_start))), models)
+    sel_err = holdout_meter_errors(sel_levels, readings.where(ts.between(ts_lit(sel_start), ts_lit(sel_end))))
+    best = (sel_err.where(F.col("error").isNotNull()).groupBy(*K)
+            .agg(F.min_by("model", F.struct("error", "model")).alias("model")))
+    chosen = meters(readings).join(best, K, "left").select(*K, F.coalesce("model", F.lit(models[0])).alias("model"))
+    if out_dir:
+        chosen = save_table(chosen, f"{out_dir}/choice", partition_by=["portfolio"])
+    levels = all_levels(profile_cells(readings.where(ts < ts_lit(test_start))), models)
+    levels = levels.join(chosen, ["model", *K], "left_semi")
+    test = readings.where(ts.between(ts_lit(test_start), ts_lit(test_end)))
+    errs = holdout_meter_errors(levels, test)
+    abs_err = errs.groupBy("portfolio").agg(F.coalesce(F.sum("error"), F.lit(0.0)).alias("abs_error"))
+    # Every meter has exactly one model left, so summing levels per slot over
+    # all models gives the chosen forecasts' hourly totals.
+    # Each meter contributes to exactly one model, so the forecast total of an
+    # hour is the sum over models; net it against the actual total once.
+    port = _chosen_portfolio_error(levels, test, readings, test_start, test_end, models)
+    errors = port.join(abs_err, "portfolio", "left").select(
+        "portfolio", F.coalesce("abs_error", F.lit(0.0)).alias("abs_error"), "portfolio_error")
+    weights = weights if weights is not None else weights_table(readings.sparkSession)
+    score = weighted_score(errors.withColumn("g", F.lit(1)), weights, group=("g",)).select("score")
+    counts = chosen.groupBy("portfolio").pivot("model", list(models)).count()
+    out = errors.join(counts, "portfolio", "left").withColumn("score", score.scalar())
+    return out.select("portfolio", "abs_error", "portfolio_error", "score",
+                      *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(f"n_{m}") for m in models])

@@ -102,3 +102,16 @@ def test_store_equals_full_resolution_for_any_batching(spark):
                                                   F.count("y").alias("n")).collect()
     for r in full:
         assert totals[r["ts"]][0] == pytest.approx(r["t"]) and totals[r["ts"]][1] == r["n"]
+
+
+def test_selection_with_one_model_equals_the_backtest(spark, data_root):
+    from loadcast.jobs.common import clean_readings
+    from loadcast.plans.backtest import backtest_profiles, select_and_score_profiles
+    readings = clean_readings(spark, f"{data_root}/sf0.01")
+    chosen = {r["portfolio"]: r for r in select_and_score_profiles(readings, models=("hourlymean7",)).collect()}
+    plain = {r["portfolio"]: r for r in backtest_profiles(readings, models=("hourlymean7",)).collect()}
+    assert set(chosen) == set(plain)
+    for p in plain:
+        assert chosen[p]["abs_error"] == pytest.approx(plain[p]["abs_error"])
+        assert chosen[p]["portfolio_error"] == pytest.approx(plain[p]["portfolio_error"])
+        assert chosen[p]["score"] == plain[p]["score"]
