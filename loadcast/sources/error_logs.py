@@ -42,3 +42,23 @@ def junk_line_counts(raw: DataFrame) -> DataFrame:
     """Per log file: lines read and lines dropped as junk."""
     return (parse_log_lines(raw).groupBy("log_name")
             .agg(F.count("*").alias("n_lines"), F.count_if(~F.col("ok")).alias("n_junk")))
+
+
+def read_score_logs(spark, path: str) -> DataFrame:
+    """Per-meter errors from a folder of tab-separated score logs, one
+    (model, portfolio, meter_id, error) row per key, latest line winning.
+
+    Two layouts are read: flat ``logger_<model>.txt`` files (the model comes
+    from the file name), or the ``model=<name>`` folders that
+    ``write_score_log`` produces (the model comes from the folder).  Lines
+    are ordered by their file block and position within it, so a repeated
+    key resolves to its last line however the files are split into tasks.
+    """
+    text = spark.read.text(path)
+    name = F.col("_metadata.file_name")
+    log_name = F.coalesce(F.col("model"), name) if "model" in text.columns else name
+    raw = text.select(
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                 F.monotonically_increasing_id().alias("pos")).alias("log_line_id"),
+        log_name.alias("log_name"), F.col("value").alias("line"))
+    return resolve_error_logs(raw)

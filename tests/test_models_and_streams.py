@@ -115,3 +115,27 @@ def test_selection_with_one_model_equals_the_backtest(spark, data_root):
         assert chosen[p]["abs_error"] == pytest.approx(plain[p]["abs_error"])
         assert chosen[p]["portfolio_error"] == pytest.approx(plain[p]["portfolio_error"])
         assert chosen[p]["score"] == plain[p]["score"]
+
+
+def test_score_log_round_trip(spark):
+    from loadcast.plans.backtest import write_score_log
+    from loadcast.sources.error_logs import read_score_logs
+    errors = spark.createDataFrame(
+        [("mean", "IT", "customerIT_1", 3.25), ("mean", "ES", "customerES_7", None),
+         ("hourlymean", "IT", "customerIT_1", 1.5e-7), ("hourlymean", "IT", "customerIT_2", 12345.678)],
+        "model string, portfolio string, meter_id string, error double")
+    path = f"{new_run_dir(spark, 'score_log_test')}/score_log"
+    write_score_log(errors, path)
+    back = read_score_logs(spark, path).select("model", "portfolio", "meter_id", "error")
+    assert sorted(back.collect()) == sorted(errors.collect())
+
+
+def test_flat_score_logs_keep_the_last_line(spark, tmp_path):
+    from loadcast.sources.error_logs import read_score_logs
+    # Made-up log lines: a repeated meter, a NaN error and two junk lines.
+    (tmp_path / "logger_mean.txt").write_text(
+        "IT\tm1\t1.0\t\nIT\tm2\tnan\t\nnot a log line\nIT\tm1\t2.5\t\nES\tm9\tabc\n")
+    (tmp_path / "logger_hourlymean7.txt").write_text("ES\tm9\t0.5\n")
+    got = {(r["model"], r["portfolio"], r["meter_id"]): r["error"]
+           for r in read_score_logs(spark, str(tmp_path)).collect()}
+    assert got == {("mean", "IT", "m1"): 2.5, ("mean", "IT", "m2"): None, ("hourlymean7", "ES", "m9"): 0.5}
