@@ -139,3 +139,28 @@ def test_flat_score_logs_keep_the_last_line(spark, tmp_path):
     got = {(r["model"], r["portfolio"], r["meter_id"]): r["error"]
            for r in read_score_logs(spark, str(tmp_path)).collect()}
     assert got == {("mean", "IT", "m1"): 2.5, ("mean", "IT", "m2"): None, ("hourlymean7", "ES", "m9"): 0.5}
+
+
+def test_concurrent_fits_keep_key_order_and_raise(spark):
+    from loadcast.models.concurrency import map_concurrently
+    keys = list(range(12))
+    assert map_concurrently(spark, lambda k: spark.range(k).count(), keys) == keys
+
+    def fails_on_five(k):
+        if k == 5:
+            raise ValueError("five")
+        return k
+
+    with pytest.raises(ValueError, match="five"):
+        map_concurrently(spark, fails_on_five, keys)
+
+
+def test_elbow_matches_brute_force_at_k_one_and_zero_beyond_points(spark):
+    from loadcast.operators.segmentation import elbow
+    pts = [("IT", f"m{i}", float(i % 3), float(i // 3)) for i in range(7)] + [("ES", "e1", 1.0, None)]
+    loadings = spark.createDataFrame(pts, "portfolio string, meter_id string, pc1 double, pc2 double")
+    got = {(r["portfolio"], r["k"]): r["sse"] for r in elbow(loadings, k_max=8).collect()}
+    xs = np.array([[p[2], p[3]] for p in pts if p[0] == "IT"])
+    assert got[("IT", 1)] == pytest.approx(float(((xs - xs.mean(axis=0)) ** 2).sum()))
+    assert all(got[("IT", k)] == 0.0 for k in (7, 8)) and got[("ES", 1)] == 0.0
+    assert len(got) == 16
