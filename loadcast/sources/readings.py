@@ -68,7 +68,7 @@ def resolve_versions(deliveries: DataFrame, with_counts: bool = True) -> DataFra
     aggs = [F.max_by("y", "_v").alias("y"), F.max_by("received_at", "_v").alias("received_at"),
             F.max_by("reading_id", "_v").alias("reading_id")]
     if with_counts:
-        aggs += [F.size(F.collect_set("reading_id")).cast("int").alias("n_versions"),
+        aggs += [F.count_distinct("reading_id").cast("int").alias("n_versions"),
                  F.count("*").alias("n_delivered")]
     return keyed.groupBy(*KEY).agg(*aggs)
 

@@ -23,7 +23,7 @@ def resolve_rollout(raw: DataFrame, with_conflicts: bool = False) -> DataFrame:
                                       & (F.col("meter_id") != ""))
     aggs = [F.max("rollout").alias("rollout")]
     if with_conflicts:
-        aggs.append(F.size(F.collect_set("rollout")).alias("n_values"))
+        aggs.append(F.count_distinct("rollout").cast("int").alias("n_values"))
     return df.groupBy(*KEY).agg(*aggs)
 
 

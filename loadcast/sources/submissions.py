@@ -31,4 +31,4 @@ def submission_cells(raw: DataFrame) -> DataFrame:
     return df.groupBy(*CELL).agg(
         F.max("yhat").alias("yhat"),
         F.count_if(F.col("yhat").isNull()).alias("n_null_rows"),
-        F.size(F.collect_set("yhat")).alias("n_values"))
+        F.count_distinct("yhat").cast("int").alias("n_values"))
