@@ -192,8 +192,6 @@ def select_and_score_profiles(readings: DataFrame, selection_range=SELECTION_RAN
     test = readings.where(ts.between(ts_lit(test_start), ts_lit(test_end)))
     errs = holdout_meter_errors(levels, test)
     abs_err = errs.groupBy("portfolio").agg(F.coalesce(F.sum("error"), F.lit(0.0)).alias("abs_error"))
-    # Every meter has exactly one model left, so summing levels per slot over
-    # all models gives the chosen forecasts' hourly totals.
     # Each meter contributes to exactly one model, so the forecast total of an
     # hour is the sum over models; net it against the actual total once.
     port = _chosen_portfolio_error(levels, test, readings, test_start, test_end, models)
