@@ -189,6 +189,8 @@ def select_and_score_profiles(readings: DataFrame, selection_range=SELECTION_RAN
         chosen = save_table(chosen, f"{out_dir}/choice", partition_by=["portfolio"])
     levels = all_levels(profile_cells(readings.where(ts < ts_lit(test_start))), models)
     levels = levels.join(chosen, ["model", *K], "left_semi")
+    if out_dir:
+        levels = save_table(levels, f"{out_dir}/levels", partition_by=["model"])
     test = readings.where(ts.between(ts_lit(test_start), ts_lit(test_end)))
     errs = holdout_meter_errors(levels, test)
     abs_err = errs.groupBy("portfolio").agg(F.coalesce(F.sum("error"), F.lit(0.0)).alias("abs_error"))
