@@ -399,13 +399,13 @@ FORECAST_PER_METER_SQL = FORECAST_TEMPERATURE_OLS_SQL
 
 # --- learned models ----------------------------------------------------------
 
-def _model_rows(spark, data_dir, train_end, horizon_start, horizon_end):
+def _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end):
     from loadcast.models.trees import model_rows
     from loadcast.sources.holidays import resolve_holidays
     from loadcast.sources.market import resolve_index, resolve_oil
     from loadcast.sources.rollout import resolve_rollout
     from loadcast.sources.weather import resolve_weather
-    return model_rows(clean_readings(spark, data_dir, stage=True),
+    return model_rows(readings,
                       resolve_weather(raw(spark, data_dir, "weather_hourly"), "mean"),
                       resolve_rollout(raw(spark, data_dir, "meter_rollout")),
                       resolve_holidays(raw(spark, data_dir, "holidays")),
@@ -414,8 +414,9 @@ def _model_rows(spark, data_dir, train_end, horizon_start, horizon_end):
                       train_end, horizon_start, horizon_end)
 
 
-def _full_horizon(spark, data_dir, forecast, horizon_start, horizon_end):
-    grid = explode_hours(meters(clean_readings(spark, data_dir)), ts_lit(horizon_start), ts_lit(horizon_end))
+def _full_horizon(readings, forecast, horizon_start, horizon_end):
+    """Every meter's horizon hours with its forecast (null where none)."""
+    grid = explode_hours(meters(readings), ts_lit(horizon_start), ts_lit(horizon_end))
     return grid.join(forecast, [*K, "ts"], "left").select(*K, "ts", "yhat")
 
 
@@ -425,10 +426,11 @@ def forecast_gradient_boosting(spark: SparkSession, data_dir: str, train_end=TRA
     """Boosted trees on 35 calendar, weather, market and rollout features,
     one model per portfolio over all its meters."""
     from loadcast.models.trees import forecast_trees
-    rows = _model_rows(spark, data_dir, train_end, horizon_start, horizon_end)
+    readings = clean_readings(spark, data_dir, stage=True)
+    rows = _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end)
     fc = forecast_trees(rows, "gbt", train_end, maxIter=max_iter, maxDepth=max_depth)
     fc = save_table(fc, f"{new_run_dir(spark, 'forecast_gradient_boosting')}/forecast")
-    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+    return _full_horizon(readings, fc, horizon_start, horizon_end)
 
 
 def forecast_random_forest(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
@@ -436,10 +438,11 @@ def forecast_random_forest(spark: SparkSession, data_dir: str, train_end=TRAIN_E
                            max_depth: int = 10) -> DataFrame:
     """Random forest of 100 trees (seed 42) on the same 35 features."""
     from loadcast.models.trees import forecast_trees
-    rows = _model_rows(spark, data_dir, train_end, horizon_start, horizon_end)
+    readings = clean_readings(spark, data_dir, stage=True)
+    rows = _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end)
     fc = forecast_trees(rows, "rf", train_end, numTrees=num_trees, maxDepth=max_depth)
     fc = save_table(fc, f"{new_run_dir(spark, 'forecast_random_forest')}/forecast")
-    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+    return _full_horizon(readings, fc, horizon_start, horizon_end)
 
 
 def forecast_hybrid_boosted(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
@@ -447,10 +450,11 @@ def forecast_hybrid_boosted(spark: SparkSession, data_dir: str, train_end=TRAIN_
                             max_depth: int = 5) -> DataFrame:
     """Weekly profile plus a boosted-tree model of its residual on 14 features."""
     from loadcast.models.trees import forecast_hybrid_trees
-    rows = _model_rows(spark, data_dir, train_end, horizon_start, horizon_end)
+    readings = clean_readings(spark, data_dir, stage=True)
+    rows = _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end)
     fc = forecast_hybrid_trees(rows, train_end, maxIter=max_iter, maxDepth=max_depth)
     fc = save_table(fc, f"{new_run_dir(spark, 'forecast_hybrid_boosted')}/forecast")
-    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+    return _full_horizon(readings, fc, horizon_start, horizon_end)
 
 
 def forecast_from_windows(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
@@ -466,7 +470,7 @@ def forecast_from_windows(spark: SparkSession, data_dir: str, train_end=TRAIN_EN
     rows = hist.unionByName(fut).join(weather, ["portfolio", "ts"], "left")
     fc = save_table(windows_model(rows, timesteps=timesteps),
                     f"{new_run_dir(spark, 'forecast_from_windows')}/forecast")
-    return _full_horizon(spark, data_dir, fc, horizon_start, horizon_end)
+    return _full_horizon(readings, fc, horizon_start, horizon_end)
 
 
 # --- recursive per-meter models ---------------------------------------------
