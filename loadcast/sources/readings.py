@@ -96,7 +96,7 @@ def ingest_readings(raw: DataFrame, out_dir: str) -> dict:
     df = normalise_deliveries(raw)
     clean = resolve_versions(df.where(_valid(df)), with_counts=True).drop("reading_id")
     table = save_table(clean, f"{out_dir}/readings", partition_by=["portfolio"],
-                       extra_partitions={"month": month_partition("ts")})
+                       extra_partitions={"month": month_partition("ts")}, rebalance=True)
     quarantine = save_table(quarantine_deliveries(raw), f"{out_dir}/quarantine")
     counts = table.agg(
         F.count("*").alias("clean_rows"),

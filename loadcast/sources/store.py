@@ -13,17 +13,25 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-               extra_partitions: dict | None = None) -> DataFrame:
+               extra_partitions: dict | None = None, rebalance: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` and return it read back.
 
     ``extra_partitions`` maps a new partition column name to an expression;
     such columns lay out the files (for pruning) but are not returned.
+
+    With ``rebalance`` the rows are first regrouped by the partition columns
+    (Spark's rebalance hint), so each task writes into one or a few folders
+    instead of every task writing a small file into every folder; adaptive
+    execution splits a hot folder over several tasks and merges small ones.
+    Use it for large, long-lived tables with many partition values.
     """
     columns = df.columns
     out = df
     for name, expr in (extra_partitions or {}).items():
         out = out.withColumn(name, expr)
     parts = list(partition_by) + list((extra_partitions or {}).keys())
+    if rebalance and parts:
+        out = out.hint("rebalance", *parts)
     writer = out.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)

@@ -149,4 +149,6 @@ class ReadingsStore:
         existing = self._state_in(self.state_path, STATE_SCHEMA, touched, self._touched(touched))
         both = existing.unionByName(incoming)
         merged = resolve_versions(both, with_counts=False).withColumn("month", _month())
-        merged.select(*[f.name for f in STATE_SCHEMA.fields]).write.mode("overwrite").parquet(f"{stage}/state")
+        # Staged files grouped by partition, so applying them writes few files per folder.
+        (merged.select(*[f.name for f in STATE_SCHEMA.fields]).hint("rebalance", *PARTS)
+         .write.mode("overwrite").parquet(f"{stage}/state"))
