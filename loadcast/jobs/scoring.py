@@ -123,7 +123,7 @@ GROUP BY team, portfolio
 def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """One competition score per submission from both error kinds."""
     pairs = _pairs(spark, data_dir)
-    errors = ev.absolute_error(pairs).join(ev.portfolio_error(pairs), ["team", "portfolio"])
+    errors = ev.both_errors(pairs)
     return ev.weighted_score(errors, ev.weights_table(spark)).select("team", "raw_score", "score")
 
 
@@ -240,9 +240,7 @@ def score_submissions(spark: SparkSession, data_dir: str, horizon_start=None,
     ok = teams.where(F.col("status") == "ok").select("team")
     scored = (cells.join(ok, "team", "left_semi").select("team", *K, "ts", "yhat")
               .join(readings.where(F.col("y").isNotNull()).select(*K, "ts", "y"), [*K, "ts"]))
-    abs_e = ev.absolute_error(scored).select("team", "portfolio", "abs_error")
-    port_e = ev.portfolio_error(scored)
-    errors = abs_e.join(port_e, ["team", "portfolio"])
+    errors = ev.both_errors(scored).select("team", "portfolio", "abs_error", "portfolio_error")
     wide = errors.groupBy("team").agg(
         F.sum(F.when(F.col("portfolio") == "IT", F.col("abs_error"))).alias("abs_it"),
         F.sum(F.when(F.col("portfolio") == "ES", F.col("abs_error"))).alias("abs_es"),
@@ -299,12 +297,7 @@ def score_rollout_baseline(spark: SparkSession, data_dir: str, range_start="2024
         F.col("ts").between(ts_lit(range_start), ts_lit(range_end)))
     rollout = resolve_rollout(raw(spark, data_dir, "meter_rollout"))
     cells = readings.join(rollout, [*K, "ts"], "left").withColumnRenamed("rollout", "yhat")
-    both = F.col("yhat").isNotNull() & F.col("y").isNotNull()
-    abs_e = cells.groupBy("portfolio").agg(
-        F.coalesce(F.sum(F.when(both, F.abs(F.col("yhat") - F.col("y")))), F.lit(0.0)).alias("abs_error"),
-        F.count_if(~both).alias("n_missing"))
-    port_e = ev.portfolio_error(cells, "paired", group=())
-    errors = abs_e.join(port_e, "portfolio")
+    errors = ev.both_errors(cells, "paired", group=())
     score = ev.weighted_score(errors.withColumn("g", F.lit(1)), ev.weights_table(spark), group=("g",))
     return errors.withColumn("score", score.select("score").scalar()).select(
         "portfolio", "abs_error", "portfolio_error", "n_missing", "score")

@@ -86,6 +86,31 @@ def portfolio_error(pairs: DataFrame, netting: str = "paired", group=("team",))
     return hourly.groupBy(*group, "portfolio").agg(F.sum(F.abs("e")).alias("portfolio_error"))
 
 
+def both_errors(pairs: DataFrame, netting: str = "paired", group=("team",)) -> DataFrame:
+    """Per group and portfolio: abs_error, portfolio_error, n_pairs and
+    n_missing from one chain of aggregations.
+
+    Each (group, portfolio, hour) first gets its absolute-error sum, netted
+    error and pair counts (partially aggregated before the shuffle); the
+    portfolio totals then add those hourly rows, so the pairs are shuffled
+    once for both error kinds instead of once per kind plus a join.
+    Netting follows ``portfolio_error``.
+    """
+    both = _both()
+    if netting == "paired":
+        e = F.coalesce(F.sum(F.when(both, F.col("yhat") - F.col("y"))), F.lit(0.0))
+    elif netting == "independent":
+        e = F.coalesce(F.sum("yhat"), F.lit(0.0)) - F.coalesce(F.sum("y"), F.lit(0.0))
+    else:
+        raise ValueError(f"unknown netting {netting!r}")
+    hourly = pairs.groupBy(*group, "portfolio", "ts").agg(
+        F.sum(F.when(both, F.abs(F.col("yhat") - F.col("y")))).alias("a"), e.alias("e"),
+        F.count_if(both).alias("n_pairs"), F.count_if(~both).alias("n_missing"))
+    return hourly.groupBy(*group, "portfolio").agg(
+        F.coalesce(F.sum("a"), F.lit(0.0)).alias("abs_error"), F.sum(F.abs("e")).alias("portfolio_error"),
+        F.sum("n_pairs").alias("n_pairs"), F.sum("n_missing").alias("n_missing"))
+
+
 def weighted_score(errors: DataFrame, weights: DataFrame, group=("team",)) -> DataFrame:
     """Weighted score per group from (group, portfolio, abs_error,
     portfolio_error): raw_score and score (rounded half-to-even).

@@ -109,6 +109,22 @@ def test_errors_and_score_with_both_nettings(spark):
         assert ev.weighted_score(errors, w).first()["score"] == expected
 
 
+def test_both_errors_equal_the_separate_aggregates(spark):
+    pairs = _pairs(spark).unionByName(spark.createDataFrame(
+        [("t", "IT", "c", dt.datetime(2024, 6, 1, 0), None, 2.0), ("u", "IT", "c", dt.datetime(2024, 6, 1, 0), 1.0, 2.0)],
+        "team string, portfolio string, meter_id string, ts timestamp_ntz, yhat double, y double"))
+    for netting in ("paired", "independent"):
+        want = {(r["team"], r["portfolio"]): (r["abs_error"], r["n_pairs"], r["portfolio_error"])
+                for r in ev.absolute_error(pairs).join(ev.portfolio_error(pairs, netting), ["team", "portfolio"]).collect()}
+        got = {(r["team"], r["portfolio"]): (r["abs_error"], r["n_pairs"], r["portfolio_error"])
+               for r in ev.both_errors(pairs, netting).collect()}
+        assert got.keys() == want.keys()
+        for key, (a, n, p) in want.items():
+            assert got[key][0] == pytest.approx(a) and got[key][1] == n and got[key][2] == pytest.approx(p)
+    missing = {r["portfolio"]: r["n_missing"] for r in ev.both_errors(pairs, group=()).collect()}
+    assert missing == {"ES": 1, "IT": 1}
+
+
 def test_score_rounds_half_to_even(spark):
     errors = spark.createDataFrame([("t", "IT", 2.5, 0.0)],
                                    "team string, portfolio string, abs_error double, portfolio_error double")
