@@ -103,7 +103,7 @@ class ReadingsStore:
         """
         table = self._read(path, schema)
         if rows is None:
-            return table.join(touched.select(*PARTS), PARTS, "left_semi")
+            return table.join(touched.select(*PARTS), PARTS, "left_semi").select(*table.columns)
         by_portfolio: dict = {}
         for r in rows:
             by_portfolio.setdefault(r["portfolio"], set()).add(r["month"])
