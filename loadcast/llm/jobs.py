@@ -7,8 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from loadcast.llm.common import bucket
 from loadcast.llm.decontamination import mark_benchmark_words
+from loadcast.llm.language_id import detect, learn_languages
 from loadcast.llm.line_dedup import drop_common_lines
+from loadcast.llm.lm_scoring import score_texts
+from loadcast.llm.piece_lattice import PieceLattice, default_model
 from loadcast.llm.quality_rules import judge_documents
 from loadcast.llm.url_filter import judge_pages
 from loadcast.sources.tables import read_table
@@ -45,3 +49,21 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(docs, F.col("source")).select(
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "host_failed")
+
+
+def identify_languages(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Language of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = bucket(F.col("doc_id"), 4) == 2
+    lattice = PieceLattice.from_model(model or default_model())
+    languages, weights = learn_languages(docs.where(~held_out), lattice)
+    return docs.select("doc_id", held_out.alias("held_out"), detect(languages, weights, lattice).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def score_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_texts(docs, bucket(F.col("doc_id"), 10) != 0, PieceLattice.from_model(model or default_model()))
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
