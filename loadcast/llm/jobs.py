@@ -12,8 +12,11 @@ from loadcast.llm.decontamination import mark_benchmark_words
 from loadcast.llm.language_id import detect, learn_languages
 from loadcast.llm.line_dedup import drop_common_lines
 from loadcast.llm.lm_scoring import score_texts
+from loadcast.llm.near_duplicates import group_similar
 from loadcast.llm.piece_lattice import PieceLattice, default_model
 from loadcast.llm.quality_rules import judge_documents
+from loadcast.llm.sentencepiece_codec import build_tokenizer, decode, encode
+from loadcast.llm.toxicity import SeverityModel, fit_severity, labelled_sample, severity
 from loadcast.llm.url_filter import judge_pages
 from loadcast.sources.tables import read_table
 
@@ -67,3 +70,33 @@ def score_documents(spark: SparkSession, data_dir: str, model: str | None = None
     scored = score_texts(docs, bucket(F.col("doc_id"), 10) != 0, PieceLattice.from_model(model or default_model()))
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = severity_model(docs, read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", severity(model).alias("s")).select("doc_id", "s.severity", "s.toxic")
+
+
+def severity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel:
+    """Learn three grades from two labels: harmless, toxic, and toxic in a text that is also of poor quality."""
+    grade = F.when(F.col("toxic") == 0, 0).when((F.col("toxic") == 1) & (F.col("quality") == 0), 2).when(
+        F.col("toxic") == 1, 1)
+    return fit_severity(labelled_sample(docs, labels.select("doc_id", grade.alias("grade"))))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its exact text."""
+    tokenizer = build_tokenizer(model or default_model())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = docs.select("doc_id", "text", encode(tokenizer).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                          (decode(tokenizer) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id that near-duplicate links reach."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return group_similar(docs, shingle=3, distance=3).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("group_id").alias("component_id"))
