@@ -15,6 +15,7 @@ from loadcast.llm.lm_scoring import score_texts
 from loadcast.llm.near_duplicates import group_similar
 from loadcast.llm.piece_lattice import PieceLattice, default_model
 from loadcast.llm.quality_rules import judge_documents
+from loadcast.llm.repeated_bytes import drop_repeated_bytes
 from loadcast.llm.sentencepiece_codec import build_tokenizer, decode, encode
 from loadcast.llm.toxicity import SeverityModel, fit_severity, labelled_sample, severity
 from loadcast.llm.url_filter import judge_pages
@@ -100,3 +101,10 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return group_similar(docs, shingle=3, distance=3).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("group_id").alias("component_id"))
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document after strings of 400 bytes that occur twice are removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_bytes(docs, size=400).select(
+        "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
