@@ -13,8 +13,9 @@ per anchor first, and narrows in exact steps:
    once, none of them is repeated.
 2. If the whole stretch that an anchor's strings cover occurs again, all of them
    are repeated.
-3. Only where neither holds, at the edges of repeated passages, is every
-   single string compared, each distinct stretch once.
+3. Where neither holds, at the edges of repeated passages, the same two tests
+   are made for blocks of sixteen starts, and then for single strings.  Each
+   distinct stretch is looked at once.
 
 Null texts are empty.  Repeated rows count as further occurrences and each keep
 their own row.
@@ -32,7 +33,11 @@ from loadcast.llm.common import ROW_KEY, packed, stored, texts
 from loadcast.llm.piece_lattice import BASE
 
 GROUP = 8
-ANCHOR = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("half", pa.int64()), ("stretch", pa.binary())])
+BLOCK = 16
+#: Starts ``start`` to ``stop - 1`` of an anchor at ``anchor``: hashes of what their strings share and of all they cover.
+STRETCH = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("anchor", pa.int64()), ("inner", pa.int64()),
+                     ("whole", pa.binary())])
+STRETCH_SQL = "array<struct<start:bigint,stop:bigint,anchor:bigint,inner:bigint,whole:binary>>"
 
 
 def anchors(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,23 +73,33 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 400) -> DataFrame:
         return pa.array([[_signed(t[a:a + size // 2]) for a in anchors(t, size)[0].tolist()] for t in texts(column)],
                         pa.list_(pa.int64()))
 
-    @arrow_udf("array<struct<start:bigint,stop:bigint,half:bigint,stretch:binary>>")
+    @arrow_udf(STRETCH_SQL)
     def stretches(column: pa.Array) -> pa.Array:
-        offsets, columns = [0], ([], [], [], [])
-        for text in texts(column):
-            for at, first, stop in zip(*(x.tolist() for x in anchors(text, size))):
-                for values, value in zip(columns, (first, stop, _signed(text[at:at + size // 2]),
-                                                   xxhash.xxh3_128_digest(text[first:stop - 1 + size]))):
-                    values.append(value)
-            offsets.append(len(columns[0]))
-        found = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ANCHOR)], fields=list(ANCHOR))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
+        return _stretches(
+            [(first, stop, at, _signed(text[at:at + size // 2]), xxhash.xxh3_128_digest(text[first:stop - 1 + size]))
+             for at, first, stop in zip(*(x.tolist() for x in anchors(text, size)))] for text in texts(column))
+
+    @arrow_udf("array<struct<start:bigint,stop:bigint,anchor:bigint,body:binary>>")
+    def bodies(column: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([[e | {"body": text[e["start"]:e["stop"] - 1 + size]} for e in edges]
+                         for text, edges in zip(texts(column), found.to_pylist())],
+                        pa.list_(pa.struct([*list(STRETCH)[:3], ("body", pa.binary())])))
+
+    @arrow_udf(STRETCH_SQL)
+    def blocks(start: pa.Array, stop: pa.Array, anchor: pa.Array, body: pa.Array) -> pa.Array:
+        """Blocks are aligned to the anchor, as equal stretches may be cut off at different ends."""
+        def cut(start: int, stop: int, anchor: int, body: bytes):
+            for low in range(start - (start - anchor) % BLOCK, stop, BLOCK):
+                first, end = max(low, start), min(low + BLOCK, stop)
+                yield (first, end, anchor, _signed(body[max(low + BLOCK - 1 - start, 0):low + size - start]),
+                       xxhash.xxh3_128_digest(body[first - start:end - 1 + size - start]))
+        return _stretches(map(cut, *(x.to_pylist() for x in (start, stop, anchor, body))))
 
     @arrow_udf("array<struct<start:bigint,string:binary>>")
-    def strings(column: pa.Array, edges: pa.Array) -> pa.Array:
-        out = [[{"start": s, "string": xxhash.xxh3_128_digest(text[s:s + size])}
-                for edge in found for s in range(edge["start"], edge["stop"])]
-               for text, found in zip(texts(column), edges.to_pylist())]
+    def strings(start: pa.Array, body: pa.Array, found: pa.Array) -> pa.Array:
+        out = [[{"start": s, "string": xxhash.xxh3_128_digest(text[s - at:s - at + size])}
+                for edge in edges for s in range(edge["start"], edge["stop"])]
+               for at, text, edges in zip(start.to_pylist(), body.to_pylist(), found.to_pylist())]
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("string", pa.binary())])))
 
     @arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
@@ -104,26 +119,23 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 400) -> DataFrame:
                                         ("kept", pa.binary())]))
 
     rows = packed(docs)
-    common = stored(rows.select(F.explode(halves("doc.text")).alias("half")).groupBy("half").count()
-                    .where("count > 1").select("half"), "repeated-halves")
+    common = stored(rows.select(F.explode(halves("doc.text")).alias("inner")).groupBy("inner").count()
+                    .where("count > 1").select("inner"), "repeated-halves")
     live = stored(rows.select(*ROW_KEY, F.explode(stretches("doc.text")).alias("s")).select(*ROW_KEY, "s.*")
-                  .join(common, "half", "left_semi"), "anchored-stretches")
-
-    # One place of every distinct stretch, and how often it occurs.
-    place = F.struct(*ROW_KEY, "start", "stop")
-    distinct = stored(live.groupBy("half", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")),
-                      "distinct-stretches")
-    mixed = stored(distinct.groupBy("half").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
-                   .where("kinds > 1 and least = 1").select("half"), "mixed-halves")
-    edges = (distinct.join(mixed, "half", "left_semi").select("at.*")
-             .groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("edges")))
-    single = stored(rows.join(edges, ROW_KEY).dropDuplicates(ROW_KEY)
-                    .select(*ROW_KEY, F.explode(strings("doc.text", "edges")).alias("s")).select(*ROW_KEY, "s.*"),
-                    "edge-strings")
+                  .join(common, "inner", "left_semi"), "anchored-stretches")
+    whole, edges = _compared(live)
+    wanted = edges.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("edges"))
+    bodied = stored(rows.join(wanted, ROW_KEY).select(*ROW_KEY, F.explode(bodies("doc.text", "edges")).alias("s"))
+                    .select(*ROW_KEY, "s.*"), "edge-stretches")
+    parts = stored(bodied.select(*ROW_KEY, F.explode(blocks("start", "stop", "anchor", "body")).alias("s"))
+                   .select(*ROW_KEY, "s.*"), "edge-blocks")
+    whole_parts, edges = _compared(parts)
+    wanted = edges.groupBy(*ROW_KEY, "anchor").agg(F.collect_list(F.struct("start", "stop")).alias("edges"))
+    single = stored(bodied.join(wanted, [*ROW_KEY, "anchor"])
+                    .select(*ROW_KEY, F.explode(strings(bodied["start"], "body", "edges")).alias("s"))
+                    .select(*ROW_KEY, "s.*"), "edge-strings")
     twice = stored(single.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
-
-    whole = live.join(distinct.where("n > 1").select("half", "stretch"), ["half", "stretch"], "left_semi")
-    repeated = (whole.select(*ROW_KEY, "start", "stop")
+    repeated = (whole.unionByName(whole_parts)
                 .unionByName(single.join(twice, "string", "left_semi").select(
                     *ROW_KEY, "start", (F.col("start") + 1).alias("stop")))
                 .groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("repeated")))
@@ -133,3 +145,29 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 400) -> DataFrame:
 
 def _signed(part: bytes) -> int:
     return xxhash.xxh3_64_intdigest(part) - (1 << 63)
+
+
+def _stretches(per_row) -> pa.Array:
+    """Lists of ``STRETCH`` from tuples in its order."""
+    offsets, rows = [0], []
+    for found in per_row:
+        rows.extend(found)
+        offsets.append(len(rows))
+    columns = zip(*rows) if rows else [()] * len(STRETCH)
+    values = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STRETCH)], fields=list(STRETCH))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _compared(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stretches that occur again as a whole, and those that only share their inner part with others.
+
+    Of the latter, each distinct stretch has one place, and stretches whose
+    inner part belongs only to whole repeats are left out.
+    """
+    place = F.struct(*ROW_KEY, "start", "stop", "anchor")
+    distinct = stored(live.groupBy("inner", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")),
+                      "distinct-stretches")
+    mixed = stored(distinct.groupBy("inner").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+                   .where("kinds > 1 and least = 1").select("inner"), "mixed-stretches")
+    again = live.join(distinct.where("n > 1").select("inner", "whole"), ["inner", "whole"], "left_semi")
+    return again.select(*ROW_KEY, "start", "stop"), distinct.join(mixed, "inner", "left_semi").select("at.*")
