@@ -421,7 +421,7 @@ def _full_horizon(readings, forecast, horizon_start, horizon_end):
 
 
 def forecast_gradient_boosting(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
-                               horizon_start=HORIZON[0], horizon_end=HORIZON[1], max_iter: int = 20,
+                               horizon_start=HORIZON[0], horizon_end=HORIZON[1], max_iter: int = 100,
                                max_depth: int = 5) -> DataFrame:
     """Boosted trees on 35 calendar, weather, market and rollout features,
     one model per portfolio over all its meters."""
@@ -446,7 +446,7 @@ def forecast_random_forest(spark: SparkSession, data_dir: str, train_end=TRAIN_E
 
 
 def forecast_hybrid_boosted(spark: SparkSession, data_dir: str, train_end=TRAIN_END,
-                            horizon_start=HORIZON[0], horizon_end=HORIZON[1], max_iter: int = 20,
+                            horizon_start=HORIZON[0], horizon_end=HORIZON[1], max_iter: int = 100,
                             max_depth: int = 5) -> DataFrame:
     """Weekly profile plus a boosted-tree model of its residual on 14 features."""
     from loadcast.models.trees import forecast_hybrid_trees
@@ -481,8 +481,7 @@ def _recursive(spark, data_dir, method, job, train_end, horizon_start, horizon_e
     history = readings.where(F.col("ts") <= ts_lit(train_end))
     out = recursive_forecast(history, horizon_end, method, **params)
     saved = save_table(out, f"{new_run_dir(spark, job)}/results")
-    fc = saved.where(F.col("status").isNull() & F.col("ts").between(ts_lit(horizon_start), ts_lit(horizon_end)))
-    return fc.select(*K, "ts", "yhat")
+    return _full_horizon(readings, saved.where("status is null").select(*K, "ts", "yhat"), horizon_start, horizon_end)
 
 
 def forecast_seasonal_arima(spark: SparkSession, data_dir: str, train_end=TRAIN_END,

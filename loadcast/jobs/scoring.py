@@ -10,6 +10,7 @@ from loadcast.operators import evaluation as ev
 from loadcast.operators.panel import K
 from loadcast.plans.backtest import TEST_RANGE, TRAIN_RANGE, backtest_profiles, compare_profiles
 from loadcast.session import new_run_dir
+from loadcast.sources.readings import resolve_readings
 from loadcast.sources.rollout import resolve_rollout
 from loadcast.sources.store import save_table
 from loadcast.sources.submissions import resolve_submissions, submission_cells
@@ -37,10 +38,15 @@ weights AS (SELECT * FROM (VALUES ('IT', 1.0, 10.0), ('ES', 5.0, 50.0)) t(portfo
 
 
 def _pairs(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
+    """Forecast cells beside the actual readings of the submissions' time span,
+    the only hours whose deliveries are read and resolved."""
     subs = resolve_submissions(raw(spark, data_dir, "forecast_submissions"))
     if team is not None:
         subs = subs.where(F.col("team") == team)
-    return ev.align_actuals(subs, clean_readings(spark, data_dir))
+    first, last = subs.agg(F.min("ts"), F.max("ts")).first()
+    deliveries = raw(spark, data_dir, "meter_readings")
+    scored = F.lit(False) if first is None else F.col("ts").between(ts_lit(first), ts_lit(last))
+    return ev.align_actuals(subs, resolve_readings(deliveries.where(scored)))
 
 
 def _default_team(spark: SparkSession, data_dir: str):
@@ -52,9 +58,7 @@ def _default_team(spark: SparkSession, data_dir: str):
 def align_actuals(spark: SparkSession, data_dir: str, team=None) -> DataFrame:
     """A team's forecast cells paired with actual readings (full outer)."""
     team = team if team is not None else _default_team(spark, data_dir)
-    subs = resolve_submissions(raw(spark, data_dir, "forecast_submissions")).where(F.col("team") == team)
-    pairs = ev.align_actuals(subs, clean_readings(spark, data_dir))
-    return pairs.select(*K, "ts", "yhat", "y")
+    return _pairs(spark, data_dir, team).select(*K, "ts", "yhat", "y")
 
 
 ALIGN_ACTUALS_SQL = with_readings("""

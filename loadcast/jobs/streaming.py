@@ -48,9 +48,8 @@ def stream_portfolio_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly portfolio totals kept current by a checkpointed stream of
     deliveries; the result equals totals over the fully resolved readings."""
     schema = raw(spark, data_dir, "meter_readings").schema
-    store = run_portfolio_load_stream(spark, data_dir.rstrip("/"), schema,
-                                      new_run_dir(spark, "stream_portfolio_load"),
-                                      file_glob="meter_readings.parquet")
+    store = run_portfolio_load_stream(spark, f"{data_dir.rstrip('/')}/meter_readings.parquet", schema,
+                                      new_run_dir(spark, "stream_portfolio_load"))
     return store.totals()
 
 

@@ -42,6 +42,20 @@ def local_hours(start: pd.Timestamp, end: pd.Timestamp) -> pd.DatetimeIndex:
     return idx[~skipped]
 
 
+def clipped(y: np.ndarray) -> np.ndarray:
+    """The series with spikes cut back to just outside its usual range."""
+    low, high = np.quantile(y, [0.005, 0.98])
+    return np.clip(y, low - 0.5 * (high - low), high + 0.5 * (high - low))
+
+
+def _stable(coefficients: np.ndarray, lags: list[int], limit: float = 0.98) -> np.ndarray:
+    """Autoregressive coefficients with all roots pulled inside ``limit``, so that a long recursion dies out."""
+    companion = np.eye(max(lags), k=-1)
+    companion[0, np.array(lags) - 1] = coefficients
+    radius = np.abs(np.linalg.eigvals(companion)).max()
+    return coefficients if radius <= limit else coefficients * (limit / radius) ** np.array(lags)
+
+
 def _regress(target: np.ndarray, design: np.ndarray) -> np.ndarray:
     coef, *_ = np.linalg.lstsq(design, target, rcond=None)
     return coef
@@ -84,7 +98,7 @@ def sarima_fit_forecast(y: np.ndarray, steps: int, order=(2, 1, 2), seasonal=(1,
     coef = _regress(w[start:], design)
     resid_w = np.full(len(w), np.nan)
     resid_w[start:] = w[start:] - design @ coef
-    phi, theta = coef[:len(ar_lags)], coef[len(ar_lags):]
+    phi, theta = _stable(coef[:len(ar_lags)], ar_lags) if ar_lags else coef[:0], coef[len(ar_lags):]
     # Forecast recursion on the differenced scale, future innovations at 0.
     wf = np.concatenate([w, np.zeros(steps)])
     ef = np.concatenate([np.nan_to_num(resid_w), np.zeros(steps)])
@@ -110,6 +124,9 @@ def sarima_fit_forecast(y: np.ndarray, steps: int, order=(2, 1, 2), seasonal=(1,
         for t in range(len(prev), len(prev) + steps):
             ext[t] = cur[t - len(prev)] + ext[t - lag]
         cur = ext[len(prev):]
+    if d and sd and steps > s:
+        # Differencing twice carries the last season's change on for ever; keep the season without that drift.
+        cur = cur - (cur[-1] - cur[-1 - s]) / s * np.arange(1, steps + 1)
     residuals = np.full(len(y), np.nan)
     residuals[len(y) - len(w):] = resid_w
     return cur, residuals
@@ -129,35 +146,36 @@ def two_stage_forecast(y: np.ndarray, steps: int, weekly: int = 168) -> np.ndarr
     return base + ext[len(r):]
 
 
-HW_GRID = (0.05, 0.2, 0.5)
+HW_GRID = (0.01, 0.03, 0.1, 0.2, 0.3, 0.5, 0.7)
+
 
+def holt_winters_forecast(y: np.ndarray, steps: int, period: int = 336, grid=HW_GRID,
+                          damping: float = 0.98) -> np.ndarray:
+    """Additive damped trend and season; constants by smallest one-step squared error.
 
-def holt_winters_forecast(y: np.ndarray, steps: int, period: int = 336, grid=HW_GRID) -> np.ndarray:
-    """Additive trend and season; constants by smallest one-step squared error."""
+    All combinations of constants run through the series side by side.
+    """
     y = np.asarray(y, dtype=float)
     if len(y) < 2 * period:
         raise ValueError(f"series shorter than two seasons of {period} hours: {len(y)}")
     first, second = y[:period].mean(), y[period:2 * period].mean()
     level0, trend0 = first, (second - first) / period
-    season0 = y[:period] - first
-    best = None
-    for alpha, beta, gamma in itertools.product(grid, grid, grid):
-        level, trend, season = level0, trend0, season0.copy()
-        sse = 0.0
-        for t in range(len(y)):
-            si = t % period
-            pred = level + trend + season[si]
-            err = y[t] - pred
-            sse += err * err
-            new_level = alpha * (y[t] - season[si]) + (1 - alpha) * (level + trend)
-            trend = beta * (new_level - level) + (1 - beta) * trend
-            season[si] = gamma * (y[t] - new_level) + (1 - gamma) * season[si]
-            level = new_level
-        if best is None or sse < best[0]:
-            best = (sse, level, trend, season.copy())
-    _, level, trend, season = best
-    n = len(y)
-    return np.array([level + (h + 1) * trend + season[(n + h) % period] for h in range(steps)])
+    alpha, beta, gamma = np.array(list(itertools.product(grid, grid, grid))).T
+    level, trend = np.full(len(alpha), level0), np.full(len(alpha), trend0)
+    season = np.repeat((y[:period] - first)[:, None], len(alpha), axis=1)
+    sse = np.zeros(len(alpha))
+    for t in range(len(y)):
+        si = t % period
+        ahead = level + damping * trend
+        sse += (y[t] - ahead - season[si]) ** 2
+        new_level = alpha * (y[t] - season[si]) + (1 - alpha) * ahead
+        trend = beta * (new_level - level) + (1 - beta) * damping * trend
+        season[si] = gamma * (y[t] - new_level) + (1 - gamma) * season[si]
+        level = new_level
+    best = int(np.argmin(sse))
+    h = np.arange(1, steps + 1)
+    return (level[best] + trend[best] * np.cumsum(damping ** h)
+            + season[(len(y) + h - 1) % period, best])
 
 
 def recursive_forecast(history: DataFrame, horizon_end, method: str, **params) -> DataFrame:
@@ -183,7 +201,7 @@ def recursive_forecast(history: DataFrame, horizon_end, method: str, **params) -
             series = s.set_index("ts")["y"].reindex(grid)
             y = series.interpolate(method="linear", limit_direction="both").to_numpy()
             future = local_hours(grid[-1] + pd.Timedelta(hours=1), end)
-            yhat = fit(y, len(future)) if len(future) else np.array([])
+            yhat = fit(clipped(y), len(future)) if len(future) else np.array([])
             rows = pd.DataFrame({"portfolio": portfolio, "meter_id": meter, "ts": future,
                                  "yhat": yhat, "status": None, "message": None})
             status = pd.DataFrame({"portfolio": [portfolio], "meter_id": [meter], "ts": [pd.NaT],
@@ -192,7 +210,7 @@ def recursive_forecast(history: DataFrame, horizon_end, method: str, **params) -
         except Exception as exc:
             return pd.DataFrame({"portfolio": [portfolio], "meter_id": [meter], "ts": [pd.NaT],
                                  "yhat": [np.nan], "status": ["failed"],
-                                 "message": [f"{type(exc).__name__}: {exc}"[:1000]]})
+                                 "message": [f"{type(exc).__name__}: {exc}"]})
 
     out = history.select(*K, "ts", "y").groupBy(*K).applyInPandas(one, OUTPUT_SCHEMA)
     return out.withColumn("yhat", nan_to_null(F.col("yhat")))

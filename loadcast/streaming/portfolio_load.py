@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.streaming.readings_store import ReadingsStore
 
 
-def run_portfolio_load_stream(spark: SparkSession, source_dir: str, schema, root: str,
-                              file_glob: str = "*.parquet", max_files_per_trigger: int = 1,
-                              query_name: str | None = None) -> ReadingsStore:
-    """Stream every delivery file matching ``file_glob`` in ``source_dir``
-    into the store at ``root`` and stop when all available input is processed."""
+def run_portfolio_load_stream(spark: SparkSession, source: str, schema, root: str,
+                              max_files_per_trigger: int = 64, query_name: str | None = None) -> ReadingsStore:
+    """Stream all deliveries in ``source``, one file or a folder of part
+    files, into the store at ``root`` and stop when all available input is
+    processed.  Every micro-batch rewrites the months it touches, so it takes
+    many files at once."""
     store = ReadingsStore(spark, root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, f"stream-{batch_id}")
 
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", file_glob).parquet(source_dir))
+    # A stream takes a plain path only for a folder; a pattern also matches a single file.
+    pattern = f"{source[:-1]}[{source[-1]}]"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
     writer = (stream.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True))
     if query_name:
