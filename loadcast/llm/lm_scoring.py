@@ -77,7 +77,8 @@ def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
         lowest = row.level
     if lowest is None:
         return {}
-    return {bytes(r.word): r.n for r in counts.where(level >= lowest).collect()}
+    head = counts.where(level >= lowest).select("word", "n").toArrow()
+    return dict(zip(head["word"].to_pylist(), head["n"].to_pylist()))
 
 
 def score_texts(docs: DataFrame, train: Column, lattice: PieceLattice, head_words: int = 200_000) -> DataFrame:
