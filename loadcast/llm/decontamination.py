@@ -28,9 +28,9 @@ from loadcast.llm.common import per_batch, stored, texts
 
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
-FOUND_TYPE = pa.struct([("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())),
+FOUND_TYPE = pa.struct([("n_words", pa.int64()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())),
                         ("items", pa.list_(pa.string()))])
-FOUND_SQL = "struct<starts:array<int>,ends:array<int>,items:array<string>>"
+FOUND_SQL = "struct<n_words:bigint,starts:array<int>,ends:array<int>,items:array<string>>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -108,21 +108,15 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
         if block + 1 < blocks:
             state = stored(state, "benchmark-matches")
 
-    @arrow_udf("n_words long, n_hit long")
-    def tally(column: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        out = []
-        for text, begin, end in zip(texts(column), starts.to_pylist(), ends.to_pylist()):
-            hit, reached = 0, 0
-            for a, b in sorted(zip(begin or (), end or ())):
-                hit += max(0, b - max(a, reached))
-                reached = max(reached, b)
-            out.append({"n_words": len(words_of(text)), "n_hit": hit})
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64())]))
-
-    return (state.select("doc", tally("doc.text", "found.starts", "found.ends").alias("n"),
-                         F.array_sort(F.array_distinct(F.coalesce("found.items", F.array().cast("array<string>"))))
-                         .alias("items"))
-            .select("doc", "n.*", "items"))
+    spans = F.array_sort(F.arrays_zip(F.col("found.starts").alias("starts"), F.col("found.ends").alias("ends")))
+    hit = F.aggregate(
+        spans, F.struct(F.lit(0).alias("reached"), F.lit(0).alias("n")),
+        lambda state, span: F.struct(
+            F.greatest(state["reached"], span["ends"]).alias("reached"),
+            (state["n"] + F.greatest(F.lit(0), span["ends"] - F.greatest(span["starts"], state["reached"]))).alias("n")),
+        lambda state: state["n"].cast("long"))
+    return state.select("doc", "found.n_words", hit.alias("n_hit"),
+                        F.array_sort(F.array_distinct("found.items")).alias("items"))
 
 
 def _match(held: dict, counts: dict, shingle: int):
@@ -150,7 +144,7 @@ def _match(held: dict, counts: dict, shingle: int):
                         spans.add((begin, begin + size))
                         items.update(ids)
             old = old or {"starts": None, "ends": None, "items": None}
-            out.append({"starts": (old["starts"] or []) + [a for a, _ in spans],
+            out.append({"n_words": len(words), "starts": (old["starts"] or []) + [a for a, _ in spans],
                         "ends": (old["ends"] or []) + [b for _, b in spans],
                         "items": (old["items"] or []) + sorted(items)})
         return pa.array(out, FOUND_TYPE)

@@ -12,6 +12,7 @@ ids.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARK = "▁"
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 17
 
 
 def build_tokenizer(path: str) -> Tokenizer:
@@ -77,10 +78,11 @@ def _batches(texts: list[str]) -> Iterator[list[str]]:
         yield batch
 
 
-def encode(tokenizer: Tokenizer, text: str = "text") -> Column:
-    """Column of piece ids."""
+def encode(tokenizer: Tokenizer, text: str = "text", threads: int = 2) -> Column:
+    """Column of piece ids; every Python worker encodes on ``threads`` threads, each with its own memory."""
     @arrow_udf("array<int>")
     def run(column: pa.Array) -> pa.Array:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         parts = [pa.array([e.ids for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)],
                           pa.list_(pa.int32()))
                  for batch in _batches([t or "" for t in column.to_pylist()])]
