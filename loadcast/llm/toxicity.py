@@ -91,31 +91,37 @@ def fit_severity(labelled: DataFrame, most_words: int = 500, penalty: float = 1e
     schema = pa.schema([("word", pa.list_(pa.int32())), ("n", pa.list_(pa.int32())), ("grade", pa.int32())])
     rows = labelled.select("text", F.col("grade").cast("int")).mapInArrow(
         per_batch(features, schema), "word array<int>, n array<int>, grade int").collect()
-    x = np.zeros((len(rows), len(words)), np.float32)
-    for i, row in enumerate(rows):
-        x[i, row.word] = unit_length(row.n)
-    weights, thresholds = _ordinal_fit(x, np.array([r.grade for r in rows]), penalty, steps)
+    entries = (np.repeat(np.arange(len(rows)), [len(r.word) for r in rows]),
+               np.concatenate([np.array(r.word, np.int64) for r in rows]),
+               np.concatenate([unit_length(r.n) for r in rows]))
+    weights, thresholds = _ordinal_fit(entries, len(words), np.array([r.grade for r in rows]), penalty, steps)
     return SeverityModel(dict(zip(words, weights.tolist())), thresholds)
 
 
-def _ordinal_fit(x: np.ndarray, grade: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum likelihood by Adam steps; the thresholds are a start and positive gaps, so they stay in order."""
+def _ordinal_fit(entries: tuple[np.ndarray, np.ndarray, np.ndarray], w: int, grade: np.ndarray, penalty: float,
+                 steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum likelihood by Adam steps; the thresholds are a start and positive gaps, so they stay in order.
+
+    ``entries`` are the text, word and value of every non-zero feature of ``w`` words.
+    """
+    text, word, value = entries
     shares = np.array([(grade > k).mean() for k in range(grade.max())])
     first = np.log((1 - shares) / shares)
-    params = np.concatenate([np.zeros(x.shape[1]), first[:1], np.log(np.maximum(np.diff(first), 0.1))])
-    mean, spread, w = np.zeros_like(params), np.zeros_like(params), x.shape[1]
+    params = np.concatenate([np.zeros(w), first[:1], np.log(np.maximum(np.diff(first), 0.1))])
+    mean, spread = np.zeros_like(params), np.zeros_like(params)
     sigmoid = lambda v: 1 / (1 + np.exp(-np.clip(v, -30, 30)))
     for step in range(1, steps + 1):
         limits = params[w] + np.concatenate([[0.0], np.cumsum(np.exp(params[w + 1:]))])
         edges = np.concatenate([[-np.inf], limits, [np.inf]])
-        pull = x @ params[:w]
+        pull = np.bincount(text, value * params[word], len(grade))
         above, below = sigmoid(edges[grade + 1] - pull), sigmoid(edges[grade] - pull)
         above, below = np.where(grade == len(limits), 1.0, above), np.where(grade == 0, 0.0, below)
         chance = np.maximum(above - below, 1e-12)
         up, down = above * (1 - above) / chance, below * (1 - below) / chance
-        by_limit = np.array([(down[grade == k + 1].sum() - up[grade == k].sum()) / len(x) for k in range(len(limits))])
+        by_limit = np.array([(down[grade == k + 1].sum() - up[grade == k].sum()) / len(grade) for k in range(len(limits))])
         gaps = np.cumsum(by_limit[::-1])[::-1][1:] * np.exp(params[w + 1:])
-        slope = np.concatenate([x.T @ (up - down) / len(x) + penalty * params[:w], [by_limit.sum()], gaps])
+        by_word = np.bincount(word, value * (up - down)[text], w) / len(grade)
+        slope = np.concatenate([by_word + penalty * params[:w], [by_limit.sum()], gaps])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         params = params - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
         params[:w] = np.maximum(params[:w], 0.0)  # every chosen word speaks for a higher grade
