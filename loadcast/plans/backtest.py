@@ -107,7 +107,8 @@ def backtest_profiles(readings: DataFrame, models=PROFILE_MODELS, train_range=TR
     """Weighted holdout score per (model, portfolio) of the profile models.
 
     With ``out_dir``, the per-meter error log and the test-range forecasts of
-    every model are written there (partitioned by model).
+    every model are written there (partitioned by model).  The log has a line
+    for every meter; one without a comparable hour has the error ``nan``.
     """
     train_start, train_end = train_range
     test_start, test_end = test_range
@@ -120,7 +121,8 @@ def backtest_profiles(readings: DataFrame, models=PROFILE_MODELS, train_range=TR
     if out_dir:
         meter_err = save_table(meter_err.select("model", *K, "error", "n_pairs"),
                                f"{out_dir}/meter_errors", partition_by=["model"])
-        write_score_log(meter_err, f"{out_dir}/score_log")
+        every = meters(readings).select(*K, F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+        write_score_log(every.join(meter_err, ["model", *K], "left"), f"{out_dir}/score_log")
         for m in models:
             lv = levels.where(F.col("model") == m).drop("model")
             fc = forecast_profile(meters(readings), lv, m, test_start, test_end)
@@ -171,8 +173,8 @@ def select_and_score_profiles(readings: DataFrame, selection_range=SELECTION_RAN
 
     Choosing and scoring on the same holdout flatters the choice; here the
     models are fitted on the rows before the selection range and compared on
-    it (lowest error, ties by model name; a meter without any comparable
-    error takes the first model), then refitted on everything before the
+    it (most hours forecast, then lowest error, ties by model name; a meter
+    without any comparable error takes the first model), then refitted on everything before the
     test range and scored there with the competition score.  Returns one
     row per portfolio: abs_error, portfolio_error (independent netting),
     score and the number of meters per chosen model.
@@ -183,7 +185,7 @@ def select_and_score_profiles(readings: DataFrame, selection_range=SELECTION_RAN
     sel_levels = all_levels(profile_cells(readings.where(ts < ts_lit(sel_start))), models)
     sel_err = holdout_meter_errors(sel_levels, readings.where(ts.between(ts_lit(sel_start), ts_lit(sel_end))))
     best = (sel_err.where(F.col("error").isNotNull()).groupBy(*K)
-            .agg(F.min_by("model", F.struct("error", "model")).alias("model")))
+            .agg(F.min_by("model", F.struct(-F.col("n_pairs"), "error", "model")).alias("model")))
     chosen = meters(readings).join(best, K, "left").select(*K, F.coalesce("model", F.lit(models[0])).alias("model"))
     if out_dir:
         chosen = save_table(chosen, f"{out_dir}/choice", partition_by=["portfolio"])

@@ -188,3 +188,23 @@ def test_store_reads_only_touched_partitions_by_filter_or_semi_join(spark, monke
     assert got == sorted(joined.collect())
     assert {(r["portfolio"], r["month"]) for r in got} == {("IT", "2024-04"), ("ES", "2024-05")}
     assert len(got) == 20
+
+
+def test_backtest_logs_every_meter_and_skipped_hours_do_not_win(spark, tmp_path):
+    """Meter a is trained on midnight only, so the hourly mean cannot forecast its 01:00; meter b has no test hours."""
+    from loadcast.plans.backtest import backtest_profiles, select_and_score_profiles
+
+    made = [("IT", "a", "2024-01-01 00:00:00", 1.0), ("IT", "a", "2024-01-02 00:00:00", 1.0),
+            ("IT", "a", "2024-01-02 01:00:00", 5.0), ("IT", "b", "2024-01-01 00:00:00", 2.0)]
+    readings = spark.createDataFrame(made, "portfolio string, meter_id string, ts string, y double").withColumn(
+        "ts", F.col("ts").cast("timestamp_ntz"))
+    first, second = (("2024-01-0%d 00:00:00" % day, "2024-01-0%d 23:00:00" % day) for day in (1, 2))
+    models = ("hourlymean", "mean")
+    backtest_profiles(readings, models, first, second, str(tmp_path / "log")).collect()
+    lines = {(r.model, *r.value.split("\t")) for r in spark.read.text(str(tmp_path / "log/score_log")).collect()}
+    assert lines == {("mean", "IT", "a", "4.0"), ("hourlymean", "IT", "a", "0.0"),
+                     ("mean", "IT", "b", "nan"), ("hourlymean", "IT", "b", "nan")}
+    select_and_score_profiles(readings, second, ("2024-01-03 00:00:00", "2024-01-03 23:00:00"), models,
+                              out_dir=str(tmp_path / "choice")).collect()
+    chosen = spark.read.parquet(str(tmp_path / "choice/choice")).where("meter_id = 'a'").first()
+    assert chosen.model == "mean"
