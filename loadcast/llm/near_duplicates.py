@@ -124,25 +124,25 @@ def connected(links: DataFrame) -> DataFrame:
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         """Move the larger (or smaller) neighbours of every node to its smallest one."""
         sides = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges.select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        sides = stored(sides, "near-duplicate-sides")
-        lowest = stored(sides.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")),
-                        "near-duplicate-lowest")
+            F.col("b").alias("a"), F.col("a").alias("b"))
+        lowest = sides.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         moved = sides.join(lowest, "a")
         moved = moved.where("b > a").select("m", "b") if larger else moved.select("m", "b").unionByName(
-            lowest.select("m", F.col("a").alias("b")))
-        return moved.where("m != b").select(F.col("m").alias("a"), "b").distinct()
+            lowest.select("m", F.col("a").alias("b"))).distinct()
+        return stored(moved.where("m != b").select(F.col("m").alias("a"), "b"), "near-duplicate-links")
 
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def unsettled(edges: DataFrame) -> bool:
+        """Whether any node still has two smaller neighbours, or a smaller and a larger one."""
+        ends = edges.select(F.col("b").alias("node"), F.lit(1).alias("n")).unionByName(
+            edges.select(F.col("a").alias("node"), F.lit(0).alias("n")))
+        held = ends.groupBy("node").agg(F.sum("n").alias("below"), F.min("n").alias("least"))
+        return not held.where("below > 1 or below = 1 and least = 0").isEmpty()
 
-    edges = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+    edges = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
                    "near-duplicate-links")
-    before, now = None, state(edges)
-    while now != before and now[0]:
-        edges = stored(star(star(edges, True), False), "near-duplicate-links")
-        before, now = now, state(edges)
-    return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    while unsettled(edges):
+        edges = star(star(edges, True), False)
+    return edges.select(F.col("b").alias("node"), F.col("a").alias("root")).distinct()
 
 
 def group_similar(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
