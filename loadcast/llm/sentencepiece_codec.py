@@ -4,7 +4,7 @@ A model file is parsed and rebuilt as a tokenizer: its character map and white
 space rules as normaliser, the metaspace marker, piece scores, and bytes for
 characters without a piece.  Unigram models keep their scores; merge-based
 models get the merges that their scores order.  Batches are encoded on several
-threads.
+threads, and repeated words are encoded once.
 
 Null texts are empty; an empty text has no ids.  Repeated rows each get the same
 ids.
@@ -14,15 +14,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARK = "▁"
-BATCH_CHARS = 1 << 17
+WORD = f"{MARK}*[^{MARK}]+|{MARK}+"
+BATCH_CHARS = 1 << 21
 
 
 def build_tokenizer(path: str) -> Tokenizer:
@@ -50,8 +55,8 @@ def build_tokenizer(path: str) -> Tokenizer:
         steps.append(normalizers.Prepend(" "))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
     if not any(re.search(f"[^{MARK}]{MARK}", piece) for piece, _ in pieces):
-        # No piece reaches over the end of a word, so words can be encoded alone and remembered.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
+        # No piece reaches over the end of a word, so words can be encoded alone.
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(WORD), "isolated")
     undo = [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
     tokenizer.decoder = decoders.Sequence(undo + [decoders.Strip(" ", 1, 0)] * rules.add_dummy_prefix)
     return tokenizer
@@ -78,26 +83,77 @@ def _batches(texts: list[str]) -> Iterator[list[str]]:
         yield batch
 
 
+class WordEncoder:
+    """Encodes texts and remembers the ids of words, or of whole texts where words cannot be encoded alone.
+
+    All words are forgotten once there are more than ``most``, which bounds the memory.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 1 << 19):
+        self.normalise, self.plain, self.most = tokenizer.normalizer.normalize_str, Tokenizer(tokenizer.model), most
+        self.cut = re.compile(WORD if tokenizer.pre_tokenizer else "(?s:.+)").findall
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+        self.ids = pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: list[str]) -> pa.ListArray:
+        if len(self.number) > self.most:
+            self.forget()
+        known = len(self.number)
+        words = [self.cut(self.normalise(text)) for text in texts]
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int32)
+        new = self.plain.encode_batch_fast(list(islice(self.number, known, None)), add_special_tokens=False)
+        self.ids = pa.concat_arrays([self.ids, pa.array([e.ids for e in new], pa.list_(pa.int32()))])
+        joined = self.ids.take(pa.array(numbers))
+        ends = np.cumsum([0, *map(len, words)])
+        return pa.ListArray.from_arrays(joined.offsets.take(pa.array(ends)), joined.values)
+
+
 def encode(tokenizer: Tokenizer, text: str = "text", threads: int = 2) -> Column:
     """Column of piece ids; every Python worker encodes on ``threads`` threads, each with its own memory."""
     @arrow_udf("array<int>")
-    def run(column: pa.Array) -> pa.Array:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        parts = [pa.array([e.ids for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)],
-                          pa.list_(pa.int32()))
-                 for batch in _batches([t or "" for t in column.to_pylist()])]
-        return pa.concat_arrays(parts)
+        encoder = WordEncoder(tokenizer)
+        for column in columns:
+            parts = [encoder(batch) for batch in _batches([t or "" for t in column.to_pylist()])]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return run(F.col(text))
 
 
+def piece_bytes(tokenizer: Tokenizer) -> pa.BinaryArray:
+    """What every id adds to a text: the piece with its markers as spaces, or a single byte."""
+    pieces = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    single = re.compile("<0x([0-9A-F]{2})>").fullmatch
+    return pa.array([bytes.fromhex(m[1]) if (m := single(p)) else p.replace(MARK, " ").encode() for p in pieces],
+                    pa.binary())
+
+
 def decode(tokenizer: Tokenizer, ids: str = "ids") -> Column:
-    """Column of the texts that piece ids stand for."""
+    """Column of the texts that piece ids stand for; bytes that are no UTF-8 become replacement characters."""
+    opening = [i for piece, i in tokenizer.get_vocab().items() if piece.startswith(MARK)][:1]
+    prefixed = not tokenizer.decode(opening, False).startswith(" ")  # the space that encoding put first
+
     @arrow_udf("string")
-    def run(column: pa.Array) -> pa.Array:
-        out = []
-        for start in range(0, len(column), 256):
-            out += tokenizer.decode_batch([i or [] for i in column[start:start + 256].to_pylist()], False)
-        return pa.array(out, pa.string())
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = piece_bytes(tokenizer)
+        for column in columns:
+            lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+            yield _texts_of(pieces.take(column.flatten()), np.concatenate([[0], np.cumsum(lengths)]), prefixed)
 
     return run(F.col(ids))
+
+
+def _texts_of(pieces: pa.BinaryArray, starts: np.ndarray, prefixed: bool) -> pa.StringArray:
+    """Texts of consecutive pieces; text ``i`` begins at piece ``starts[i]``."""
+    offsets = np.frombuffer(pieces.buffers()[1], np.int32)[starts] if len(pieces) else starts
+    data = memoryview(pieces.buffers()[2] or b"")
+    out = []
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        text = str(data[begin:end], "utf-8", "replace")
+        out.append(text[1:] if prefixed and text[:1] == " " else text)
+    return pa.array(out, pa.string())
