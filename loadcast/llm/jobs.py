@@ -16,7 +16,7 @@ from loadcast.llm.near_duplicates import group_similar
 from loadcast.llm.piece_lattice import PieceLattice, default_model
 from loadcast.llm.quality_rules import judge_documents
 from loadcast.llm.repeated_bytes import drop_repeated_bytes
-from loadcast.llm.sentencepiece_codec import build_tokenizer, decode, encode
+from loadcast.llm.sentencepiece_codec import build_tokenizer, encode_and_verify
 from loadcast.llm.toxicity import SeverityModel, fit_severity, labelled_sample, severity
 from loadcast.llm.url_filter import judge_pages
 from loadcast.sources.tables import read_table
@@ -91,9 +91,8 @@ def encode_documents(spark: SparkSession, data_dir: str, model: str | None = Non
     """Piece ids of every document, and whether they decode to its exact text."""
     tokenizer = build_tokenizer(model or default_model())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.select("doc_id", "text", encode(tokenizer).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          (decode(tokenizer) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return docs.select("doc_id", encode_and_verify(tokenizer).alias("e")).select(
+        "doc_id", F.size("e.ids").cast("long").alias("n_tokens"), "e.ids", "e.round_trip")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

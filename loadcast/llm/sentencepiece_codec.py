@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -27,7 +27,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 
 MARK = "▁"
 WORD = f"{MARK}*[^{MARK}]+|{MARK}+"
-BATCH_CHARS = 1 << 21
+SPACES_ONLY = normalizers.Sequence([normalizers.Prepend(" "), normalizers.Replace(" ", MARK)])
+BATCH_CHARS = 1 << 20
 
 
 def build_tokenizer(path: str) -> Tokenizer:
@@ -70,7 +71,7 @@ def ordered_merges(spec) -> list[tuple[str, str]]:
     return [(piece[:cut], piece[cut:]) for _, cut, piece in sorted(merges)]
 
 
-def _batches(texts: list[str]) -> Iterator[list[str]]:
+def _batches(texts: Iterable[str]) -> Iterator[list[str]]:
     """Consecutive texts of about ``BATCH_CHARS`` characters together."""
     batch, size = [], 0
     for text in texts:
@@ -91,6 +92,8 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, most: int = 1 << 19):
         self.normalise, self.plain, self.most = tokenizer.normalizer.normalize_str, Tokenizer(tokenizer.model), most
+        if repr(tokenizer.normalizer) == repr(SPACES_ONLY):  # the same, with far less memory for long texts
+            self.normalise = lambda text: (" " + text).replace(" ", MARK) if text else ""
         self.cut = re.compile(WORD if tokenizer.pre_tokenizer else "(?s:.+)").findall
         self.forget()
 
@@ -102,58 +105,81 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> pa.ListArray:
         if len(self.number) > self.most:
             self.forget()
-        known = len(self.number)
-        words = [self.cut(self.normalise(text)) for text in texts]
-        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int32)
-        new = self.plain.encode_batch_fast(list(islice(self.number, known, None)), add_special_tokens=False)
-        self.ids = pa.concat_arrays([self.ids, pa.array([e.ids for e in new], pa.list_(pa.int32()))])
-        joined = self.ids.take(pa.array(numbers))
-        ends = np.cumsum([0, *map(len, words)])
+        known, ends, numbers = len(self.number), [0], []
+        for text in texts:
+            numbers.append(np.fromiter(map(self.number.__getitem__, self.cut(self.normalise(text))), np.int32))
+            ends.append(ends[-1] + len(numbers[-1]))
+        new = iter(islice(self.number, known, None))
+        while words := list(islice(new, 10_000)):
+            encoded = self.plain.encode_batch_fast(words, add_special_tokens=False)
+            self.ids = pa.concat_arrays([self.ids, pa.array([e.ids for e in encoded], pa.list_(pa.int32()))])
+        joined = self.ids.take(pa.array(np.concatenate(numbers)))
         return pa.ListArray.from_arrays(joined.offsets.take(pa.array(ends)), joined.values)
 
 
+class PieceDecoder:
+    """Turns lists of ids into texts; bytes that are no UTF-8 become replacement characters."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        pieces = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+        single = re.compile("<0x([0-9A-F]{2})>").fullmatch
+        self.pieces = pa.array(
+            [bytes.fromhex(m[1]) if (m := single(p)) else p.replace(MARK, " ").encode() for p in pieces], pa.binary())
+        opening = [i for i, piece in enumerate(pieces) if re.match(f"{MARK}[^{MARK}]", piece)][:1]
+        self.prefixed = not tokenizer.decode(opening, False).startswith(" ")  # the space that encoding put first
+
+    def __call__(self, ids: pa.ListArray) -> Iterator[str]:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        joined = self.pieces.take(ids.flatten())
+        offsets = np.frombuffer(joined.buffers()[1], np.int32) if len(joined) else np.zeros(1, np.int32)
+        data, begin = memoryview(joined.buffers()[2] or b""), 0
+        for end in offsets[ends].tolist():
+            text = str(data[begin:end], "utf-8", "replace")
+            yield text[1:] if self.prefixed and text[:1] == " " else text
+            begin = end
+
+
+def _encoded(tokenizer: Tokenizer, threads: int, columns: Iterator[pa.Array], kind: pa.DataType,
+             result: Callable[[list[str], pa.ListArray], pa.Array]) -> Iterator[pa.Array]:
+    """``result(texts, ids)`` of every batch of texts, joined to one array of type ``kind`` for every column."""
+    os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+    encoder = WordEncoder(tokenizer)
+    for column in columns:
+        texts = (t.as_py() or "" for t in column)
+        yield pa.concat_arrays([pa.array([], kind), *(result(batch, encoder(batch)) for batch in _batches(texts))])
+
+
 def encode(tokenizer: Tokenizer, text: str = "text", threads: int = 2) -> Column:
     """Column of piece ids; every Python worker encodes on ``threads`` threads, each with its own memory."""
     @arrow_udf("array<int>")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        encoder = WordEncoder(tokenizer)
-        for column in columns:
-            parts = [encoder(batch) for batch in _batches([t or "" for t in column.to_pylist()])]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        yield from _encoded(tokenizer, threads, columns, pa.list_(pa.int32()), lambda texts, ids: ids)
 
     return run(F.col(text))
 
 
-def piece_bytes(tokenizer: Tokenizer) -> pa.BinaryArray:
-    """What every id adds to a text: the piece with its markers as spaces, or a single byte."""
-    pieces = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-    single = re.compile("<0x([0-9A-F]{2})>").fullmatch
-    return pa.array([bytes.fromhex(m[1]) if (m := single(p)) else p.replace(MARK, " ").encode() for p in pieces],
-                    pa.binary())
+def encode_and_verify(tokenizer: Tokenizer, text: str = "text", threads: int = 2) -> Column:
+    """Column ``struct<ids, round_trip>``: piece ids, and whether they decode to the exact text."""
+    @arrow_udf("struct<ids:array<int>,round_trip:boolean>")
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = PieceDecoder(tokenizer)
+        kind = pa.struct([("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
 
+        def verify(texts: list[str], ids: pa.ListArray) -> pa.StructArray:
+            same = pa.array(map(str.__eq__, texts, decoder(ids)), pa.bool_())
+            return pa.StructArray.from_arrays([ids, same], fields=list(kind))
+
+        yield from _encoded(tokenizer, threads, columns, kind, verify)
+
+    return run(F.col(text))
 
-def decode(tokenizer: Tokenizer, ids: str = "ids") -> Column:
-    """Column of the texts that piece ids stand for; bytes that are no UTF-8 become replacement characters."""
-    opening = [i for piece, i in tokenizer.get_vocab().items() if piece.startswith(MARK)][:1]
-    prefixed = not tokenizer.decode(opening, False).startswith(" ")  # the space that encoding put first
 
+def decode(tokenizer: Tokenizer, ids: str = "ids") -> Column:
+    """Column of the texts that piece ids stand for."""
     @arrow_udf("string")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = piece_bytes(tokenizer)
+        decoder = PieceDecoder(tokenizer)
         for column in columns:
-            lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
-            yield _texts_of(pieces.take(column.flatten()), np.concatenate([[0], np.cumsum(lengths)]), prefixed)
+            yield pa.array(decoder(column), pa.string())
 
     return run(F.col(ids))
-
-
-def _texts_of(pieces: pa.BinaryArray, starts: np.ndarray, prefixed: bool) -> pa.StringArray:
-    """Texts of consecutive pieces; text ``i`` begins at piece ``starts[i]``."""
-    offsets = np.frombuffer(pieces.buffers()[1], np.int32)[starts] if len(pieces) else starts
-    data = memoryview(pieces.buffers()[2] or b"")
-    out = []
-    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        text = str(data[begin:end], "utf-8", "replace")
-        out.append(text[1:] if prefixed and text[:1] == " " else text)
-    return pa.array(out, pa.string())

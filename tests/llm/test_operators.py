@@ -17,7 +17,7 @@ from loadcast.llm.near_duplicates import connected, group_similar, keep_one_per_
 from loadcast.llm.piece_lattice import PieceLattice, default_model
 from loadcast.llm.quality_rules import judge_documents
 from loadcast.llm.repeated_bytes import drop_repeated_bytes
-from loadcast.llm.sentencepiece_codec import build_tokenizer, decode, encode
+from loadcast.llm.sentencepiece_codec import build_tokenizer, decode, encode, encode_and_verify
 from loadcast.llm.toxicity import fit_severity, severity
 from loadcast.llm.url_filter import judge_pages
 from tests.llm import plain
@@ -132,9 +132,11 @@ def test_pieces_equal_the_original_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
 
     tokenizer, original = build_tokenizer(default_model()), SentencePieceProcessor(model_file=default_model())
-    got = docs.withColumn("ids", encode(tokenizer)).withColumn("back", decode(tokenizer)).collect()
+    got = docs.withColumn("ids", encode(tokenizer)).withColumn("back", decode(tokenizer)).withColumn(
+        "verified", encode_and_verify(tokenizer)).collect()
     for row in got:
         assert row.ids == original.encode(row.text or "") and row.back == (row.text or "")
+        assert row.verified.ids == row.ids and row.verified.round_trip
 
 
 @needs_pieces
