@@ -38,9 +38,6 @@ TOTALS_SCHEMA = T.StructType([
 ])
 LOG_SCHEMA = "batch_id string, n_rows long"
 PARTS = ["portfolio", "month"]
-# Largest number of touched (portfolio, month) partitions turned into a
-# literal partition filter; beyond it a semi-join selects the partitions.
-MAX_PARTITION_FILTER = 4096
 
 
 def _month(col="ts"):
@@ -86,14 +83,7 @@ class ReadingsStore:
             return False
         return self.applied_batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    @staticmethod
-    def _touched(touched: DataFrame) -> list | None:
-        """The touched (portfolio, month, n) rows, or None when there are
-        more than ``MAX_PARTITION_FILTER`` of them."""
-        rows = touched.limit(MAX_PARTITION_FILTER + 1).collect()
-        return None if len(rows) > MAX_PARTITION_FILTER else rows
-
-    def _state_in(self, path: str, schema, touched: DataFrame, rows: list | None) -> DataFrame:
+    def _state_in(self, path: str, schema, touched: list) -> DataFrame:
         """Rows of the table at ``path`` in the touched partitions.
 
         The touched (portfolio, month) pairs are few (portfolios times the
@@ -102,10 +92,8 @@ class ReadingsStore:
         reading the whole history and semi-joining it.
         """
         table = self._read(path, schema)
-        if rows is None:
-            return table.join(touched.select(*PARTS), PARTS, "left_semi").select(*table.columns)
         by_portfolio: dict = {}
-        for r in rows:
+        for r in touched:
             by_portfolio.setdefault(r["portfolio"], set()).add(r["month"])
         cond = F.lit(False)
         for portfolio, months in sorted(by_portfolio.items()):
@@ -123,17 +111,15 @@ class ReadingsStore:
         staged = self.spark.read.schema(STATE_SCHEMA).parquet(f"{stage}/state")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTS).parquet(self.state_path))
-        touched = self.spark.read.parquet(f"{stage}/partitions")
-        rows = self._touched(touched)
-        current = self._state_in(self.state_path, STATE_SCHEMA, touched, rows)
+        touched = self.spark.read.parquet(f"{stage}/partitions").collect()
+        current = self._state_in(self.state_path, STATE_SCHEMA, touched)
         totals = current.groupBy("portfolio", "ts", "month").agg(
             F.coalesce(F.sum("y"), F.lit(0.0)).alias("total"), F.count("y").alias("n_meters"))
         totals.select(*[f.name for f in TOTALS_SCHEMA.fields]).write.mode("overwrite").parquet(f"{stage}/totals")
         (self.spark.read.schema(TOTALS_SCHEMA).parquet(f"{stage}/totals")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTS).parquet(self.totals_path))
-        n_rows = sum(r["n"] for r in rows) if rows is not None else touched.agg(F.sum("n")).first()[0] or 0
-        (self.spark.createDataFrame([(batch_id, int(n_rows))], LOG_SCHEMA)
+        (self.spark.createDataFrame([(batch_id, sum(r["n"] for r in touched))], LOG_SCHEMA)
          .write.mode("append").parquet(self.log_path))
         return True
 
@@ -145,8 +131,8 @@ class ReadingsStore:
         incoming = self.spark.read.schema(STATE_SCHEMA).parquet(f"{stage}/incoming")
         touched = incoming.groupBy(*PARTS).agg(F.count("*").alias("n"))
         touched.write.mode("overwrite").parquet(f"{stage}/partitions")
-        touched = self.spark.read.parquet(f"{stage}/partitions")
-        existing = self._state_in(self.state_path, STATE_SCHEMA, touched, self._touched(touched))
+        touched = self.spark.read.parquet(f"{stage}/partitions").collect()
+        existing = self._state_in(self.state_path, STATE_SCHEMA, touched)
         both = existing.unionByName(incoming)
         merged = resolve_versions(both, with_counts=False).withColumn("month", _month())
         # Staged files grouped by partition, so applying them writes few files per folder.

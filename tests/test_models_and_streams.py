@@ -166,7 +166,7 @@ def test_elbow_matches_brute_force_at_k_one_and_zero_beyond_points(spark):
     assert len(got) == 16
 
 
-def test_store_reads_only_touched_partitions_by_filter_or_semi_join(spark, monkeypatch, capsys):
+def test_store_reads_only_touched_partitions(spark, capsys):
     import loadcast.streaming.readings_store as rs
     # Made-up deliveries over three months of two portfolios.
     rows = [(i, p, f"m{i % 3}", dt.datetime(2024, month, 1 + i % 20, i % 24), float(i), dt.datetime(2024, 8, 1))
@@ -177,15 +177,11 @@ def test_store_reads_only_touched_partitions_by_filter_or_semi_join(spark, monke
     store.merge(raw, "all")
     touched = spark.createDataFrame([("IT", "2024-04", 1), ("ES", "2024-05", 1)],
                                     "portfolio string, month string, n long")
-    filtered = store._state_in(store.state_path, rs.STATE_SCHEMA, touched, store._touched(touched))
+    filtered = store._state_in(store.state_path, rs.STATE_SCHEMA, touched.collect())
     filtered.explain("formatted")
     scan = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
     assert scan and "2024-04" in scan[0] and "2024-05" in scan[0]
-    monkeypatch.setattr(rs, "MAX_PARTITION_FILTER", 1)
-    assert store._touched(touched) is None
-    joined = store._state_in(store.state_path, rs.STATE_SCHEMA, touched, None)
-    got = sorted(filtered.collect())
-    assert got == sorted(joined.collect())
+    got = filtered.collect()
     assert {(r["portfolio"], r["month"]) for r in got} == {("IT", "2024-04"), ("ES", "2024-05")}
     assert len(got) == 20
 
