@@ -47,12 +47,13 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - pull, -500, 500)))
 
 
-def telling_words(sample: DataFrame, most: int, least_z: float = 4.0, least_texts: int = 5,
-                  least_share: float = 0.02) -> list[bytes]:
+def telling_words(sample: DataFrame, most: int, least_z: float = 4.0, least_texts: int = 5) -> list[bytes]:
     """Words that graded texts hold clearly more often than harmless ones, the clearest first.
 
-    A word must be in ``least_texts`` graded texts and in ``least_share`` of them,
-    or chance words of a few texts and their copies would pass.
+    Copies of a text count once, with their highest grade.  A word must be in
+    ``least_texts`` graded texts and in more graded than harmless ones.  Both
+    keep chance words out and let words of rarer languages pass, whatever
+    their share of all graded texts.
     """
     def count(batch: pa.RecordBatch) -> dict:
         found = [Counter(), Counter()]
@@ -62,8 +63,8 @@ def telling_words(sample: DataFrame, most: int, least_z: float = 4.0, least_text
         return {"word": words, "harmless": [found[0][w] for w in words], "graded": [found[1][w] for w in words]}
 
     schema = pa.schema([("word", pa.binary()), ("harmless", pa.int64()), ("graded", pa.int64())])
-    held = (sample.select("text", "grade").mapInArrow(per_batch(count, schema),
-                                                      "word binary, harmless long, graded long")
+    distinct = sample.groupBy("text").agg(F.max("grade").alias("grade"))
+    held = (distinct.mapInArrow(per_batch(count, schema), "word binary, harmless long, graded long")
             .groupBy("word").agg(F.sum("harmless").alias("harmless"), F.sum("graded").alias("graded")))
     texts_of = held.where(F.length("word") == 0).first()  # every text counts once for the empty word
     if texts_of is None or not texts_of.harmless or not texts_of.graded:
@@ -71,7 +72,7 @@ def telling_words(sample: DataFrame, most: int, least_z: float = 4.0, least_text
     n0, n1 = float(texts_of.harmless), float(texts_of.graded)
     pooled = (F.col("harmless") + F.col("graded")) / (n0 + n1)
     z = (F.col("graded") / n1 - F.col("harmless") / n0) / F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
-    often = F.col("graded") >= max(least_texts, least_share * n1)
+    often = (F.col("graded") >= least_texts) & (F.col("graded") > F.col("harmless"))
     rows = held.where((F.length("word") > 0) & (pooled < 1) & often).select("word", z.alias("z")).where(
         F.col("z") > least_z).orderBy(F.desc("z"), "word").limit(most).collect()
     return [bytes(r.word) for r in rows]

@@ -195,6 +195,17 @@ def test_severity_of_held_out_texts(spark):
     assert not fit_severity(spark.createDataFrame(made[:5], "text string, grade int")).weights
 
 
+def test_toxic_words_of_a_rare_language(spark):
+    """Invented insults stand for toxic words; one of them is in 1% of the toxic texts."""
+    rng = random.Random(6)
+    text = lambda *insults: " ".join([*rng.choices([f"word{i}" for i in range(50)], k=20), *insults])
+    long_text = " ".join(f"chance{i}" for i in range(600))
+    made = [(text(), 0) for _ in range(3000)] + [(text("zonk"), 1) for _ in range(792)]
+    made += [(text("blargo"), 1) for _ in range(8)] + [(long_text, 1)] * 40
+    model = fit_severity(spark.createDataFrame(made, "text string, grade int"))
+    assert set(model.weights) == {b"zonk", b"blargo"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
