@@ -47,8 +47,8 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - pull, -500, 500)))
 
 
-def telling_words(sample: DataFrame, most: int, least_z: float = 4.0, least_texts: int = 5) -> list[bytes]:
-    """Words that graded texts hold clearly more often than harmless ones, the clearest first.
+def telling_words(sample: DataFrame, least_z: float = 4.0, least_texts: int = 5) -> list[bytes]:
+    """All words that graded texts hold clearly more often than harmless ones, in byte order.
 
     Copies of a text count once, with their highest grade.  A word must be in
     ``least_texts`` graded texts and in more graded than harmless ones.  Both
@@ -73,14 +73,13 @@ def telling_words(sample: DataFrame, most: int, least_z: float = 4.0, least_text
     pooled = (F.col("harmless") + F.col("graded")) / (n0 + n1)
     z = (F.col("graded") / n1 - F.col("harmless") / n0) / F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
     often = (F.col("graded") >= least_texts) & (F.col("graded") > F.col("harmless"))
-    rows = held.where((F.length("word") > 0) & (pooled < 1) & often).select("word", z.alias("z")).where(
-        F.col("z") > least_z).orderBy(F.desc("z"), "word").limit(most).collect()
-    return [bytes(r.word) for r in rows]
+    rows = held.where((F.length("word") > 0) & (pooled < 1) & often & (z > least_z)).select("word").collect()
+    return sorted(bytes(r.word) for r in rows)
 
 
-def fit_severity(labelled: DataFrame, most_words: int = 500, penalty: float = 1e-5, steps: int = 400) -> SeverityModel:
+def fit_severity(labelled: DataFrame, penalty: float = 1e-5, steps: int = 400) -> SeverityModel:
     """Fit the model to ``text`` and ``grade`` of a sample whose size the caller has bounded."""
-    words = telling_words(labelled, most_words)
+    words = telling_words(labelled)
     if not words:
         return SeverityModel({}, np.array([np.inf]))
     column = {w: i for i, w in enumerate(words)}

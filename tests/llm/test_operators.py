@@ -206,6 +206,18 @@ def test_toxic_words_of_a_rare_language(spark):
     assert set(model.weights) == {b"zonk", b"blargo"}
 
 
+def test_every_toxic_word_counts(spark):
+    """Invented insults stand for toxic words: one beside 600 clearer ones that share long texts."""
+    rng = random.Random(7)
+    text = lambda *insults: " ".join([*rng.choices([f"word{i}" for i in range(50)], k=20), *insults])
+    many = [f"zonk{i}" for i in range(600)]
+    made = [(text(), 0) for _ in range(900)] + [(text(*many), 1) for _ in range(60)] + [(text("blargo"), 1) for _ in range(20)]
+    model = fit_severity(spark.createDataFrame(made, "text string, grade int"))
+    assert set(model.weights) == {w.encode() for w in [*many, "blargo"]}
+    found = spark.createDataFrame([("word1 blargo",)], "text string").select(severity(model)["toxic"]).first()
+    assert found[0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
