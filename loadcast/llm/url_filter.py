@@ -3,12 +3,13 @@
 A rule is a host and a path prefix, such as ``example.net/en/``.  It fits its
 host and all subdomains; the longest fitting rule decides.
 
-Pages without a rule get the verdict of their host.  Trust starts at hosts whose
-pages the rules allow and follows links forwards; distrust starts at hosts
-whose pages the rules block and follows links backwards, since linking to bad
-hosts is what gives a bad host away.  Both are personalised PageRanks over host
-edges.  A host is blocked when its distrust passes ``min_distrust`` times the
-mean rank and exceeds its trust.
+Pages without a rule get the verdict of their host.  Its distrust is the chance
+that a walk along links from the host ends at a blocked page, since linking to
+bad hosts is what gives a bad host away; its trust is the chance that a walk
+against the links ends at an allowed page.  Both are personalised PageRanks that
+start at the host.  They do not depend on how many hosts there are or how many of
+them the rules cover.  A host is blocked when its distrust passes
+``min_distrust`` and exceeds its trust.
 
 Everything is built from DataFrame functions.  A null url or one without
 ``://`` has an empty host and path, fits no rule and is allowed; null page
@@ -57,44 +58,49 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """Distinct links between hosts: hyperlinks, and each host with the domain above it both ways."""
+    """Distinct links between hosts: hyperlinks, and as ``family`` each host with the domain above it both ways."""
     links = pages.select(F.col("host").alias("src"),
                          F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("dst"))
-    links = links.select("src", lower_ascii(F.col("dst")).alias("dst"))
+    links = links.select("src", lower_ascii(F.col("dst")).alias("dst"), F.lit(False).alias("family"))
     family = pages.select("host").distinct().select(F.explode(F.filter(
         F.transform(parents(F.col("host")), lambda h: F.struct(
             h.alias("src"), F.regexp_extract(h, r"^[^.]*\.(.*\..*)$", 1).alias("dst"))),
-        lambda e: e["dst"] != "")).alias("e")).select("e.*")
-    both = links.unionByName(family).unionByName(family.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where("src != dst and src != '' and dst != ''").distinct()
+        lambda e: e["dst"] != "")).alias("e")).select("e.*", F.lit(True).alias("family"))
+    both = links.unionByName(family).unionByName(family.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "family"))
+    return both.where("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.min("family").alias("family"))
 
 
-def propagated(edges: DataFrame, seeds: DataFrame, damping: float = 0.5, tolerance: float = 0.01) -> DataFrame:
-    """Personalised PageRank per ``(kind, host)``.
+def walked(edges: DataFrame, marks: DataFrame, onward: float = 0.25, tolerance: float = 1e-4) -> DataFrame:
+    """Chance per ``(kind, host)`` that a walk from the host ends at a marked page, as ``met``.
 
-    ``edges`` has ``kind, src, dst``, ``seeds`` has ``kind, host, seed`` with
-    seeds summing to one per kind.  What a step can still change shrinks by
-    ``damping``, which fixes the number of steps for ``tolerance``.
+    ``edges`` has ``kind, host, next, family``, ``marks`` has ``kind, host,
+    share`` with the marked share of a host's pages.  A walk takes one edge and
+    then another one with the chance ``onward``; it takes family edges only
+    where a host has no others.  What a step can still change in any host's
+    chance shrinks by ``onward``, which fixes the number of steps for ``tolerance``.
     """
-    out = edges.groupBy("kind", "src").agg(F.count(F.lit(1)).alias("degree"))
-    flows = stored(edges.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", "degree"),
-                   "host-flows")
-    start = seeds.select("kind", "host", ((1 - damping) * F.col("seed")).alias("rank"))
-    ranks = start
-    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
-        passed = ranks.join(flows, ["kind", "host"]).select(
-            "kind", F.col("dst").alias("host"), (damping * F.col("rank") / F.col("degree")).alias("rank"))
-        ranks = stored(start.unionByName(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
-    return ranks
-
-
-def judge_pages(pages: DataFrame, rules: DataFrame, min_distrust: float = 2.0) -> DataFrame:
+    linked = edges.where("not family").select("kind", "host").distinct()
+    flows = stored(edges.where("not family").unionByName(
+        edges.where("family").join(linked, ["kind", "host"], "left_anti")).select("kind", "host", "next"), "host-flows")
+    ends = marks.select("kind", F.col("host").alias("next"), F.col("share").alias("chance"))
+    for step in range(math.ceil(math.log(tolerance) / math.log(onward))):
+        if step:
+            mixed = (1 - onward) * F.coalesce("share", F.lit(0.0)) + onward * F.col("met")
+            ends = marks.join(met, ["kind", "host"], "full").select(
+                "kind", F.col("host").alias("next"), F.coalesce(mixed, "share").alias("chance"))
+        met = stored(flows.join(ends, ["kind", "next"], "left").groupBy("kind", "host").agg(
+            F.avg(F.coalesce("chance", F.lit(0.0))).alias("met")), "host-chances")
+    return met
+
+
+def judge_pages(pages: DataFrame, rules: DataFrame, min_distrust: float = 0.5) -> DataFrame:
     """Verdict of every page.
 
     ``rules`` has the columns ``rule`` and ``verdict`` (allow or block).
     Returns the columns of ``pages`` without its source as struct ``page``,
     with ``host``, ``path``, ``rule`` (null if none fits), ``verdict``,
-    ``trust`` and ``distrust`` (of the host).
+    ``trust`` and ``distrust`` (of the host, at least the share of its own pages
+    that the rules allow or block).
     """
     named = pages.select(F.struct("*").alias("page"), "html", host_of(F.col("url")).alias("host"),
                          path_of(F.col("url")).alias("path"))
@@ -104,19 +110,16 @@ def judge_pages(pages: DataFrame, rules: DataFrame, min_distrust: float = 2.0) -
     first = F.get(F.filter("rules", lambda r: F.startswith("path", r["path"])), F.lit(0))
     ruled = stored(rows.join(fitting, "host", "left").select("page", "host", "path", first.alias("fit")), "ruled-pages")
 
-    per_host = ruled.where("fit is not null and host != ''").groupBy(
-        F.when(F.col("fit.verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host").agg(
-        F.count(F.lit(1)).alias("n"))
-    totals = {r.kind: r.n for r in per_host.groupBy("kind").agg(F.sum("n").alias("n")).collect()}
-    share = F.col("n") / F.when(F.col("kind") == "trust", totals.get("trust", 1)).otherwise(totals.get("distrust", 1))
-    ranks = propagated(
-        edges.select(F.lit("trust").alias("kind"), "src", "dst").unionByName(
-            edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"))),
-        per_host.select("kind", "host", share.alias("seed")))
-    hosts = ranks.groupBy("host").agg(
-        *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
-    mean = 1 / max(1, edges.select("src").distinct().count())
-    bad = (F.col("distrust") > min_distrust * mean) & (F.col("distrust") > F.col("trust"))
+    shares = ruled.where("host != ''").groupBy("host").agg(*[
+        F.avg(F.when(F.col("fit.verdict") == verdict, 1.0).otherwise(0.0)).alias(kind)
+        for kind, verdict in (("trust", "allow"), ("distrust", "block"))])
+    marks = stored(shares.unpivot("host", ["trust", "distrust"], "kind", "share").where("share > 0"), "host-marks")
+    met = walked(edges.select(F.lit("distrust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("next"), "family")
+                 .unionByName(edges.select(F.lit("trust").alias("kind"), F.col("dst").alias("host"),
+                                           F.col("src").alias("next"), "family")), marks)
+    hosts = met.unionByName(marks.withColumnRenamed("share", "met")).groupBy("host").agg(
+        *[F.coalesce(F.max(F.when(F.col("kind") == k, F.col("met"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
+    bad = (F.col("distrust") > min_distrust) & (F.col("distrust") > F.col("trust"))
     by_links = F.when(bad, "block").otherwise("allow")
     return ruled.join(hosts, "host", "left").select(
         "page", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", by_links).alias("verdict"),

@@ -119,7 +119,7 @@ def test_page_rules_and_links(spark):
         (5, "no scheme", ""), (6, "http://farm.com/1", link("spam.bad.net")), (7, "http://ok.com/", link("w.example.net")),
         (8, "http://spam.bad.net/", "")], "page_id long, url string, html string")
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow")], "rule string, verdict string")
-    got = {r.page_id: tuple(r)[1:] for r in judge_pages(pages, rules, min_distrust=0.2).select(
+    got = {r.page_id: tuple(r)[1:] for r in judge_pages(pages, rules).select(
         "page.page_id", "host", "path", "rule", "verdict").collect()}
     assert got[1][:3] == ("a.net", "", None) and got[2] == ("a.net", "/x", "net/", "block")
     assert got[3] == ("w.example.net", "/en/1", "example.net/en/", "allow")
@@ -127,6 +127,19 @@ def test_page_rules_and_links(spark):
     assert got[7][3] == "allow" and got[6][3] == "block"
 
 
+@pytest.mark.parametrize("blocked", [20, 200])
+def test_hosts_are_judged_by_links_for_any_number_of_blocked_hosts(spark, blocked):
+    """Farms link only to blocked hosts, the other hosts to one blocked host among four."""
+    rng = random.Random(8)
+    bad, good = [f"b{i}.net" for i in range(blocked)], [f"www.g{i}.org" for i in range(200)]
+    page = lambda *hosts: " ".join(f'<a href="http://{h}/">' for h in hosts)
+    made = [(f"http://www.farm{i}.com/", page(*rng.sample(bad, 1 + i % 3))) for i in range(20)]
+    made += [(f"http://{h}/", page(rng.choice(bad), *rng.sample(good, 3))) for h in good + bad]
+    rules = spark.createDataFrame([("net/", "block")], "rule string, verdict string")
+    got = judge_pages(spark.createDataFrame(made, "url string, html string"), rules).select("host", "verdict").collect()
+    assert {r.host for r in got if r.verdict == "block"} == {f"www.farm{i}.com" for i in range(20)} | set(bad)
+
+
 @needs_pieces
 def test_pieces_equal_the_original_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
