@@ -19,7 +19,7 @@ from loadcast.llm.quality_rules import judge_documents
 from loadcast.llm.repeated_bytes import drop_repeated_bytes
 from loadcast.llm.sentencepiece_codec import build_tokenizer, decode, encode, encode_and_verify
 from loadcast.llm.toxicity import fit_severity, severity
-from loadcast.llm.url_filter import judge_pages
+from loadcast.llm.url_filter import judge_pages, walked
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, n_words string, row_hash int"
@@ -140,6 +140,13 @@ def test_hosts_are_judged_by_links_for_any_number_of_blocked_hosts(spark, blocke
     assert {r.host for r in got if r.verdict == "block"} == {f"www.farm{i}.com" for i in range(20)} | set(bad)
 
 
+def test_chances_on_a_long_chain_are_precise_for_every_host(spark):
+    edges = [("distrust", f"h{i}", f"h{i - 1}", False) for i in range(1, 13)]
+    marks = spark.createDataFrame([("distrust", "h0", 1.0)], "kind string, host string, share double")
+    met = walked(spark.createDataFrame(edges, "kind string, host string, next string, family boolean"), marks).collect()
+    assert {r.host: r.met for r in met} == pytest.approx({f"h{i}": 0.25 ** (i - 1) for i in range(1, 13)}, abs=1e-4)
+
+
 @needs_pieces
 def test_pieces_equal_the_original_library_and_decode_back(docs):
     from sentencepiece import SentencePieceProcessor
