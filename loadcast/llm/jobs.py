@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from loadcast.llm.centroid_clusters import cluster_vectors
 from loadcast.llm.common import bucket
 from loadcast.llm.decontamination import mark_benchmark_words
+from loadcast.llm.fill_in_middle import fill_in_middle, restore
 from loadcast.llm.language_id import detect, learn_languages
 from loadcast.llm.line_dedup import drop_common_lines
 from loadcast.llm.lm_scoring import score_texts
@@ -16,6 +18,7 @@ from loadcast.llm.near_duplicates import group_similar
 from loadcast.llm.piece_lattice import PieceLattice, default_model
 from loadcast.llm.quality_rules import judge_documents
 from loadcast.llm.repeated_bytes import drop_repeated_bytes
+from loadcast.llm.repeated_passages import drop_earlier_passages
 from loadcast.llm.sentencepiece_codec import build_tokenizer, encode_and_verify
 from loadcast.llm.toxicity import SeverityModel, fit_severity, labelled_sample, severity
 from loadcast.llm.url_filter import judge_pages
@@ -107,3 +110,28 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_bytes(docs, size=400).select(
         "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document after passages of 50 words that an earlier one has are removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_earlier_passages(docs, size=50).select(
+        "doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def move_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document's fill-in-the-middle form, and of the text restored from it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    changed = docs.select("doc_id", fill_in_middle(F.col("text"), F.concat(F.lit("1:"), "doc_id")).alias("f"))
+    return changed.select("doc_id", "f.n", "f.form", "f.prefix_chars", "f.middle_chars",
+                          F.sha2("f.output", 256).alias("output_sha256"),
+                          F.sha2(restore(F.col("f.output"), F.col("f.form")), 256).alias("restored_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding with 64 finite components."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    start = F.sha2(F.concat(F.lit("2:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    return cluster_vectors(vectors, "embedding", start, k=40, size=64, rounds=5).select(
+        "row.vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
