@@ -10,10 +10,10 @@ stream past: for each word the automaton knows the longest stretch ending there
 the reference also has.  Stretches of ``size`` words or more are removed if the
 reference has them from an earlier document.
 
-Hashes only choose what has to meet.  Every window has an anchor, its half window with
-the lowest hash, and equal windows have equal anchors.  Windows whose anchors stay in
-one document are left out at once.  Equal stretches around an anchor are looked at
-once, so thousands of copies cost little.  A text goes only to the shards that hold one
+Hashes only choose what has to meet.  Every window has an anchor, the quarter of its
+length with the lowest hash, and equal windows have equal anchors.  Windows whose
+anchors stay in one document are left out at once.  Equal stretches around an anchor
+are looked at once, so thousands of copies cost little.  A text goes only to the shards that hold one
 of its anchors, and a shard that many texts need is copied to several tasks.
 
 Null and empty texts have no words.  A null id counts as larger than all others.
@@ -56,13 +56,13 @@ class WordHashes:
 
     def anchored(self, size: int) -> dict[str, np.ndarray]:
         """Windows in a row with one anchor: first start, one after the last, and hashes of the anchor and of all words."""
-        half, starts = size // 2, self.n - size + 1
+        part, starts = max(size // 4, 1), self.n - size + 1
         if starts < 1:
             return dict.fromkeys(("start", "stop", "anchor", "whole"), np.empty(0, np.int64))
-        at = np.arange(self.n - half + 1)
-        halves = self.between(at, at + half)
-        lowest = halves.view(np.uint64) & np.uint64(0xFFFFFFFF << 32) | at.astype(np.uint64)
-        span, width = size - half + 1, 1
+        at = np.arange(self.n - part + 1)
+        parts = self.between(at, at + part)
+        lowest = parts.view(np.uint64) & np.uint64(0xFFFFFFFF << 32) | at.astype(np.uint64)
+        span, width = size - part + 1, 1
         while 2 * width <= span:
             lowest = np.minimum(lowest[:-width], lowest[width:])
             width *= 2
@@ -70,7 +70,7 @@ class WordHashes:
         place = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
         start = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
         stop = np.append(start[1:], starts)
-        return {"start": start, "stop": stop, "anchor": halves[place[start]], "whole": self.between(start, stop - 1 + size)}
+        return {"start": start, "stop": stop, "anchor": parts[place[start]], "whole": self.between(start, stop - 1 + size)}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -208,10 +208,11 @@ def earlier_passages(rows: DataFrame, size: int) -> DataFrame:
     def windows(column: pa.Array, wanted: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts(column), wanted.to_pylist()):
-            counts = [w["stop"] - w["start"] for w in found]
-            start = np.concatenate([np.arange(w["start"], w["stop"]) for w in found])
-            out.append({"start": start, "anchor": np.repeat([w["anchor"] for w in found], counts),
-                        "last": np.repeat([w["last"] for w in found], counts),
+            first, stop, anchor, last = np.array(
+                [(w["start"], w["stop"], w["anchor"], w["last"]) for w in found], np.int64).reshape(-1, 4).T
+            counts = stop - first
+            start = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            out.append({"start": start, "anchor": np.repeat(anchor, counts), "last": np.repeat(last, counts),
                         "window": WordHashes(text).between(start, start + size)})
         return _stretch_lists(out) if out else pa.array([], pa.list_(pa.struct(
             [(name, pa.int64()) for name in ("start", "anchor", "last", "window")])))
@@ -228,32 +229,35 @@ def earlier_passages(rows: DataFrame, size: int) -> DataFrame:
             [("shard", pa.int32()), ("is_text", pa.bool_()), ("start", pa.int64()), ("body", pa.binary())])))
 
     place = [*ROW_KEY, "rank"]
-    rows = rows.withColumn("rank", F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(NEVER)))
-    shared = stored(rows.select("rank", F.explode(anchors("doc.text")).alias("anchor")).groupBy("anchor")
+    rows = rows.select(*ROW_KEY, F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(NEVER)).alias("rank"), "doc.text")
+    shared = stored(rows.select("rank", F.explode(anchors("text")).alias("anchor")).groupBy("anchor")
                     .agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("anchor"),
                     "shared-anchors")
-    live = stored(rows.select(*place, F.explode(stretches("doc.text")).alias("s")).select(*place, "s.*")
+    live = stored(rows.select(*place, F.explode(stretches("text")).alias("s")).select(*place, "s.*")
                   .join(shared, "anchor", "left_semi"), "anchored-windows")
-    distinct = live.groupBy("anchor", "whole").agg(F.min(F.struct("rank", *ROW_KEY, "start", "stop")).alias("at"),
+    distinct = live.groupBy("anchor", "whole").agg(F.min(F.struct("rank", *ROW_KEY, "start")).alias("at"),
                                                    F.max("rank").alias("last"))
-    wanted = distinct.select("anchor", "last", "at.*").groupBy(*ROW_KEY).agg(
-        F.collect_list(F.struct("start", "stop", "anchor", "last")).alias("wanted"))
-    single = rows.join(wanted, ROW_KEY).select(*place, F.explode(windows("doc.text", "wanted")).alias("w")).select(*place, "w.*")
-    origins = stored(single.groupBy("window").agg(F.min(F.struct("rank", *ROW_KEY, "start", "anchor")).alias("at"),
-                                                  F.max("last").alias("last"))
+    runs = live.join(distinct, ["anchor", "whole"]).withColumn(
+        "is_first", F.col("at") == F.struct("rank", *ROW_KEY, "start")).groupBy(*ROW_KEY).agg(
+        F.collect_list(F.struct("start", "stop", "anchor", "last", "is_first")).alias("runs"))
+    # From here on, only texts that share an anchor are read.
+    active = stored(rows.join(runs, ROW_KEY), "texts-with-shared-anchors")
+    single = active.select(*place, F.explode(windows("text", F.filter("runs", lambda r: r["is_first"]))).alias("w"))
+    origins = stored(single.select(*place, "w.*").groupBy("window")
+                     .agg(F.min(F.struct("rank", *ROW_KEY, "start", "anchor")).alias("at"), F.max("last").alias("last"))
                      .where("at.rank < last").select("at.*"), "first-places")
     shards = origins.count() // SHARD + 1
     shard = F.pmod(F.xxhash64(*ROW_KEY, F.floor(F.col("start") / STRETCH)), F.lit(shards)).cast("int")
     reference = origins.select("*", shard.alias("shard"))
     routes = reference.groupBy("anchor", "shard").agg(F.min("rank").alias("first"))
-    streamed = live.join(routes, "anchor").where("rank > first").select(
-        *ROW_KEY, "shard", F.lit(True).alias("is_text"), "start", "stop")
+    streamed = active.select(*place, F.explode("runs").alias("run")).select(*place, "run.*").join(routes, "anchor").where(
+        "rank > first").select(*ROW_KEY, "shard", F.lit(True).alias("is_text"), "start", "stop")
     needed = (reference.select(*ROW_KEY, "shard", F.lit(False).alias("is_text"), "start", (F.col("start") + 1).alias("stop"))
               .unionByName(streamed).groupBy(*ROW_KEY, "shard", "is_text")
               .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
               .groupBy(*ROW_KEY).agg(F.collect_list(F.struct("shard", "is_text", "spans")).alias("needed")))
-    passages = stored(rows.join(needed, ROW_KEY).select(*place, F.explode(bodies("doc.text", "needed")).alias("b"))
-                      .select(*place, "b.*"), "passages")
+    passages = stored(active.select(*place, "text").join(needed, ROW_KEY)
+                      .select(*place, F.explode(bodies("text", "needed")).alias("b")).select(*place, "b.*"), "passages")
     return _streamed(passages, size)
 
 
@@ -292,5 +296,6 @@ def drop_earlier_passages(docs: DataFrame, size: int = 50) -> DataFrame:
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
     rows = packed(docs)
-    spans = earlier_passages(rows, size).groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = stored(earlier_passages(rows, size).groupBy(*ROW_KEY)
+                   .agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "passage-spans")
     return rows.join(spans, ROW_KEY, "left").select("doc", without("doc.text", "spans").alias("out")).select("doc", "out.*")
