@@ -146,7 +146,7 @@ def score_texts(docs: DataFrame, train: Column, lattice: PieceLattice, head_word
     c = F.coalesce("seen", F.lit(0))
     model = F.when(c > 0, F.log10(c + v * F.pow(F.lit(10.0), F.col("lattice")))).otherwise(
         F.lit(float(np.log10(max(v, 1)))) + F.col("lattice"))
-    add = lambda value: F.coalesce(F.sum(F.col("times") * value), F.lit(0.0))
+    add = lambda value: F.coalesce(F.sum(F.col("times") * value), F.lit(0.0))
     return (pairs.join(counts.withColumnRenamed("n", "seen"), "word", "left").groupBy(*row)
             .agg(add((c > 0).cast("long")).cast("long").alias("more_known"),
                  add(F.log10(c + UNSEEN) - float(base_total)).alias("more_base"),

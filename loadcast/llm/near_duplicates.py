@@ -62,7 +62,7 @@ def similar_links(prints: DataFrame, distance: int = 3, block: int = 8192) -> Da
     """Links ``(a, b)`` that connect all distinct fingerprints ``print`` within ``distance`` bits, directly or in steps."""
     if not 0 <= distance <= 3:
         raise ValueError("the index guarantees a common list up to a distance of 3 bits")
-    byte = lambda at: F.shiftrightunsigned("print", 8 * at).bitwiseAND(F.lit(255))
+    byte = lambda at: F.shiftrightunsigned("print", 8 * at).bitwiseAND(F.lit(255))
     keys = [F.lit(number << 24) + byte(a) * 65536 + byte(b) * 256 + byte(c)
             for number, (a, b, c) in enumerate(LISTS)]
     entries = prints.select("print", F.explode(F.array(*keys)).alias("list"))

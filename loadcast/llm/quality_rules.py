@@ -25,7 +25,7 @@ RULES = ("too_short", "repetitive", "symbols", "repeated_lines")
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct ``m`` of counts that the rules use to every row."""
     body = F.coalesce(F.col(text), F.lit(""))
-    has_word = lambda line: line.rlike(r"[^\x09-\x0D ]")
+    has_word = lambda line: line.rlike(r"[^\x09-\x0D ]")
     words = F.filter(F.split(body, SPACE, -1), lambda w: w != "")
     lines = F.filter(F.split(body, "\n", -1), has_word)
     split = docs.select(F.struct("*").alias("doc"), words.alias("words"), lines.alias("lines"),
@@ -43,7 +43,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ordered = hashed.withColumn("windows", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.sort_array(F.transform("windows", lambda h, at: F.struct(h.alias("h"), at.alias("at"))))))
-    beside = lambda x, at: (F.get("windows", at - 1)["h"] == x["h"]) | (F.get("windows", at + 1)["h"] == x["h"])
+    beside = lambda x, at: (F.get("windows", at - 1)["h"] == x["h"]) | (F.get("windows", at + 1)["h"] == x["h"])
     found = ordered.withColumn("windows", F.sort_array(F.transform(
         F.filter("windows", lambda x, at: F.coalesce(beside(x, at), F.lit(False))), lambda x: x["at"])))
     covered = F.aggregate(

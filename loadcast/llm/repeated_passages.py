@@ -7,18 +7,18 @@ The words to match against, the reference, are the first places of all windows t
 come back later.  They are cut into shards of bounded size.  Each shard becomes a
 suffix automaton over words, which is sent to every task that has texts for it.  Texts
 stream past: for each word the automaton knows the longest stretch ending there that
-the reference also has.  Stretches of ``size`` words or more are removed if the
-reference has them from an earlier document.
+the reference also has, and the earliest document that has it.
 
 Hashes only choose what has to meet.  Every window has an anchor, the quarter of its
 length with the lowest hash, and equal windows have equal anchors.  Windows whose
-anchors stay in one document are left out at once.  Equal stretches around an anchor
-are looked at once, so thousands of copies cost little.  A text goes only to the shards that hold one
-of its anchors, and a shard that many texts need is copied to several tasks.
+anchors stay in one document are left out at once.  The others are handled as stretches
+of windows with one anchor.  Equal stretches stream past once for all their copies, and
+only past the shard that holds their anchor.  An anchor with a large reference is spread
+over several shards, and a shard that many stretches need is copied to several tasks.
 
 Null and empty texts have no words.  A null id counts as larger than all others.
-Repeated rows have equal ids, so none of them is earlier.  Very long texts are cut into
-stretches that overlap by a window.
+Repeated rows have equal ids, so none of them is earlier.  Very long texts only have
+more stretches.
 """
 
 from __future__ import annotations
@@ -34,10 +34,11 @@ from pyspark.sql.functions import arrow_udf
 from loadcast.llm.common import ROW_KEY, packed, stored, texts
 
 BASE = 0x9E3779B97F4A7C15
-#: Window starts of one document that share a shard, and of a whole shard.
-STRETCH, SHARD = 10_000, 100_000
-#: Bytes of text that one task streams past a shard.
-STREAM = 64 << 20
+STRETCH = ["anchor", "whole"]
+#: Windows in the reference of one shard, and stretches that one task streams past it.
+SHARD, STREAM = 100_000, 200_000
+#: A stretch with more than this share of all places is joined in several tasks.
+HOT_SHARE, HOT_PARTS = 0.001, 64
 NEVER = (1 << 63) - 1
 
 
@@ -125,11 +126,12 @@ class PassageAutomaton:
             self.first[up] = min(self.first[up], self.first[state])
         self.settled = True
 
-    def earlier(self, words: list[bytes], doc: int, size: int) -> Iterator[tuple[int, int]]:
-        """Maximal spans of ``words`` covered by windows that a passage of an earlier document has."""
+    def earliest(self, words: list[bytes], size: int) -> Iterator[tuple[int, int, int]]:
+        """Windows in a row (first start, one after the last) that one document was the first to have, and its id."""
         if not self.settled:
             self._settle()
         state = matched = start = stop = 0
+        doc = NEVER
         for at, word in enumerate(words, 1):
             while state and word not in self.next[state]:
                 state = self.link[state]
@@ -142,14 +144,13 @@ class PassageAutomaton:
             matched = size
             while self.length[self.link[state]] >= size:
                 state = self.link[state]
-            if self.first[state] < doc:
-                if at - size > stop or not stop:
-                    if stop:
-                        yield start, stop
-                    start = at - size
-                stop = at
-        if stop:
-            yield start, stop
+            if self.first[state] != doc or at - size != stop:
+                if stop > start:
+                    yield start, stop, doc
+                start, doc = at - size, self.first[state]
+            stop = at - size + 1
+        if stop > start:
+            yield start, stop, doc
 
 
 def _stretch_lists(per_text: list[dict[str, np.ndarray]]) -> pa.Array:
@@ -159,38 +160,26 @@ def _stretch_lists(per_text: list[dict[str, np.ndarray]]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names))
 
 
-def _merged(spans: list[dict]) -> Iterator[tuple[int, int]]:
-    """Ranges of window starts, joined where they touch."""
-    start = stop = None
-    for low, high in sorted((s["start"], s["stop"]) for s in spans):
-        if start is None or low > stop:
-            if start is not None:
-                yield start, stop
-            start, stop = low, high
-        stop = max(stop, high)
-    if start is not None:
-        yield start, stop
-
-
 def _matcher(size: int):
-    """Build each shard's automaton from its passages, which come first, then stream the shard's texts past it."""
+    """Build each shard's automaton from its passages, which come first, then stream the shard's stretches past it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = automaton = None
         for batch in batches:
             found = []
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                shard, part, is_text, row_hash, row_check, doc, start, body = row
+            for shard, part, places, anchor, whole, doc, body in zip(*(c.to_pylist() for c in batch.columns)):
                 if (shard, part) != group:
                     group, automaton = (shard, part), PassageAutomaton()
-                if is_text:
-                    found.extend((row_hash, row_check, start + low, start + high)
-                                 for low, high in automaton.earlier(body.split(), doc, size))
-                else:
-                    automaton.add(body.split(), doc)
+                words = body.split()
+                if places is None:
+                    found.extend((anchor, whole, *windows) for windows in automaton.earliest(words, size))
+                    continue
+                places.sort()
+                cuts = [0, *(i for i in range(1, len(places)) if places[i] > places[i - 1] + 1), len(places)]
+                for low, high in zip(cuts, cuts[1:]):
+                    automaton.add(words[places[low]:places[high - 1] + size], doc)
             if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
-                    names=[*ROW_KEY, "start", "stop"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
+                                                 names=[*STRETCH, "low", "high", "first"])
     return run
 
 
@@ -204,29 +193,18 @@ def earlier_passages(rows: DataFrame, size: int) -> DataFrame:
     def stretches(column: pa.Array) -> pa.Array:
         return _stretch_lists([WordHashes(t).anchored(size) for t in texts(column)])
 
-    @arrow_udf("array<struct<start:bigint,anchor:bigint,last:bigint,window:bigint>>")
-    def windows(column: pa.Array, wanted: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts(column), wanted.to_pylist()):
-            first, stop, anchor, last = np.array(
-                [(w["start"], w["stop"], w["anchor"], w["last"]) for w in found], np.int64).reshape(-1, 4).T
-            counts = stop - first
-            start = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
-            out.append({"start": start, "anchor": np.repeat(anchor, counts), "last": np.repeat(last, counts),
-                        "window": WordHashes(text).between(start, start + size)})
-        return _stretch_lists(out) if out else pa.array([], pa.list_(pa.struct(
-            [(name, pa.int64()) for name in ("start", "anchor", "last", "window")])))
-
-    @arrow_udf("array<struct<shard:int,is_text:boolean,start:bigint,body:binary>>")
+    @arrow_udf("array<struct<anchor:bigint,whole:bigint,last:bigint,windows:array<bigint>,body:binary>>")
     def bodies(column: pa.Array, wanted: pa.Array) -> pa.Array:
         out = []
-        for text, parts in zip(texts(column), wanted.to_pylist()):
-            words = text.split()
-            out.append([{"shard": p["shard"], "is_text": p["is_text"], "start": start,
-                         "body": b" ".join(words[start:stop - 1 + size])}
-                        for p in parts for start, stop in _merged(p["spans"])])
-        return pa.array(out, pa.list_(pa.struct(
-            [("shard", pa.int32()), ("is_text", pa.bool_()), ("start", pa.int64()), ("body", pa.binary())])))
+        for text, runs in zip(texts(column), wanted.to_pylist()):
+            words, hashes = text.split(), WordHashes(text)
+            for run in runs:
+                starts = np.arange(run.pop("start"), run.pop("stop"))
+                run["windows"] = hashes.between(starts, starts + size)
+                run["body"] = b" ".join(words[starts[0]:starts[-1] + size])
+            out.append(runs)
+        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("whole", pa.int64()), ("last", pa.int64()),
+                                                 ("windows", pa.list_(pa.int64())), ("body", pa.binary())])))
 
     place = [*ROW_KEY, "rank"]
     rows = rows.select(*ROW_KEY, F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(NEVER)).alias("rank"), "doc.text")
@@ -235,42 +213,50 @@ def earlier_passages(rows: DataFrame, size: int) -> DataFrame:
                     "shared-anchors")
     live = stored(rows.select(*place, F.explode(stretches("text")).alias("s")).select(*place, "s.*")
                   .join(shared, "anchor", "left_semi"), "anchored-windows")
-    distinct = live.groupBy("anchor", "whole").agg(F.min(F.struct("rank", *ROW_KEY, "start")).alias("at"),
-                                                   F.max("rank").alias("last"))
-    runs = live.join(distinct, ["anchor", "whole"]).withColumn(
-        "is_first", F.col("at") == F.struct("rank", *ROW_KEY, "start")).groupBy(*ROW_KEY).agg(
-        F.collect_list(F.struct("start", "stop", "anchor", "last", "is_first")).alias("runs"))
-    # From here on, only texts that share an anchor are read.
-    active = stored(rows.join(runs, ROW_KEY), "texts-with-shared-anchors")
-    single = active.select(*place, F.explode(windows("text", F.filter("runs", lambda r: r["is_first"]))).alias("w"))
-    origins = stored(single.select(*place, "w.*").groupBy("window")
-                     .agg(F.min(F.struct("rank", *ROW_KEY, "start", "anchor")).alias("at"), F.max("last").alias("last"))
-                     .where("at.rank < last").select("at.*"), "first-places")
-    shards = origins.count() // SHARD + 1
-    shard = F.pmod(F.xxhash64(*ROW_KEY, F.floor(F.col("start") / STRETCH)), F.lit(shards)).cast("int")
-    reference = origins.select("*", shard.alias("shard"))
-    routes = reference.groupBy("anchor", "shard").agg(F.min("rank").alias("first"))
-    streamed = active.select(*place, F.explode("runs").alias("run")).select(*place, "run.*").join(routes, "anchor").where(
-        "rank > first").select(*ROW_KEY, "shard", F.lit(True).alias("is_text"), "start", "stop")
-    needed = (reference.select(*ROW_KEY, "shard", F.lit(False).alias("is_text"), "start", (F.col("start") + 1).alias("stop"))
-              .unionByName(streamed).groupBy(*ROW_KEY, "shard", "is_text")
-              .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-              .groupBy(*ROW_KEY).agg(F.collect_list(F.struct("shard", "is_text", "spans")).alias("needed")))
-    passages = stored(active.select(*place, "text").join(needed, ROW_KEY)
-                      .select(*place, F.explode(bodies("text", "needed")).alias("b")).select(*place, "b.*"), "passages")
-    return _streamed(passages, size)
-
-
-def _streamed(passages: DataFrame, size: int) -> DataFrame:
-    """Match texts against their shard, each shard in as many tasks as its texts need."""
-    load = passages.groupBy("shard").agg(
-        (F.floor(F.sum(F.when(F.col("is_text"), F.length("body")).otherwise(0)) / STREAM) + 1).cast("int").alias("parts"))
-    own = F.array(F.pmod(F.xxhash64(*ROW_KEY, "start"), F.col("parts")).cast("int"))
-    part = F.when(F.col("is_text"), own).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = passages.join(load, "shard").select(
-        "shard", F.explode(part).alias("part"), "is_text", *ROW_KEY, "rank", "start", "body")
-    return (dealt.repartition("shard", "part").sortWithinPartitions("shard", "part", "is_text")
-            .mapInArrow(_matcher(size), "row_hash long, row_check int, start long, stop long"))
+    distinct = stored(live.groupBy(*STRETCH).agg(
+        F.min(F.struct("rank", *ROW_KEY, "start", "stop")).alias("at"), F.max("rank").alias("last"),
+        F.count(F.lit(1)).alias("n")).select(*STRETCH, "at.*", "last", "n"), "distinct-stretches")
+    holders = stored(distinct.select(*ROW_KEY).distinct(), "texts-with-shared-anchors")
+    runs = distinct.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "stop", *STRETCH, "last")).alias("runs"))
+    written = stored(rows.join(holders, ROW_KEY, "left_semi").join(runs, ROW_KEY)
+                     .select("rank", F.explode(bodies("text", "runs")).alias("b")).select("rank", "b.*"), "stretches")
+    first = F.min(F.struct("rank", *STRETCH, "place"))
+    origins = (written.select("rank", *STRETCH, "last", F.posexplode("windows").alias("place", "window"))
+               .groupBy("window").agg(first.alias("at"), F.max("last").alias("last")).where("at.rank < last")
+               .select("at.*").groupBy(*STRETCH).agg(F.collect_list("place").alias("places")))
+    found = stored(_streamed(written, stored(origins, "first-places"), size), "earliest-documents")
+    hot = distinct.where(F.col("n") > live.count() * HOT_SHARE).select(*STRETCH, F.lit(HOT_PARTS).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    # Each hot stretch has a thousandth of all places or more, so there are at most a thousand of them.
+    spread = live.join(F.broadcast(hot), STRETCH, "left").withColumn("part", F.pmod("row_hash", parts))
+    copied = found.join(F.broadcast(hot), STRETCH, "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1))).drop("parts")
+    return spread.join(copied, [*STRETCH, "part"]).where("first < rank").select(
+        *ROW_KEY, (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") - 1 + size).alias("stop"))
+
+
+def _streamed(written: DataFrame, origins: DataFrame, size: int) -> DataFrame:
+    """Match all stretches against the shards that hold their anchor, each shard in as many tasks as it needs."""
+    held = origins.groupBy("anchor").agg(F.sum(F.size("places")).alias("held"))
+    shards = (held.agg(F.sum("held")).first()[0] or 0) // SHARD + 1
+    blocks = held.select("anchor", (F.floor(F.col("held") / SHARD) + 1).cast("int").alias("blocks"))
+    shard = lambda block: F.pmod(F.xxhash64("anchor", block), F.lit(shards)).cast("int")
+    texts_dealt = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
+        shard(b).alias("shard"), F.lit(None).cast("array<int>").alias("places")))
+    passages = F.when(F.col("places").isNotNull(), F.array(F.struct(
+        shard(F.pmod(F.xxhash64("whole"), F.col("blocks")).cast("int")).alias("shard"), F.col("places"))))
+    entries = stored(written.select(*STRETCH).join(blocks, "anchor").join(origins, STRETCH, "left").select(
+        *STRETCH, F.explode(F.concat(F.array_distinct(texts_dealt), F.coalesce(passages, F.array()))).alias("e"))
+        .select(*STRETCH, "e.*"), "dealt-stretches")
+    load = entries.where("places is null").groupBy("shard").agg(
+        (F.floor(F.count(F.lit(1)) / STREAM) + 1).cast("int").alias("parts"))
+    part = F.when(F.col("places").isNull(), F.array(F.pmod(F.xxhash64("whole"), F.col("parts")).cast("int"))).otherwise(
+        F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = entries.join(load, "shard").select("shard", F.explode(part).alias("part"), "places", *STRETCH)
+    return (dealt.join(written.select(*STRETCH, "rank", "body"), STRETCH)
+            .select("shard", "part", "places", *STRETCH, "rank", "body").repartition("shard", "part")
+            .sortWithinPartitions("shard", "part", F.col("places").isNull())
+            .mapInArrow(_matcher(size), "anchor long, whole long, low long, high long, first long"))
 
 
 def drop_earlier_passages(docs: DataFrame, size: int = 50) -> DataFrame:

@@ -109,7 +109,7 @@ def _ordinal_fit(entries: tuple[np.ndarray, np.ndarray, np.ndarray], w: int, gra
     first = np.log((1 - shares) / shares)
     params = np.concatenate([np.zeros(w), first[:1], np.log(np.maximum(np.diff(first), 0.1))])
     mean, spread = np.zeros_like(params), np.zeros_like(params)
-    sigmoid = lambda v: 1 / (1 + np.exp(-np.clip(v, -30, 30)))
+    sigmoid = lambda v: 1 / (1 + np.exp(-np.clip(v, -30, 30)))
     for step in range(1, steps + 1):
         limits = params[w] + np.concatenate([[0.0], np.cumsum(np.exp(params[w + 1:]))])
         edges = np.concatenate([[-np.inf], limits, [np.inf]])

@@ -20,7 +20,7 @@ def words(text: str | None) -> list[str]:
 
 
 def common_lines_removed(texts: dict, min_docs: int) -> dict:
-    key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate(UPPER)
+    key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate(UPPER)
     seen = Counter(k for t in texts.values() for k in {key(x) for x in (t or "").split("\n")} if k)
     out = {}
     for doc, text in texts.items():
@@ -31,7 +31,7 @@ def common_lines_removed(texts: dict, min_docs: int) -> dict:
 
 
 def benchmark_hits(texts: dict, items: dict, window: int) -> dict:
-    cut = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (t or "").translate(UPPER))
+    cut = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (t or "").translate(UPPER))
     windows: dict = {}
     for item, text in items.items():
         w = cut(text)

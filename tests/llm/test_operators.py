@@ -30,7 +30,7 @@ def made_up_texts() -> dict:
     """Random words with copies, near copies, shared lines and passages, and odd texts."""
     rng = random.Random(5)
     vocabulary = ["".join(rng.choice("abcdeé") for _ in range(rng.randint(2, 7))) for _ in range(300)]
-    text = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
+    text = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     passage, base = text(120), text(400)
     texts = {i: f"{text(rng.randint(1, 60))}\n Shared LINE {i % 3}\t\n{text(30)}" for i in range(40)}
     texts |= {40 + i: base for i in range(3)}
@@ -108,7 +108,7 @@ def test_links_join_chains_of_fingerprints(spark, block):
     table = spark.createDataFrame([(int(np.uint64(p).astype(np.int64)),) for p in prints.values()], "print long")
     roots = {r.node % 2**64: r.root % 2**64 for r in connected(similar_links(table, 3, block)).collect()}
     groups = plain.near_groups(prints, 3)
-    same = lambda of: {frozenset(p for p in prints.values() if of[p] == root) for root in set(of.values())}
+    same = lambda of: {frozenset(p for p in prints.values() if of[p] == root) for root in set(of.values())}
     assert same({p: roots.get(p, p) for p in prints.values()}) == same({prints[k]: g for k, g in groups.items()})
 
 
@@ -132,7 +132,7 @@ def test_hosts_are_judged_by_links_for_any_number_of_blocked_hosts(spark, blocke
     """Farms link only to blocked hosts, the other hosts to one blocked host among four."""
     rng = random.Random(8)
     bad, good = [f"b{i}.net" for i in range(blocked)], [f"www.g{i}.org" for i in range(200)]
-    page = lambda *hosts: " ".join(f'<a href="http://{h}/">' for h in hosts)
+    page = lambda *hosts: " ".join(f'<a href="http://{h}/">' for h in hosts)
     made = [(f"http://www.farm{i}.com/", page(*rng.sample(bad, 1 + i % 3))) for i in range(20)]
     made += [(f"http://{h}/", page(rng.choice(bad), *rng.sample(good, 3))) for h in good + bad]
     rules = spark.createDataFrame([("net/", "block")], "rule string, verdict string")
@@ -205,7 +205,7 @@ def test_severity_of_held_out_texts(spark):
     """Invented insults stand for toxic words."""
     rng = random.Random(4)
     plain_words, insults = [f"word{i}" for i in range(50)], ["zonk", "blarg", "fwip"]
-    text = lambda grade: " ".join(rng.choices(plain_words, k=30) + rng.choices(insults, k=3 * grade))
+    text = lambda grade: " ".join(rng.choices(plain_words, k=30) + rng.choices(insults, k=3 * grade))
     made = [(text(g), g) for g in [0] * 300 + [1] * 60 + [2] * 40]
     model = fit_severity(spark.createDataFrame(made, "text string, grade int"))
     assert set(model.weights) == {w.encode() for w in insults} and list(model.thresholds) == sorted(model.thresholds)
@@ -218,7 +218,7 @@ def test_severity_of_held_out_texts(spark):
 def test_toxic_words_of_a_rare_language(spark):
     """Invented insults stand for toxic words; one of them is in 1% of the toxic texts."""
     rng = random.Random(6)
-    text = lambda *insults: " ".join([*rng.choices([f"word{i}" for i in range(50)], k=20), *insults])
+    text = lambda *insults: " ".join([*rng.choices([f"word{i}" for i in range(50)], k=20), *insults])
     long_text = " ".join(f"chance{i}" for i in range(600))
     made = [(text(), 0) for _ in range(3000)] + [(text("zonk"), 1) for _ in range(792)]
     made += [(text("blargo"), 1) for _ in range(8)] + [(long_text, 1)] * 40
@@ -229,7 +229,7 @@ def test_toxic_words_of_a_rare_language(spark):
 def test_every_toxic_word_counts(spark):
     """Invented insults stand for toxic words: one beside 600 clearer ones that share long texts."""
     rng = random.Random(7)
-    text = lambda *insults: " ".join([*rng.choices([f"word{i}" for i in range(50)], k=20), *insults])
+    text = lambda *insults: " ".join([*rng.choices([f"word{i}" for i in range(50)], k=20), *insults])
     many = [f"zonk{i}" for i in range(600)]
     made = [(text(), 0) for _ in range(900)] + [(text(*many), 1) for _ in range(60)] + [(text("blargo"), 1) for _ in range(20)]
     model = fit_severity(spark.createDataFrame(made, "text string, grade int"))
