@@ -17,7 +17,7 @@ from loadcast.models.recursive import clipped, holt_winters_forecast, sarima_fit
 def test_stream_reads_a_folder_of_part_files(spark, data_root, tmp_path, parts):
     deliveries = spark.read.parquet(f"{data_root}/sf0.001/meter_readings.parquet").where("ts < '2024-07-15'")
     deliveries.repartition(parts).write.parquet(f"{tmp_path}/meter_readings.parquet")
-    row = lambda r: (r[0], r[1], round(r[2], 6))
+    row = lambda r: (r[0], r[1], round(r[2], 6))
     got = {row(r) for r in stream_portfolio_load(spark, str(tmp_path)).collect()}
     assert got and got == {row(r) for r in portfolio_total(spark, str(tmp_path)).collect()}
 
