@@ -504,3 +504,20 @@ def forecast_holt_winters(spark: SparkSession, data_dir: str, train_end=TRAIN_EN
     """Additive-trend, additive-season exponential smoothing per meter."""
     return _recursive(spark, data_dir, "holt_winters", "forecast_holt_winters", train_end, horizon_start,
                       horizon_end, period=period)
+
+
+def seasonal_arima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each meter's seasonal ARIMA fit expected of every reading from the hours before it, and how far it was off.
+
+    Writes the sum of absolute residuals and a status per meter.  A meter too
+    short for the model keeps its rows, with null fitted values.
+    """
+    from loadcast.models.recursive import seasonal_arima_fits
+    out = new_run_dir(spark, "seasonal_arima_residuals")
+    fits = save_table(seasonal_arima_fits(clean_readings(spark, data_dir)), f"{out}/fits")
+    rows = fits.where(F.col("status").isNull()).select(
+        *K, "ts", "y", "fitted", (F.col("y") - F.col("fitted")).alias("residual"))
+    errors = rows.groupBy(*K).agg(F.sum(F.abs("residual")).alias("error"), F.count("residual").alias("n_residuals"))
+    status = fits.where(F.col("status").isNotNull()).select(*K, "status", "message")
+    save_table(status.join(errors, K), f"{out}/status")
+    return rows

@@ -11,6 +11,8 @@ form or a small grid, in NumPy:
   estimated innovations at the non-seasonal, seasonal and cross lags (each a
   free coefficient), and run the forecast recursion with future innovations
   at 0 before undoing the differences.
+  In sample, a one-step filter runs the same equations over every hour, gaps
+  included, and gives the value that the earlier hours led to expect.
 * Two-stage: the daily seasonal model above, plus a lag-168 autoregression
   of its in-sample residuals; the two forecasts are summed.
 * Holt-Winters with additive trend and season, smoothing constants chosen by
@@ -42,10 +44,20 @@ def local_hours(start: pd.Timestamp, end: pd.Timestamp) -> pd.DatetimeIndex:
     return idx[~skipped]
 
 
-def clipped(y: np.ndarray) -> np.ndarray:
-    """The series with spikes cut back to just outside its usual range."""
-    low, high = np.quantile(y, [0.005, 0.98])
-    return np.clip(y, low - 0.5 * (high - low), high + 0.5 * (high - low))
+def without_lone_spikes(y: np.ndarray, days: int = 7) -> np.ndarray:
+    """The series with hours replaced that stand far out from the same hour of all neighbouring days.
+
+    A peak that comes back at its hour within ``days`` days is load and stays, however rare it is.
+    """
+    around = np.full(len(y) + 48 * days, np.nan)
+    around[24 * days:len(y) + 24 * days] = y
+    beside = np.stack([around[24 * (days + k):24 * (days + k) + len(y)] for k in range(-days, days + 1) if k])
+    known = ~np.isnan(beside).all(axis=0)
+    low, high, usual = np.full((3, len(y)), np.nan)
+    low[known], high[known] = np.nanmin(beside[:, known], axis=0), np.nanmax(beside[:, known], axis=0)
+    usual[known] = np.nanmedian(beside[:, known], axis=0)
+    room = (high - low) + 2 * np.mean(np.abs(y))
+    return np.where((y > high + room) | (y < low - room), usual, y)
 
 
 def _stable(coefficients: np.ndarray, lags: list[int], limit: float = 0.98) -> np.ndarray:
@@ -73,32 +85,84 @@ def _lag_sets(p, q, sp, sq, s):
     return ar, ma
 
 
-def sarima_fit_forecast(y: np.ndarray, steps: int, order=(2, 1, 2), seasonal=(1, 1, 1, 24),
-                        long_ar: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Forecast ``steps`` values and the in-sample residuals of ``y``
-    (residuals are NaN where no fitted value exists)."""
-    p, d, q = order
-    sp, sd, sq, s = seasonal
+def _differenced(y: np.ndarray, d: int, sd: int, s: int) -> np.ndarray:
     w = np.asarray(y, dtype=float)
     for _ in range(d):
         w = w[1:] - w[:-1]
     for _ in range(sd):
         w = w[s:] - w[:-s]
-    ar_lags, ma_lags = _lag_sets(p, q, sp, sq, s)
+    return w
+
+
+def sarima_coefficients(w: np.ndarray, ar_lags: list[int], ma_lags: list[int], s: int,
+                        long_ar: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients on own lags and on lagged innovations, and the residuals, of a differenced series."""
     m = long_ar or (max(ar_lags + ma_lags) + s)
     if len(w) < 3 * m + 10:
-        raise ValueError(f"series too short for the model: {len(y)} hours")
+        raise ValueError(f"series too short for the model: {len(w)} differenced hours")
     # Stage 1: long autoregression for the innovations.
-    a = _regress(w[m:], np.column_stack([np.ones(len(w) - m), _lagged(w, list(range(1, m + 1)), m)]))
+    lags = np.column_stack([np.ones(len(w) - m), _lagged(w, list(range(1, m + 1)), m)])
     e = np.zeros_like(w)
-    e[m:] = w[m:] - np.column_stack([np.ones(len(w) - m), _lagged(w, list(range(1, m + 1)), m)]) @ a
+    e[m:] = w[m:] - lags @ _regress(w[m:], lags)
     # Stage 2: regression on own lags and lagged innovations.
     start = m + max(ar_lags + ma_lags)
     design = np.column_stack([_lagged(w, ar_lags, start), _lagged(e, ma_lags, start)])
     coef = _regress(w[start:], design)
-    resid_w = np.full(len(w), np.nan)
-    resid_w[start:] = w[start:] - design @ coef
-    phi, theta = _stable(coef[:len(ar_lags)], ar_lags) if ar_lags else coef[:0], coef[len(ar_lags):]
+    residuals = np.full(len(w), np.nan)
+    residuals[start:] = w[start:] - design @ coef
+    return _stable(coef[:len(ar_lags)], ar_lags) if ar_lags else coef[:0], coef[len(ar_lags):], residuals
+
+
+def one_step_fits(observed: np.ndarray, order=(2, 1, 2), seasonal=(1, 1, 1, 24), limit: float = 4.0) -> np.ndarray:
+    """The seasonal model's forecast of every hour from the hours before it.
+
+    ``observed`` starts with a value and may hold NaN.  In a gap the filter goes on with the day before.  A
+    single hour further than ``limit`` usual errors from its forecast enters later forecasts only up to that
+    distance; if the next hour is as far off, the load has changed and counts in full.  The first hours, which
+    lack the lags, are NaN.
+    """
+    (p, d, q), (sp, sd, sq, s) = order, seasonal
+    if (d, sd) != (1, 1):
+        raise ValueError("the filter undoes one regular and one seasonal difference")
+    ar_lags, ma_lags = _lag_sets(p, q, sp, sq, s)
+    filled = pd.Series(observed).interpolate(method="linear", limit_direction="both").to_numpy()
+    phi, theta, residuals = sarima_coefficients(_differenced(without_lone_spikes(filled), d, sd, s), ar_lags, ma_lags, s)
+    # Innovations are worked out from each other, so their own recursion has to die out as well.
+    theta = -_stable(-theta, ma_lags) if ma_lags else theta
+    usual = np.nanmean(np.abs(residuals)) * limit
+    own, shocks = list(zip(phi.tolist(), ar_lags)), list(zip(theta.tolist(), ma_lags))
+    first = s + 1 + max(ar_lags + ma_lags)
+    level = filled[:first].tolist()
+    change = [0.0] * (s + 1) + _differenced(np.array(level), d, sd, s).tolist()
+    shock, fits, jumped = [0.0] * first, [np.nan] * first, False
+    for t, value in enumerate(observed[first:].tolist(), first):
+        base = level[t - 1] + level[t - s] - level[t - s - 1]
+        ahead = base + sum(c * change[t - lag] for c, lag in own) + sum(c * shock[t - lag] for c, lag in shocks)
+        fits.append(ahead)
+        if value != value:
+            value, error, jumped = level[t - s], 0.0, False
+        else:
+            error = value - ahead
+            far = abs(error) > usual
+            if far and not jumped:
+                error = usual if error > 0 else -usual
+                value = ahead + error
+            jumped = far and not jumped
+        level.append(value)
+        change.append(value - base)
+        shock.append(error)
+    return np.array(fits)
+
+
+def sarima_fit_forecast(y: np.ndarray, steps: int, order=(2, 1, 2), seasonal=(1, 1, 1, 24),
+                        long_ar: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Forecast ``steps`` values and the in-sample residuals of ``y``
+    (residuals are NaN where no fitted value exists)."""
+    p, d, q = order
+    sp, sd, sq, s = seasonal
+    w = _differenced(y, d, sd, s)
+    ar_lags, ma_lags = _lag_sets(p, q, sp, sq, s)
+    phi, theta, resid_w = sarima_coefficients(w, ar_lags, ma_lags, s, long_ar)
     # Forecast recursion on the differenced scale, future innovations at 0.
     wf = np.concatenate([w, np.zeros(steps)])
     ef = np.concatenate([np.nan_to_num(resid_w), np.zeros(steps)])
@@ -201,7 +265,7 @@ def recursive_forecast(history: DataFrame, horizon_end, method: str, **params) -
             series = s.set_index("ts")["y"].reindex(grid)
             y = series.interpolate(method="linear", limit_direction="both").to_numpy()
             future = local_hours(grid[-1] + pd.Timedelta(hours=1), end)
-            yhat = fit(clipped(y), len(future)) if len(future) else np.array([])
+            yhat = fit(without_lone_spikes(y), len(future)) if len(future) else np.array([])
             rows = pd.DataFrame({"portfolio": portfolio, "meter_id": meter, "ts": future,
                                  "yhat": yhat, "status": None, "message": None})
             status = pd.DataFrame({"portfolio": [portfolio], "meter_id": [meter], "ts": [pd.NaT],
@@ -214,3 +278,31 @@ def recursive_forecast(history: DataFrame, horizon_end, method: str, **params) -
 
     out = history.select(*K, "ts", "y").groupBy(*K).applyInPandas(one, OUTPUT_SCHEMA)
     return out.withColumn("yhat", nan_to_null(F.col("yhat")))
+
+
+RESIDUAL_SCHEMA = ("portfolio string, meter_id string, ts timestamp_ntz, y double, fitted double, "
+                   "status string, message string")
+
+
+def seasonal_arima_fits(history: DataFrame, order=(2, 1, 2), seasonal=(1, 1, 1, 24)) -> DataFrame:
+    """Every row of ``history`` with the seasonal model's one-step forecast as ``fitted``, and one status row per meter.
+
+    A meter without a fit keeps its rows with a null ``fitted``; its status row says why.
+    """
+    def one(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf[["portfolio", "meter_id", "ts", "y"]].sort_values("ts").assign(fitted=np.nan, status=None, message=None)
+        status, message = "ok", None
+        try:
+            known = rows.dropna(subset=["y"])
+            if known.empty:
+                raise ValueError("no values")
+            grid = local_hours(known["ts"].iloc[0], rows["ts"].iloc[-1])
+            fits = one_step_fits(known.set_index("ts")["y"].reindex(grid).to_numpy(), order, seasonal)
+            rows["fitted"] = pd.Series(fits, index=grid).reindex(rows["ts"]).to_numpy()
+        except ValueError as exc:
+            status, message = "failed", str(exc)
+        return pd.concat([rows, rows.iloc[:1].assign(ts=pd.NaT, y=np.nan, status=status, message=message, fitted=np.nan)])
+
+    out = history.select(*K, "ts", "y").groupBy(*K).applyInPandas(one, RESIDUAL_SCHEMA)
+    return out.select(*K, "ts", nan_to_null(F.col("y")).alias("y"), nan_to_null(F.col("fitted")).alias("fitted"),
+                      "status", "message")
