@@ -9,7 +9,8 @@ from loadcast.functions.calendar import (
     calendar_columns, datetime_text_columns, dst_columns, one_hot_columns)
 from loadcast.jobs.common import clean_readings, raw, with_readings
 from loadcast.operators import features as feat
-from loadcast.operators.panel import K, data_range, hourly_grid_panel, with_row_index
+from loadcast.operators.panel import K, data_range, hourly_grid_panel, meters, with_row_index
+from loadcast.operators.ranking import distributed_rank
 from loadcast.session import new_run_dir
 from loadcast.sources.holidays import resolve_holidays
 from loadcast.sources.market import resolve_index, resolve_oil
@@ -167,6 +168,38 @@ FROM readings r JOIN ro USING (portfolio, meter_id, ts)
 """, ROLLOUT_SQL)
 
 
+def rollout_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters of each portfolio ranked by how well their declared rollout matches their use.
+
+    ``deviation`` and ``bias`` are the absolute and the signed gap as shares of
+    consumption.  A forecast may lean on the rollout of the first meters.
+    """
+    readings = clean_readings(spark, data_dir, stage=True)
+    rollout = resolve_rollout(raw(spark, data_dir, "meter_rollout")).where(F.col("rollout").isNotNull())
+    gap, used = F.col("rollout") - F.col("y"), F.sum(F.abs("y"))
+    varies = (F.min("y") < F.max("y")) & (F.min("rollout") < F.max("rollout"))
+    pairs = readings.where(F.col("y").isNotNull()).join(rollout, [*K, "ts"]).groupBy(*K).agg(
+        F.count("*").alias("n_pairs"), F.when(used > 0, F.sum(F.abs(gap)) / used).alias("deviation"),
+        F.when(used > 0, F.sum(gap) / used).alias("bias"), F.when(varies, F.corr("y", "rollout")).alias("correlation"))
+    rows = meters(readings).join(pairs, K, "left").withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)))
+    return distributed_rank(rows, "portfolio", [F.col("deviation").asc_nulls_last(), F.col("meter_id").asc()])
+
+
+ROLLOUT_CONCORDANCE_SQL = with_readings("""
+SELECT portfolio, meter_id, n_pairs, deviation, bias, correlation,
+       CAST(row_number() OVER (PARTITION BY portfolio ORDER BY deviation ASC NULLS LAST, meter_id) AS INTEGER) AS rank
+FROM (SELECT portfolio, meter_id, count(ro.rollout) AS n_pairs,
+             sum(abs(ro.rollout - y)) / nullif(sum(abs(y)) FILTER (WHERE ro.rollout IS NOT NULL), 0) AS deviation,
+             sum(ro.rollout - y) / nullif(sum(abs(y)) FILTER (WHERE ro.rollout IS NOT NULL), 0) AS bias,
+             CASE WHEN min(y) FILTER (WHERE ro.rollout IS NOT NULL) < max(y) FILTER (WHERE ro.rollout IS NOT NULL)
+                   AND min(ro.rollout) FILTER (WHERE y IS NOT NULL) < max(ro.rollout) FILTER (WHERE y IS NOT NULL)
+                  THEN corr(y, ro.rollout) END AS correlation
+      FROM (SELECT * FROM readings WHERE y IS NOT NULL) r
+      RIGHT JOIN (SELECT DISTINCT portfolio, meter_id FROM readings) m USING (portfolio, meter_id)
+      LEFT JOIN ro USING (portfolio, meter_id, ts) GROUP BY ALL)
+""", ROLLOUT_SQL)
+
+
 def daylight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather hours whose solar forecast is not zero (unknown is kept)."""
     w = resolve_weather(raw(spark, data_dir, "weather_hourly"), "mean")

@@ -205,6 +205,11 @@ def forecast_by_assignment(spark: SparkSession, data_dir: str, fallback: str = "
     chosen = meters(readings).join(assigned_models(raw(spark, data_dir, "model_assignment")), K, "left")
     chosen = chosen.select(*K, F.when(F.col("model").isin(*pm.PROFILE_MODELS), F.col("model"))
                            .otherwise(F.lit(fallback)).alias("model"))
+    return profiles_of_choice(chosen, readings, train_end, horizon_start, horizon_end)
+
+
+def profiles_of_choice(chosen: DataFrame, readings: DataFrame, train_end, horizon_start, horizon_end) -> DataFrame:
+    """Each meter's forecast from the profile model that ``chosen`` (K, model) names; null for other models."""
     levels = all_levels(profile_cells(pm.training_rows(readings, train_end)))
     maps = (levels.groupBy("model", *K)
             .agg(F.map_from_entries(F.collect_list(F.struct("slot", "level"))).alias("profile")))
@@ -399,7 +404,8 @@ FORECAST_PER_METER_SQL = FORECAST_TEMPERATURE_OLS_SQL
 
 # --- learned models ----------------------------------------------------------
 
-def _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end):
+def model_inputs(spark, data_dir, readings, train_end, horizon_start, horizon_end):
+    """Feature rows of the learned models, from the stored tables."""
     from loadcast.models.trees import model_rows
     from loadcast.sources.holidays import resolve_holidays
     from loadcast.sources.market import resolve_index, resolve_oil
@@ -427,7 +433,7 @@ def forecast_gradient_boosting(spark: SparkSession, data_dir: str, train_end=TRA
     one model per portfolio over all its meters."""
     from loadcast.models.trees import forecast_trees
     readings = clean_readings(spark, data_dir, stage=True)
-    rows = _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end)
+    rows = model_inputs(spark, data_dir, readings, train_end, horizon_start, horizon_end)
     fc = forecast_trees(rows, "gbt", train_end, maxIter=max_iter, maxDepth=max_depth)
     fc = save_table(fc, f"{new_run_dir(spark, 'forecast_gradient_boosting')}/forecast")
     return _full_horizon(readings, fc, horizon_start, horizon_end)
@@ -439,7 +445,7 @@ def forecast_random_forest(spark: SparkSession, data_dir: str, train_end=TRAIN_E
     """Random forest of 100 trees (seed 42) on the same 35 features."""
     from loadcast.models.trees import forecast_trees
     readings = clean_readings(spark, data_dir, stage=True)
-    rows = _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end)
+    rows = model_inputs(spark, data_dir, readings, train_end, horizon_start, horizon_end)
     fc = forecast_trees(rows, "rf", train_end, numTrees=num_trees, maxDepth=max_depth)
     fc = save_table(fc, f"{new_run_dir(spark, 'forecast_random_forest')}/forecast")
     return _full_horizon(readings, fc, horizon_start, horizon_end)
@@ -451,7 +457,7 @@ def forecast_hybrid_boosted(spark: SparkSession, data_dir: str, train_end=TRAIN_
     """Weekly profile plus a boosted-tree model of its residual on 14 features."""
     from loadcast.models.trees import forecast_hybrid_trees
     readings = clean_readings(spark, data_dir, stage=True)
-    rows = _model_rows(spark, data_dir, readings, train_end, horizon_start, horizon_end)
+    rows = model_inputs(spark, data_dir, readings, train_end, horizon_start, horizon_end)
     fc = forecast_hybrid_trees(rows, train_end, maxIter=max_iter, maxDepth=max_depth)
     fc = save_table(fc, f"{new_run_dir(spark, 'forecast_hybrid_boosted')}/forecast")
     return _full_horizon(readings, fc, horizon_start, horizon_end)

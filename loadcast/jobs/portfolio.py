@@ -11,6 +11,7 @@ from loadcast.operators import ranking as rk
 from loadcast.operators.panel import K
 from loadcast.session import new_run_dir
 from loadcast.sources.assignment import assignment_shares, resolve_assignment
+from loadcast.sources.readings import normalise_deliveries, version_key
 from loadcast.sources.store import save_csv, save_table
 
 
@@ -37,6 +38,46 @@ FROM readings GROUP BY portfolio
 """)
 
 
+def revision_report(spark: SparkSession, data_dir: str, days_after=(0, 7, 30)) -> DataFrame:
+    """How far each month's consumption still changed after month-end through late readings and corrections.
+
+    One row per portfolio, month and number of days after month-end: the total
+    known by then, the final total, and the meter hours still absent or changed later.
+    """
+    deliveries = normalise_deliveries(raw(spark, data_dir, "meter_readings")).where(
+        "portfolio is not null and ts is not null and meter_id != ''").withColumn("version", version_key())
+    month_end = F.add_months(F.trunc(F.col("ts").cast("date"), "month"), 1)
+    in_time = {d: F.col("received_at") <= F.date_add(month_end, d).cast("timestamp_ntz") for d in days_after}
+    states = deliveries.groupBy(*K, "ts").agg(
+        F.max_by("y", "version").alias("y"),
+        *[F.max_by("y", F.when(c, F.col("version"))).alias(f"y_{d}") for d, c in in_time.items()],
+        *[F.count_if(c).alias(f"n_{d}") for d, c in in_time.items()])
+    total = lambda y: F.coalesce(F.sum(y), F.lit(0.0))
+    is_open = {d: (F.col(f"n_{d}") == 0) | ~F.col(f"y_{d}").eqNullSafe(F.col("y")) for d in days_after}
+    months = states.groupBy("portfolio", F.trunc(F.col("ts").cast("date"), "month").alias("month")).agg(
+        total("y").alias("final_y"), F.array(*[
+            F.struct(F.lit(d).alias("days_after"), total(f"y_{d}").alias("known_y"), F.count_if(is_open[d]).alias("n_open"))
+            for d in days_after]).alias("states"))
+    return months.select("portfolio", "month", "final_y", F.explode("states").alias("s")).select(
+        "portfolio", "month", "s.days_after", "s.known_y", "final_y", "s.n_open")
+
+
+REVISION_REPORT_SQL = with_readings("""
+SELECT portfolio, CAST(date_trunc('month', ts) AS DATE) AS month, CAST(days_after AS INTEGER) AS days_after,
+       coalesce(sum(k.y), 0) AS known_y, coalesce(sum(r.y), 0) AS final_y,
+       count(*) FILTER (WHERE k.present IS NULL OR k.y IS DISTINCT FROM r.y) AS n_open
+FROM readings r CROSS JOIN days d LEFT JOIN known k USING (days_after, portfolio, meter_id, ts) GROUP BY ALL
+""", "days AS (SELECT unnest([0, 7, 30]) AS days_after)", """
+known AS (
+  SELECT *, true AS present FROM (
+    SELECT days_after, portfolio, meter_id, ts, y,
+           row_number() OVER (PARTITION BY days_after, portfolio, meter_id, ts
+                              ORDER BY received_at DESC, reading_id DESC) AS rn
+    FROM readings_raw CROSS JOIN days
+    WHERE received_at <= date_trunc('month', ts) + INTERVAL 1 MONTH + days_after * INTERVAL 1 DAY)
+  WHERE rn = 1)""")
+
+
 def contribution_share(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Each meter's percentage of its portfolio's use in the last n hours."""
     return agg.contribution_share(clean_readings(spark, data_dir, stage=True), n)

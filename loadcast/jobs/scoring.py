@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loadcast.functions.timegrid import ts_lit
 from loadcast.jobs.common import clean_readings, raw, with_readings
 from loadcast.operators import evaluation as ev
-from loadcast.operators.panel import K
-from loadcast.plans.backtest import TEST_RANGE, TRAIN_RANGE, backtest_profiles, compare_profiles
+from loadcast.operators.panel import K, meters
+from loadcast.plans.backtest import TEST_RANGE, TRAIN_RANGE, backtest_forecasts, backtest_profiles, compare_profiles
 from loadcast.session import new_run_dir
 from loadcast.sources.readings import resolve_readings
 from loadcast.sources.rollout import resolve_rollout
@@ -386,6 +386,28 @@ FROM port_e LEFT JOIN abs_e USING (model, portfolio) LEFT JOIN weights USING (po
 """, WEIGHTS_SQL, PROFILE_SQL)
 
 
+def backtest_learned_models(spark: SparkSession, data_dir: str, train_end=TRAIN_RANGE[1], test_range=TEST_RANGE,
+                            max_iter: int = 100) -> DataFrame:
+    """Holdout score of boosted trees and of the boosted hybrid beside the weekly profile.
+
+    Shows whether learning pays for its cost: both learned models see the same
+    history as the profile.  Writes the forecasts and the per-meter error log
+    per model.
+    """
+    from loadcast.jobs.forecasting import model_inputs
+    from loadcast.models import profiles as pm
+    from loadcast.models.trees import LEARNED_MODELS, forecast_learned
+    out = new_run_dir(spark, "backtest_learned_models")
+    readings = clean_readings(spark, data_dir, stage=True)
+    rows = model_inputs(spark, data_dir, readings, train_end, *test_range)
+    levels = pm.fit_levels(pm.training_rows(readings, train_end, TRAIN_RANGE[0]), "hourlymean7")
+    profile = pm.forecast_profile(meters(readings), levels, "hourlymean7", *test_range)
+    forecasts = forecast_learned(rows, list(LEARNED_MODELS), train_end, max_iter).unionByName(
+        profile.withColumn("model", F.lit("hourlymean7")))
+    forecasts = save_table(forecasts, f"{out}/forecasts", partition_by=["model"])
+    return backtest_forecasts(forecasts, readings, ["hourlymean7", *LEARNED_MODELS], test_range, out)
+
+
 def compare_models(spark: SparkSession, data_dir: str, train_range=TRAIN_RANGE,
                    test_range=TEST_RANGE) -> DataFrame:
     """Each profile model's holdout error per portfolio beside the test volume."""

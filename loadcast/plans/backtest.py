@@ -136,6 +136,38 @@ def backtest_profiles(readings: DataFrame, models=PROFILE_MODELS, train_range=TR
     return errors.join(score, "model").select("model", "portfolio", "abs_error", "portfolio_error", "score")
 
 
+def backtest_forecasts(forecasts: DataFrame, readings: DataFrame, models, test_range=TEST_RANGE,
+                       out_dir: str | None = None, weights: DataFrame | None = None) -> DataFrame:
+    """Weighted holdout score per (model, portfolio) of ready-made forecasts (model, K, ts, yhat).
+
+    The rules are those of :func:`backtest_profiles`.  Every model gets a row per
+    portfolio, with ``n_cells`` hours compared.  With ``out_dir``, an error log per
+    model is written there, with a line for every meter.
+    """
+    start, end = ts_lit(test_range[0]), ts_lit(test_range[1])
+    test = readings.where(F.col("ts").between(start, end))
+    gap = F.abs(F.col("yhat") - F.col("y"))
+    errors = forecasts.join(test, [*K, "ts"]).groupBy("model", *K).agg(
+        F.sum(gap).alias("error"), F.count(gap).alias("n_pairs"))
+    names = F.explode(F.array(*[F.lit(m) for m in models])).alias("model")
+    errors = meters(readings).select(*K, names).join(errors, ["model", *K], "left")
+    if out_dir:
+        errors = save_table(errors, f"{out_dir}/meter_errors", partition_by=["model"])
+        write_score_log(errors, f"{out_dir}/score_log")
+    totals = errors.groupBy("model", "portfolio").agg(
+        F.coalesce(F.sum("n_pairs"), F.lit(0)).alias("n_cells"), F.coalesce(F.sum("error"), F.lit(0.0)).alias("abs_error"))
+    hours = explode_hours(readings.select("portfolio").distinct(), start, end).select("*", names)
+    ahead = forecasts.groupBy("model", "portfolio", "ts").agg(F.sum("yhat").alias("f"))
+    actual = test.groupBy("portfolio", "ts").agg(F.sum("y").alias("a"))
+    net = F.abs(F.coalesce("f", F.lit(0.0)) - F.coalesce("a", F.lit(0.0)))
+    netted = (hours.join(ahead, ["model", "portfolio", "ts"], "left").join(actual, ["portfolio", "ts"], "left")
+              .groupBy("model", "portfolio").agg(F.sum(net).alias("portfolio_error")))
+    out = totals.join(netted, ["model", "portfolio"])
+    weights = weights if weights is not None else weights_table(readings.sparkSession)
+    return out.join(weighted_score(out, weights, group=("model",)).select("model", "score"), "model").select(
+        "model", "portfolio", "n_cells", "abs_error", "portfolio_error", "score")
+
+
 def compare_profiles(readings: DataFrame, train_range=TRAIN_RANGE, test_range=TEST_RANGE) -> DataFrame:
     """Holdout error of each profile model per portfolio beside the test volume."""
     train = readings.where(F.col("ts").between(ts_lit(train_range[0]), ts_lit(train_range[1])))
