@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -92,3 +93,52 @@ def repeats_removed(texts: dict, size: int) -> dict:
         out[doc] = (len(body), sum(gone), len(re.findall(b"\1+", bytes(gone))),
                     sha(bytes(c for c, g in zip(body, gone) if not g)))
     return out
+
+
+def earlier_passages_removed(texts: dict, size: int) -> dict:
+    first: dict = {}
+    for doc in sorted(texts):
+        w = words(texts[doc])
+        for i in range(len(w) - size + 1):
+            first.setdefault(tuple(w[i:i + size]), doc)
+    out = {}
+    for doc, text in texts.items():
+        w, gone = words(text), set()
+        for i in range(len(w) - size + 1):
+            if first[tuple(w[i:i + size])] < doc:
+                gone.update(range(i, i + size))
+        out[doc] = (len(w), len(gone), sha(" ".join(x for i, x in enumerate(w) if i not in gone)))
+    return out
+
+
+def middle_moved(doc: int, text: str | None) -> tuple:
+    text = text or ""
+    units = re.findall("[A-Za-z]+|[^A-Za-z]", text)
+    one, other, change, turn = (int(sha(f"1:{doc}")[i:i + 8], 16) for i in (0, 8, 16, 24))
+    low, high = sorted((one % (len(units) + 1), other % (len(units) + 1)))
+    prefix, middle, suffix = "".join(units[:low]), "".join(units[low:high]), "".join(units[high:])
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or change % 100 >= 90:
+        return len(units), "plain", None, None, sha(text), sha(text)
+    form = "spm" if turn % 100 < 20 else "psm"
+    output = {"psm": f"<P>{prefix}<S>{suffix}<M>{middle}", "spm": f"<S>{suffix}<P>{prefix}<M>{middle}"}[form]
+    return len(units), form, len(prefix), len(middle), sha(output), sha(text)
+
+
+def clustered(vectors: list[tuple], k: int, size: int, rounds: int) -> list[tuple]:
+    kept = [(i, [math.floor(256 * x) for x in v]) for i, v in vectors
+            if v is not None and len(v) == size and all(x is not None and math.isfinite(x) for x in v)]
+    order = sorted(kept, key=lambda r: (sha(f"2:{'' if r[0] is None else r[0]}"), r[1]))
+    centroids = [v for _, v in order[:k]]
+    apart = lambda v, c: sum((a - b) ** 2 for a, b in zip(v, c))
+
+    def placed():
+        return [min((apart(v, c), number) for number, c in enumerate(centroids)) for _, v in kept]
+
+    for _ in range(rounds):
+        near = placed()
+        for number in {n for _, n in near}:
+            members = [v for (_, v), (_, n) in zip(kept, near) if n == number]
+            centroids[number] = [sum(column) // len(members) for column in zip(*members)]
+    near = placed()
+    return [(i, number, distance, sum(d for d, n in near if n == number), sum(d for d, _ in near),
+             sha(",".join(map(str, centroids[number])))) for (i, _), (distance, number) in zip(kept, near)]
