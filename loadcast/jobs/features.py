@@ -180,7 +180,8 @@ def rollout_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     varies = (F.min("y") < F.max("y")) & (F.min("rollout") < F.max("rollout"))
     pairs = readings.where(F.col("y").isNotNull()).join(rollout, [*K, "ts"]).groupBy(*K).agg(
         F.count("*").alias("n_pairs"), F.when(used > 0, F.sum(F.abs(gap)) / used).alias("deviation"),
-        F.when(used > 0, F.sum(gap) / used).alias("bias"), F.when(varies, F.corr("y", "rollout")).alias("correlation"))
+        F.when(used > 0, F.sum(gap) / used).alias("bias"), F.when(varies, F.try_divide(F.covar_pop("y", "rollout"), F.stddev_pop("y") * F.stddev_pop("rollout"))).alias(
+            "correlation"))
     rows = meters(readings).join(pairs, K, "left").withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)))
     return distributed_rank(rows, "portfolio", [F.col("deviation").asc_nulls_last(), F.col("meter_id").asc()])
 
