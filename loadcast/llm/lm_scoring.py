@@ -1,11 +1,13 @@
-"""Probability of texts under a language model learned from the corpus.
+"""Probability of texts by a lattice of subwords, beside a model of the corpus's words.
 
-The model counts the words of all training texts.  Words it has not seen, or has
-seen rarely, are backed by a subword lattice: the scores of an existing piece
-vocabulary, refitted to the distinct training words, weight all segmentations of
-a word, and a forward recursion in log space sums them.  Witten-Bell smoothing
-joins both: a word seen ``c`` times among ``n`` tokens and ``v`` distinct ones has
-probability ``(c + v * lattice) / (n + v)``.  Each text ends with an end token.
+The scores of an existing piece vocabulary weight all ways to cut a text into
+pieces.  A forward recursion in log space sums them, which gives the text's marginal
+probability without choosing one segmentation.  No piece spans two words.
+
+A second score adds what the corpus says.  It counts the words of all training texts,
+and backs rare and unseen ones by the same lattice with weights refitted to the distinct
+training words: a word seen ``c`` times among ``n`` tokens and ``v`` distinct ones has
+probability ``(c + v * lattice) / (n + v)``.  There, each text ends with an end token.
 
 Counts of the most frequent words (at most ``head_words``) go to every task.  All
 other words of a document are joined with the full table of counts.
@@ -86,14 +88,14 @@ def score_texts(docs: DataFrame, train: Column, lattice: PieceLattice, head_word
 
     Returns ``doc_id``, ``trained`` (the row's ``train``), ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10
-    with every unseen word counted as 0.1) and ``score`` (the model's log10
-    probability).
+    with every unseen word counted as 0.1), ``score`` (the lattice's log10 probability
+    of the whole text) and ``smoothed_score`` (that of the corpus's words).
     """
     docs = docs.select("doc_id", "text", train.alias("trained"))
     counts = word_counts(docs.where("trained"))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     ends = counts.where(F.col("word") == F.lit(bytearray(END))).first()
-    n, v, weights = size.n, size.v, fitted_pieces(counts, lattice)
+    n, v, weights = size.n, size.v, np.hstack([fitted_pieces(counts, lattice), lattice.prior[:, None]])
     end_share = ends.n / n if ends else 0.5
     base_total, total = np.log10(n + UNSEEN * (v + 1)), np.log10(n + max(v, 1))
 
@@ -101,21 +103,23 @@ def score_texts(docs: DataFrame, train: Column, lattice: PieceLattice, head_word
     number = {word: i for i, word in enumerate(head)}
     seen = np.array(list(head.values()), float)
 
-    def lattice_log10(words: list[bytes]) -> np.ndarray:
-        """Lattice log10 probability of tokens, the end token included."""
-        logs = np.full(len(words), np.log10(end_share))
+    def lattice_log10(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of tokens by refitted pieces, end token included, and by the vocabulary's own scores."""
+        refitted, own = np.full(len(words), np.log10(end_share)), np.zeros(len(words))
         real = [i for i, w in enumerate(words) if w]
-        logs[real] = (lattice.log_probabilities([words[i] for i in real], weights)[:, 0] / np.log(10)
-                      + np.log10(max(1 - end_share, 1e-9)))
-        return logs
+        logs = lattice.log_probabilities([words[i] for i in real], weights) / np.log(10)
+        refitted[real] = logs[:, 0] + np.log10(max(1 - end_share, 1e-9))
+        own[real] = logs[:, 1]
+        return refitted, own
 
     head_base = np.log10(seen + UNSEEN) - base_total
-    head_score = np.log10(seen + v * 10.0 ** lattice_log10(list(head))) - total
+    head_lattice, head_own = lattice_log10(list(head))
+    head_score = np.log10(seen + v * 10.0 ** head_lattice) - total
 
-    @arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,score:double,"
+    @arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,smoothed:double,score:double,"
                "rare:array<struct<word:binary,n:bigint,lattice:double>>>")
     def scan(column: pa.Array) -> pa.Array:
-        tokens, known, base, score, offsets = [], [], [], [], [0]
+        tokens, known, base, smoothed, own, offsets = [], [], [], [], [], [0]
         words, times = [], []
         for text in texts(column):
             found = text.lower().split()
@@ -128,18 +132,22 @@ def score_texts(docs: DataFrame, train: Column, lattice: PieceLattice, head_word
             tokens.append(len(found))
             known.append(len(ids))
             base.append(head_base[ids].sum() if ids else 0.0)
-            score.append(head_score[ids].sum() if ids else 0.0)
+            smoothed.append(head_score[ids].sum() if ids else 0.0)
+            own.append(head_own[ids].sum() if ids else 0.0)
             offsets.append(len(words))
         distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        logs = lattice_log10(list(distinct))[[distinct[w] for w in words]] if words else np.zeros(0)
+        place = np.array([distinct[w] for w in words], np.int64)
+        logs, rare_own = (x[place] for x in lattice_log10(list(distinct)))
+        added = np.concatenate([[0.0], np.cumsum(rare_own * np.array(times, float))])
+        score = np.array(own) + added[offsets[1:]] - added[offsets[:-1]]
         pairs = pa.StructArray.from_arrays(
             [pa.array(words, pa.binary()), pa.array(times, pa.int64()), pa.array(logs)], fields=list(RARE))
         return pa.StructArray.from_arrays(
             [pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-             pa.array(score, pa.float64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)],
-            names=["n_tokens", "n_known", "base", "score", "rare"])
+             pa.array(smoothed, pa.float64()), pa.array(score, pa.float64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)],
+            names=["n_tokens", "n_known", "base", "smoothed", "score", "rare"])
 
-    row = ["row", "doc_id", "trained", "n_tokens", "n_known", "base", "score"]
+    row = ["row", "doc_id", "trained", "n_tokens", "n_known", "base", "smoothed", "score"]
     scanned = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "trained", scan("text").alias("s"))
     pairs = scanned.select("row", "doc_id", "trained", "s.*").select(*row, F.explode_outer("rare").alias("rare"))
     pairs = pairs.select(*row, "rare.word", F.col("rare.n").alias("times"), "rare.lattice")
@@ -150,7 +158,7 @@ def score_texts(docs: DataFrame, train: Column, lattice: PieceLattice, head_word
     return (pairs.join(counts.withColumnRenamed("n", "seen"), "word", "left").groupBy(*row)
             .agg(add((c > 0).cast("long")).cast("long").alias("more_known"),
                  add(F.log10(c + UNSEEN) - float(base_total)).alias("more_base"),
-                 add(model - float(total)).alias("more_score"))
+                 add(model - float(total)).alias("more_smoothed"))
             .select("doc_id", "trained", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
                     F.lit(n).cast("long").alias("train_tokens"), (F.col("base") + F.col("more_base")).alias("base_score"),
-                    (F.col("score") + F.col("more_score")).alias("score")))
+                    "score", (F.col("smoothed") + F.col("more_smoothed")).alias("smoothed_score")))

@@ -9,7 +9,8 @@ bad hosts is what gives a bad host away; its trust is the chance that a walk
 against the links ends at an allowed page.  Both are personalised PageRanks that
 start at the host.  They do not depend on how many hosts there are or how many of
 them the rules cover.  A host is blocked when its distrust passes
-``min_distrust`` and exceeds its trust.
+``min_distrust`` and exceeds its trust.  So a host is blocked that links only to bad
+hosts, or only to hosts that do, but not one with a single bad link among four.
 
 Everything is built from DataFrame functions.  A null url or one without
 ``://`` has an empty host and path, fits no rule and is allowed; null page
@@ -70,13 +71,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return both.where("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.min("family").alias("family"))
 
 
-def walked(edges: DataFrame, marks: DataFrame, onward: float = 0.25, tolerance: float = 1e-4) -> DataFrame:
+def walked(edges: DataFrame, marks: DataFrame, onward: float = 0.6, tolerance: float = 1e-4) -> DataFrame:
     """Chance per ``(kind, host)`` that a walk from the host ends at a marked page, as ``met``.
 
     ``edges`` has ``kind, host, next, family``, ``marks`` has ``kind, host,
-    share`` with the marked share of a host's pages.  A walk takes one edge and
-    then another one with the chance ``onward``; it takes family edges only
-    where a host has no others.  What a step can still change in any host's
+    share`` with the marked share of a host's pages.  A walk takes one edge.  Unless
+    it has come to a marked page, it takes another one with the chance ``onward``.  It
+    takes family edges only where a host has no others.  What a step can still change in any host's
     chance shrinks by ``onward``, which fixes the number of steps for ``tolerance``.
     """
     linked = edges.where("not family").select("kind", "host").distinct()
@@ -85,7 +86,8 @@ def walked(edges: DataFrame, marks: DataFrame, onward: float = 0.25, tolerance:
     ends = marks.select("kind", F.col("host").alias("next"), F.col("share").alias("chance"))
     for step in range(math.ceil(math.log(tolerance) / math.log(onward))):
         if step:
-            mixed = (1 - onward) * F.coalesce("share", F.lit(0.0)) + onward * F.col("met")
+            share = F.coalesce("share", F.lit(0.0))
+            mixed = share + (1 - share) * onward * F.col("met")
             ends = marks.join(met, ["kind", "host"], "full").select(
                 "kind", F.col("host").alias("next"), F.coalesce(mixed, "share").alias("chance"))
         met = stored(flows.join(ends, ["kind", "next"], "left").groupBy("kind", "host").agg(

@@ -129,22 +129,24 @@ def test_page_rules_and_links(spark):
 
 @pytest.mark.parametrize("blocked", [20, 200])
 def test_hosts_are_judged_by_links_for_any_number_of_blocked_hosts(spark, blocked):
-    """Farms link only to blocked hosts, the other hosts to one blocked host among four."""
+    """Farms link only to blocked hosts, gates only to farms, the other hosts to one blocked host among four."""
     rng = random.Random(8)
     bad, good = [f"b{i}.net" for i in range(blocked)], [f"www.g{i}.org" for i in range(200)]
     page = lambda *hosts: " ".join(f'<a href="http://{h}/">' for h in hosts)
     made = [(f"http://www.farm{i}.com/", page(*rng.sample(bad, 1 + i % 3))) for i in range(20)]
+    made += [(f"http://www.gate{i}.com/", page(f"www.farm{i}.com")) for i in range(5)]
     made += [(f"http://{h}/", page(rng.choice(bad), *rng.sample(good, 3))) for h in good + bad]
     rules = spark.createDataFrame([("net/", "block")], "rule string, verdict string")
     got = judge_pages(spark.createDataFrame(made, "url string, html string"), rules).select("host", "verdict").collect()
-    assert {r.host for r in got if r.verdict == "block"} == {f"www.farm{i}.com" for i in range(20)} | set(bad)
+    assert {r.host for r in got if r.verdict == "block"} == {
+        *bad, *(f"www.farm{i}.com" for i in range(20)), *(f"www.gate{i}.com" for i in range(5))}
 
 
 def test_chances_on_a_long_chain_are_precise_for_every_host(spark):
     edges = [("distrust", f"h{i}", f"h{i - 1}", False) for i in range(1, 13)]
     marks = spark.createDataFrame([("distrust", "h0", 1.0)], "kind string, host string, share double")
     met = walked(spark.createDataFrame(edges, "kind string, host string, next string, family boolean"), marks).collect()
-    assert {r.host: r.met for r in met} == pytest.approx({f"h{i}": 0.25 ** (i - 1) for i in range(1, 13)}, abs=1e-4)
+    assert {r.host: r.met for r in met} == pytest.approx({f"h{i}": 0.6 ** (i - 1) for i in range(1, 13)}, abs=1e-4)
 
 
 @needs_pieces
@@ -193,12 +195,15 @@ def test_base_scores_for_any_number_of_frequent_words(docs, head):
     tokens = {k: [w.lower() for w in (t or "").encode().split()] + [b""] for k, t in TEXTS.items()}
     counts = Counter(w for k, ws in tokens.items() if k % 4 for w in ws)
     n, v = sum(counts.values()), len(counts)
-    scored = score_texts(docs, F.col("doc_id") % 4 != 0, PieceLattice.from_model(default_model()), head)
+    lattice = PieceLattice.from_model(default_model())
+    distinct = sorted({w for ws in tokens.values() for w in ws if w})
+    alone = dict(zip(distinct, lattice.log_probabilities(distinct, lattice.prior[:, None])[:, 0] / np.log(10)))
+    scored = score_texts(docs, F.col("doc_id") % 4 != 0, lattice, head)
     for row in scored.collect():
         own = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in counts for w in own), n)
         assert np.isclose(row.base_score, sum(log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own))
-        assert row.score < 0
+        assert np.isclose(row.score, sum(alone[w] for w in own if w)) and row.smoothed_score < 0
 
 
 def test_severity_of_held_out_texts(spark):
