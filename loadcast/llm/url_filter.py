@@ -71,7 +71,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return both.where("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.min("family").alias("family"))
 
 
-def walked(edges: DataFrame, marks: DataFrame, onward: float = 0.6, tolerance: float = 1e-4) -> DataFrame:
+def walked(edges: DataFrame, marks: DataFrame, onward: float = 0.55, tolerance: float = 1e-4) -> DataFrame:
     """Chance per ``(kind, host)`` that a walk from the host ends at a marked page, as ``met``.
 
     ``edges`` has ``kind, host, next, family``, ``marks`` has ``kind, host,

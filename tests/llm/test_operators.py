@@ -146,7 +146,7 @@ def test_chances_on_a_long_chain_are_precise_for_every_host(spark):
     edges = [("distrust", f"h{i}", f"h{i - 1}", False) for i in range(1, 13)]
     marks = spark.createDataFrame([("distrust", "h0", 1.0)], "kind string, host string, share double")
     met = walked(spark.createDataFrame(edges, "kind string, host string, next string, family boolean"), marks).collect()
-    assert {r.host: r.met for r in met} == pytest.approx({f"h{i}": 0.6 ** (i - 1) for i in range(1, 13)}, abs=1e-4)
+    assert {r.host: r.met for r in met} == pytest.approx({f"h{i}": 0.55 ** (i - 1) for i in range(1, 13)}, abs=1e-4)
 
 
 @needs_pieces
