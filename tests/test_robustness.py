@@ -10,7 +10,7 @@ from loadcast.jobs import scoring
 from loadcast.jobs.portfolio import portfolio_total
 from loadcast.jobs.streaming import stream_portfolio_load
 from loadcast.models.linear import min_norm_solve
-from loadcast.models.recursive import clipped, holt_winters_forecast, sarima_fit_forecast, two_stage_forecast
+from loadcast.models.recursive import without_lone_spikes, holt_winters_forecast, sarima_fit_forecast, two_stage_forecast
 
 
 @pytest.mark.parametrize("parts", [1, 3])
@@ -57,7 +57,7 @@ def test_spiky_series_forecast_a_month_better_than_the_mean(forecast):
     y = clean + rng.normal(0, 0.3, len(hours))
     y[rng.choice(len(hours) - 800, 12)] *= 10
     train, test = y[:-744], clean[-744:]
-    assert np.abs(forecast(clipped(train), 744) - test).mean() < np.abs(train.mean() - test).mean()
+    assert np.abs(forecast(without_lone_spikes(train), 744) - test).mean() < np.abs(train.mean() - test).mean()
 
 
 def test_scoring_reads_only_the_submitted_hours(spark, sf_small, capsys):
