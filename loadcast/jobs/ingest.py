@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from loadcast.jobs.common import clean_readings, raw, with_readings
 from loadcast.operators.panel import hourly_grid_panel as grid_panel
 from loadcast.session import new_run_dir
-from loadcast.sources import assignment, error_logs, holidays, market, readings, rollout, weather
+from loadcast.sources import assignment, error_logs, holidays, market, readings, rollout, weather, wide
 from loadcast.sources.store import save_table
 
 
@@ -55,6 +55,16 @@ GROUP BY ALL
 """
 
 
+def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of wide metering and rollout exports, all portfolios at once, and write one long table."""
+    out = new_run_dir(spark, "load_export_folder")
+    cells = wide.read_exports(spark, folder, out)
+    value = lambda kind: F.max(F.when(F.col("kind") == kind, F.nanvl("value", F.lit(None))))
+    table = cells.groupBy("portfolio", "meter_id", "ts").agg(
+        value(wide.VALUE_PREFIX).alias("y"), value(wide.ROLLOUT_PREFIX).alias("rollout"))
+    return save_table(table, f"{out}/readings", partition_by=["portfolio"])
+
+
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean weather: one row per portfolio and hour."""
     return weather.ingest_weather(raw(spark, data_dir, "weather_hourly"), new_run_dir(spark, "ingest_weather"))
