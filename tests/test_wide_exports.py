@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from loadcast.jobs.ingest import load_export_folder
+from loadcast.jobs.submission import check_wide_submissions
 
 
 def test_files_columns_and_lines_in_any_order(spark, tmp_path):
@@ -18,3 +19,19 @@ def test_files_columns_and_lines_in_any_order(spark, tmp_path):
     first, second = datetime(2024, 1, 1), datetime(2024, 1, 1, 1)
     assert got == {("IT", "b_1", second, 2.5, None), ("IT", "b_1", first, None, None), ("IT", "A", second, None, None),
                    ("IT", "A", first, 0.001, None), ("ES", "c", first, None, 7.0)}
+
+
+def test_wide_submissions_are_judged_one_by_one(spark, tmp_path):
+    """Made-up files: a right one, swapped columns, swapped lines, and one with gaps and strangers."""
+    hours = ["2024-01-01 00:00:00", "2024-01-01 01:00:00"]
+    head = "DATETIME," + ",".join(f"VALUEMWHMETERINGDATA_{m}" for m in "ab")
+    files = {"right": [head, f"{hours[0]},1,2", f"{hours[1]},3,4"],
+             "columns": ["DATETIME,VALUEMWHMETERINGDATA_b,VALUEMWHMETERINGDATA_a", f"{hours[0]},1,2", f"{hours[1]},3,4"],
+             "lines": [head, f"{hours[1]},3,4", f"{hours[0]},1,2"],
+             "gaps": ["DATETIME,VALUEMWHMETERINGDATA_a,VALUEMWHMETERINGDATA_x", f"{hours[0]},,NaN", "2024-01-02 00:00:00,1,2"]}
+    for team, lines in files.items():
+        (tmp_path / f"{team}_IT.csv").write_text("\n".join(lines) + "\n")
+    readings = spark.createDataFrame([("IT", "a"), ("IT", "b")], "portfolio string, meter_id string")
+    got = {r.team: tuple(r)[2:] for r in check_wide_submissions(readings, str(tmp_path), *hours).collect()}
+    assert got == {"right": ("ok", 0, 0, True, 0, 0, True, 0), "columns": ("invalid", 0, 0, False, 0, 0, True, 0),
+                   "lines": ("invalid", 0, 0, True, 0, 0, False, 0), "gaps": ("invalid", 1, 1, True, 1, 1, True, 2)}
