@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.decontamination import mark_benchmark_words
 from loadcast.llm.language_id import UNKNOWN, detect, learn_languages
-from loadcast.llm.line_dedup import drop_common_lines
+from loadcast.llm.line_dedup import LineRuns, common_hits, drop_common_lines
 from loadcast.llm.lm_scoring import score_texts
 from loadcast.llm.near_duplicates import connected, group_similar, keep_one_per_group, similar_links
 from loadcast.llm.piece_lattice import PieceLattice, default_model
@@ -59,6 +59,53 @@ def test_common_lines(docs):
     assert rows(got, "n_lines", "n_dropped", "sha") == plain.common_lines_removed(TEXTS, 10)
 
 
+def test_line_runs_go_on_counting_when_reopened(spark, tmp_path):
+    """Seven made-up batches, each counted by a new store object, give the counts of one pass."""
+    rng = random.Random(3)
+    batches = [[f"line {min(rng.randrange(40), rng.randrange(40))}".encode() for _ in range(30)] for _ in range(7)]
+    path = str(tmp_path / "it's shared")
+    seen = []
+    for batch in batches:
+        runs = LineRuns(spark, path, min_docs=6, fanout=3)
+        runs.add(spark.createDataFrame([(line,) for line in batch], "line binary"))
+        seen += batch
+        got = [bytes(r.line) for r in LineRuns(spark, path, min_docs=6).common().collect()]
+        assert sorted(got) == sorted({line for line in seen if seen.count(line) >= 6})
+    assert {level for level, _, _ in runs.runs} == {0, 1}
+    with pytest.raises(ValueError, match="6 documents"):
+        LineRuns(spark, path, min_docs=7)
+
+
+def test_only_the_new_batch_is_shuffled_to_meet_the_runs(spark, tmp_path):
+    runs = LineRuns(spark, str(tmp_path), min_docs=2)
+    batch = spark.range(50).select(F.col("id").cast("string").cast("binary").alias("line"))
+    runs.add(batch)
+    runs.add(batch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = runs._counted(batch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("most_hot", [1000, 1])
+def test_common_hits_keep_every_row_of_a_frequent_line(spark, most_hot):
+    lines = spark.range(20000).select("id", F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 500)
+                                      .cast("string").cast("binary").alias("line"))
+    common = spark.createDataFrame([(b"0",), (b"7",), (b"absent",)], "line binary")
+    got = sorted(r.id for r in common_hits(lines, common, most_hot).collect())
+    assert got == [i for i in range(20000) if i % 3 == 0 or i % 500 in (0, 7)]
+
+
+def test_later_documents_lose_lines_that_earlier_ones_made_common(spark, tmp_path):
+    first = spark.createDataFrame([(i, "shared\nown %d" % i) for i in range(3)], "doc_id long, text string")
+    later = spark.createDataFrame([(9, "new\nSHARED ")], "doc_id long, text string")
+    assert {r.text for r in drop_common_lines(first, 3, runs_path=str(tmp_path)).collect()} == {"own 0", "own 1", "own 2"}
+    assert [r.text for r in drop_common_lines(later, 3, runs_path=str(tmp_path)).collect()] == ["new"]
+    assert [r.text for r in drop_common_lines(later, 3).collect()] == ["new\nSHARED "]
+
+
 @pytest.mark.parametrize("blocks", [100_000, 20])
 def test_benchmark_words_in_any_number_of_blocks(spark, docs, blocks):
     items = {1: TEXTS[61][30:200], 2: "a", 3: "AB ab, ab!", 10: TEXTS[61][100:160], 4: None, 5: "not in there"}
