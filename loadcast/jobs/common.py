@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadcast.sources.readings import resolve_readings
+from loadcast.functions.timegrid import ts_lit
+from loadcast.operators.panel import latest_hours
+from loadcast.sources.readings import delivered_keys, resolve_readings
 from loadcast.sources.tables import read_table
 
 
@@ -12,16 +14,35 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def meter_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(portfolio, meter_id, ts) of every delivery, repeats included; reads only these columns."""
+    return delivered_keys(raw(spark, data_dir, "meter_readings"))
+
+
+def recent_readings(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
+    """Clean readings that hold every portfolio's ``n`` latest hours.
+
+    The first of these hours comes from the keys alone; the scan then skips
+    all older deliveries.
+    """
+    start = latest_hours(meter_hours(spark, data_dir), n).agg(F.min("ts")).first()[0]
+    resolved = clean_readings(spark, data_dir)
+    return resolved if start is None else resolved.where(F.col("ts") >= ts_lit(start))
+
+
 def clean_readings(spark: SparkSession, data_dir: str, with_counts: bool = False,
-                   stage: bool = False) -> DataFrame:
+                   stage: bool = False, between: tuple | None = None) -> DataFrame:
     """meter_readings resolved to one current row per meter and hour.
 
     With ``stage`` the resolved table is written once under the session's
     output root and read back, so a job that uses the readings in several
     branches shuffles the raw deliveries only once and a lost executor never
-    forces the resolution to rerun.
+    forces the resolution to rerun.  ``between`` keeps an inclusive time range
+    and is applied by the scan.
     """
     resolved = resolve_readings(raw(spark, data_dir, "meter_readings"), with_counts=with_counts)
+    if between:
+        resolved = resolved.where(F.col("ts").between(ts_lit(between[0]), ts_lit(between[1])))
     if not stage:
         return resolved
     from loadcast.session import new_run_dir

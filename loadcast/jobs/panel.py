@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadcast.functions.timegrid import explode_hours, ts_lit
-from loadcast.jobs.common import clean_readings, raw, with_readings
+from loadcast.jobs.common import clean_readings, meter_hours, raw, recent_readings, with_readings
 from loadcast.models import profiles as pm
 from loadcast.operators import panel as pn
 from loadcast.operators.panel import K
@@ -75,7 +75,7 @@ SELECT portfolio, meter_id, ts, y FROM readings WHERE NOT (year(ts) = 2024 AND m
 
 def last_periods(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Readings at each portfolio's n latest distinct hours."""
-    return pn.last_periods(clean_readings(spark, data_dir), n).select(*K, "ts", "y")
+    return pn.last_periods(recent_readings(spark, data_dir, n), n).select(*K, "ts", "y")
 
 
 LAST_PERIODS_SQL = with_readings("""
@@ -89,7 +89,7 @@ JOIN (SELECT portfolio, ts FROM (
 def forecast_horizon(spark: SparkSession, data_dir: str, horizon_start="2024-08-01 00:00:00",
                      horizon_end="2024-08-31 23:00:00", steps: int | None = None) -> DataFrame:
     """Hourly forecast grid of every meter (a range, or steps after each meter's last row)."""
-    return pn.forecast_horizon(clean_readings(spark, data_dir, stage=True), horizon_start, horizon_end, steps)
+    return pn.forecast_horizon(meter_hours(spark, data_dir), horizon_start, horizon_end, steps)
 
 
 FORECAST_HORIZON_SQL = with_readings("""

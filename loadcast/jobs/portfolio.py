@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadcast.jobs.common import clean_readings, raw, with_readings
+from loadcast.jobs.common import clean_readings, meter_hours, raw, recent_readings, with_readings
 from loadcast.jobs.ingest import ASSIGNMENT_SQL
 from loadcast.operators import aggregates as agg
 from loadcast.operators import ranking as rk
-from loadcast.operators.panel import K
+from loadcast.operators.panel import K, meters
 from loadcast.session import new_run_dir
 from loadcast.sources.assignment import assignment_shares, resolve_assignment
 from loadcast.sources.readings import normalise_deliveries, version_key
@@ -78,9 +78,14 @@ known AS (
   WHERE rn = 1)""")
 
 
+def _latest_shares(spark, data_dir, n) -> DataFrame:
+    recent = save_table(recent_readings(spark, data_dir, n), f"{new_run_dir(spark, 'recent_readings')}/readings")
+    return agg.contribution_share(recent, n, meters(meter_hours(spark, data_dir)))
+
+
 def contribution_share(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Each meter's percentage of its portfolio's use in the last n hours."""
-    return agg.contribution_share(clean_readings(spark, data_dir, stage=True), n)
+    return _latest_shares(spark, data_dir, n)
 
 
 SHARES_SQL = """
@@ -105,7 +110,7 @@ CONTRIBUTION_SHARE_SQL = with_readings("SELECT * FROM shares", SHARES_SQL)
 def priority_report(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Meters ranked by share of the last week's use, with cumulative share;
     the shares are exported as one CSV folder per portfolio."""
-    shares = agg.contribution_share(clean_readings(spark, data_dir, stage=True), n)
+    shares = _latest_shares(spark, data_dir, n)
     ranked = rk.rank_meters(shares).select(*K, "total_y", "share_pct", "rank", "cumulative_pct")
     out = new_run_dir(spark, "priority_report")
     save_csv(ranked.select("portfolio", F.col("meter_id").alias("customer"),

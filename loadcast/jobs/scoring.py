@@ -297,8 +297,7 @@ wide AS (
 def score_rollout_baseline(spark: SparkSession, data_dir: str, range_start="2024-06-01 00:00:00",
                            range_end="2024-07-31 23:00:00") -> DataFrame:
     """Score the customers' declared rollout as if it were a submission."""
-    readings = clean_readings(spark, data_dir, stage=True).where(
-        F.col("ts").between(ts_lit(range_start), ts_lit(range_end)))
+    readings = clean_readings(spark, data_dir, stage=True, between=(range_start, range_end))
     rollout = resolve_rollout(raw(spark, data_dir, "meter_rollout"))
     cells = readings.join(rollout, [*K, "ts"], "left").withColumnRenamed("rollout", "yhat")
     errors = ev.both_errors(cells, "paired", group=())

@@ -55,12 +55,13 @@ def coverage_report(readings: DataFrame, range_start=None, range_end=None) -> Da
         (F.lit(n_hours) - n_values).cast("long").alias("n_missing"))
 
 
-def contribution_share(readings: DataFrame, n: int = 168) -> DataFrame:
+def contribution_share(readings: DataFrame, n: int = 168, all_meters: DataFrame | None = None) -> DataFrame:
     """Each meter's share of its portfolio's use in the portfolio's ``n``
-    latest distinct hours.  Every meter gets a row (0 without readings there)."""
+    latest distinct hours.  Every meter gets a row (0 without readings there);
+    give ``all_meters`` if ``readings`` holds only the latest hours."""
     window = last_periods(readings, n)
     totals = window.groupBy(*K).agg(F.coalesce(F.sum("y"), F.lit(0.0)).alias("total_y"))
-    per_meter = meters(readings).join(totals, K, "left").select(
+    per_meter = (meters(readings) if all_meters is None else all_meters).join(totals, K, "left").select(
         *K, F.coalesce("total_y", F.lit(0.0)).alias("total_y"))
     port = per_meter.groupBy("portfolio").agg(F.sum("total_y").alias("_port"))
     out = per_meter.join(port, "portfolio")

@@ -124,17 +124,21 @@ def exclude_month(df: DataFrame, year: int, month: int) -> DataFrame:
     return df.where((ts < start) | (ts >= ts_lit(nxt)))
 
 
-def last_periods(readings: DataFrame, n: int = 168) -> DataFrame:
-    """Readings at each portfolio's ``n`` latest distinct time points.
+def latest_hours(readings: DataFrame, n: int = 168) -> DataFrame:
+    """Each portfolio's ``n`` latest distinct time points.
 
     The distinct (portfolio, ts) table is bounded by the number of hours;
     its top-n per portfolio is planned as a partial group limit before the
-    shuffle, and the readings are kept with a semi join.
+    shuffle.
     """
     hours = readings.select("portfolio", "ts").distinct()
     rank = F.row_number().over(Window.partitionBy("portfolio").orderBy(F.col("ts").desc()))
-    latest = hours.withColumn("_r", rank).where(F.col("_r") <= n).drop("_r")
-    return readings.join(latest, ["portfolio", "ts"], "left_semi").select(*readings.columns)
+    return hours.withColumn("_r", rank).where(F.col("_r") <= n).drop("_r")
+
+
+def last_periods(readings: DataFrame, n: int = 168) -> DataFrame:
+    """Readings at each portfolio's ``n`` latest distinct time points."""
+    return readings.join(latest_hours(readings, n), ["portfolio", "ts"], "left_semi").select(*readings.columns)
 
 
 def extend_with_forecast(history: DataFrame, forecast: DataFrame,

@@ -37,6 +37,12 @@ def _valid(df: DataFrame):
             & F.col("meter_id").isNotNull() & (F.col("meter_id") != ""))
 
 
+def delivered_keys(raw: DataFrame) -> DataFrame:
+    """Keys of all deliveries that can be keyed, repeats included: enough to find meters and hours without resolving values."""
+    df = normalise_deliveries(raw)
+    return df.where(_valid(df)).select(*KEY)
+
+
 def quarantine_deliveries(raw: DataFrame) -> DataFrame:
     """Rows that cannot be keyed: null portfolio or ts, or an empty meter id."""
     df = normalise_deliveries(raw)

@@ -11,7 +11,8 @@ Merging is idempotent and order-independent: applying a batch twice, or the
 batches in any grouping and order, gives the same state.  Each batch is
 first staged completely under its own folder; a rerun after a crash applies
 the staged result instead of recomputing, and a log of applied batches makes
-a replay a no-op.
+a replay a no-op.  A merge removes the folder that it staged once the batch is
+logged; one left by an earlier run stays.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ class ReadingsStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+    def _remove(self, path: str) -> None:
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
     def _read(self, path: str, schema) -> DataFrame:
         if self._exists(path):
             return self.spark.read.schema(schema).parquet(path)
@@ -106,6 +111,7 @@ class ReadingsStore:
         if self.is_applied(batch_id):
             return False
         stage = f"{self.staging_path}/batch={batch_id}"
+        is_new = not self._exists(stage)
         if not self._exists(f"{stage}/state/_SUCCESS"):
             self._stage(deliveries, stage)
         staged = self.spark.read.schema(STATE_SCHEMA).parquet(f"{stage}/state")
@@ -121,6 +127,8 @@ class ReadingsStore:
          .partitionBy(*PARTS).parquet(self.totals_path))
         (self.spark.createDataFrame([(batch_id, sum(r["n"] for r in touched))], LOG_SCHEMA)
          .write.mode("append").parquet(self.log_path))
+        if is_new:
+            self._remove(stage)
         return True
 
     def _stage(self, deliveries: DataFrame, stage: str) -> None:

@@ -104,6 +104,35 @@ def test_store_equals_full_resolution_for_any_batching(spark):
         assert totals[r["ts"]][0] == pytest.approx(r["t"]) and totals[r["ts"]][1] == r["n"]
 
 
+def test_arrival_windows_hold_every_delivery_once_and_filter_at_the_scan(spark):
+    """Deliveries without an arrival time are part of the first window."""
+    from loadcast.jobs.streaming import arrival_batches
+    path = f"{new_run_dir(spark, 'arrivals_test')}/deliveries"
+    made = _deliveries(spark)
+    made.unionByName(made.limit(3).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))).write.parquet(path)
+    stored = spark.read.parquet(path)
+    for n in (1, 4):
+        batches = [batch for _, batch in arrival_batches(stored, n)]
+        assert sorted(map(str, (r for b in batches for r in b.collect()))) == sorted(map(str, stored.collect()))
+    for batch in batches:
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        assert "Than" in plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
+
+
+def test_a_merged_batch_leaves_no_staged_copy(spark):
+    store = ReadingsStore(spark, new_run_dir(spark, "staging_test"))
+    assert store.merge(_deliveries(spark), "b0")
+    assert not store._exists(f"{store.staging_path}/batch=b0") and store.readings().count() > 0
+
+
+def test_recent_readings_skip_older_deliveries_at_the_scan(spark, data_root):
+    from loadcast.jobs.common import clean_readings, recent_readings
+    for readings in (recent_readings(spark, f"{data_root}/sf0.001", 168),
+                     clean_readings(spark, f"{data_root}/sf0.001", between=("2024-06-01 00:00:00", "2024-07-31 23:00:00"))):
+        plan = readings._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(ts" in plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
+
+
 def test_selection_with_one_model_equals_the_backtest(spark, data_root):
     from loadcast.jobs.common import clean_readings
     from loadcast.plans.backtest import backtest_profiles, select_and_score_profiles
