@@ -15,12 +15,12 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
     """
     fields = F.split(F.col("line"), "\t", -1)
     n = F.size(fields)
-    shape_ok = (n == 3) | ((n == 4) & (strip_ws(F.element_at(fields, 4)) == ""))
-    err_text = F.lower(strip_ws(F.element_at(fields, 3)))
+    shape_ok = (n == 3) | ((n == 4) & (strip_ws(F.get(fields, 3)) == ""))
+    err_text = F.lower(strip_ws(F.get(fields, 2)))
     is_nan = err_text == "nan"
     is_num = F.coalesce(err_text.rlike(FLOAT_PATTERN), F.lit(False))
-    portfolio = strip_ws(F.element_at(fields, 1))
-    meter = strip_ws(F.element_at(fields, 2))
+    portfolio = strip_ws(F.get(fields, 0))
+    meter = strip_ws(F.get(fields, 1))
     model = F.regexp_replace(F.regexp_replace(F.col("log_name"), "^logger_", ""), r"\.txt$", "")
     ok = (shape_ok & (is_nan | is_num) & (portfolio != "") & (meter != ""))
     return raw.select(

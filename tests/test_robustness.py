@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.jobs import scoring
+from loadcast.jobs.ingest import parse_error_logs
 from loadcast.jobs.portfolio import portfolio_total
 from loadcast.jobs.streaming import stream_portfolio_load
 from loadcast.models.linear import min_norm_solve
@@ -27,6 +28,15 @@ def test_stream_reads_a_single_file(spark, data_root):
         spark, f"{data_root}/sf0.001").count() > 0
 
 
+def test_log_lines_with_too_few_fields_are_junk(spark, tmp_path):
+    made = ["IT\tm1\t2.5", "IT\tm1\t3.5\t", "ES\tm2\tnan", "stopped", "", "IT\tm3", "IT\tm4\t1\tx", "IT\tm5\t1\t\t"]
+    rows = [(i, "logger_mean.txt", line) for i, line in enumerate(made)]
+    spark.createDataFrame(rows, "log_line_id long, log_name string, line string").write.parquet(
+        f"{tmp_path}/model_error_log.parquet")
+    got = parse_error_logs(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in got} == {("mean", "IT", "m1", 3.5), ("mean", "ES", "m2", None)}
+
+
 @pytest.mark.parametrize("load", [0.001, 0.01, 1.0, 100.0])
 def test_least_squares_equals_numpy_for_any_load(load):
     rng = np.random.default_rng(3)
