@@ -14,7 +14,7 @@ from loadcast.llm.language_id import UNKNOWN, detect, learn_languages
 from loadcast.llm.line_dedup import LineRuns, common_hits, drop_common_lines
 from loadcast.llm.lm_scoring import score_texts
 from loadcast.llm.near_duplicates import connected, group_similar, keep_one_per_group, similar_links
-from loadcast.llm.piece_lattice import PieceLattice, default_model
+from loadcast.llm.piece_lattice import PieceLattice, default_model, normalised
 from loadcast.llm.quality_rules import judge_documents
 from loadcast.llm.repeated_bytes import drop_repeated_bytes
 from loadcast.llm.sentencepiece_codec import build_tokenizer, decode, encode, encode_and_verify
@@ -245,12 +245,30 @@ def test_base_scores_for_any_number_of_frequent_words(docs, head):
     lattice = PieceLattice.from_model(default_model())
     distinct = sorted({w for ws in tokens.values() for w in ws if w})
     alone = dict(zip(distinct, lattice.log_probabilities(distinct, lattice.prior[:, None])[:, 0] / np.log(10)))
+    weights, learned = lattice.prior[:, None], sorted(w for w in counts if w)
+    for _ in range(2):
+        weights = normalised(lattice.expected_counts(learned, np.ones((len(learned), 1)), weights))
+    ends = counts[b""] / n
+    pieced = (1 - ends) * np.exp(lattice.log_probabilities(distinct, weights)[:, 0])
+    model = {w: log10((counts[w] + v * p) / (n + v)) for w, p in [*zip(distinct, pieced), (b"", ends)]}
     scored = score_texts(docs, F.col("doc_id") % 4 != 0, lattice, head)
     for row in scored.collect():
         own = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in counts for w in own), n)
         assert np.isclose(row.base_score, sum(log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own))
-        assert np.isclose(row.score, sum(alone[w] for w in own if w)) and row.smoothed_score < 0
+        assert np.isclose(row.vocabulary_score, sum(alone[w] for w in own if w))
+        assert np.isclose(row.score, sum(model[w] for w in own))
+
+
+@needs_pieces
+def test_held_out_texts_of_known_words_score_like_the_corpus(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(50)]
+    made = [(i, " ".join(rng.choices(words, k=40))) for i in range(200)]
+    scored = score_texts(spark.createDataFrame(made, "doc_id long, text string"), F.col("doc_id") % 10 != 0,
+                         PieceLattice.from_model(default_model()))
+    held_out = scored.where("not trained").collect()
+    assert len(held_out) == 20 and all(1.05 * r.base_score < r.score < 0 for r in held_out)
 
 
 def test_severity_of_held_out_texts(spark):
