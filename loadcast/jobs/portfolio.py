@@ -12,7 +12,7 @@ from loadcast.operators.panel import K, meters
 from loadcast.session import new_run_dir
 from loadcast.sources.assignment import assignment_shares, resolve_assignment
 from loadcast.sources.readings import normalise_deliveries, version_key
-from loadcast.sources.store import save_csv, save_table
+from loadcast.sources.store import in_parts_by_meter, save_csv, save_table
 
 
 def portfolio_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,9 @@ def revision_report(spark: SparkSession, data_dir: str, days_after=(0, 7, 30)) -
     One row per portfolio, month and number of days after month-end: the total
     known by then, the final total, and the meter hours still absent or changed later.
     """
-    deliveries = normalise_deliveries(raw(spark, data_dir, "meter_readings")).where(
-        "portfolio is not null and ts is not null and meter_id != ''").withColumn("version", version_key())
+    delivered = raw(spark, data_dir, "meter_readings")
+    deliveries = in_parts_by_meter(normalise_deliveries(delivered).where(
+        "portfolio is not null and ts is not null and meter_id != ''"), delivered.count()).withColumn("version", version_key())
     month_end = F.add_months(F.trunc(F.col("ts").cast("date"), "month"), 1)
     in_time = {d: F.col("received_at") <= F.date_add(month_end, d).cast("timestamp_ntz") for d in days_after}
     states = deliveries.groupBy(*K, "ts").agg(
