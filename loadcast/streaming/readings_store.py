@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from loadcast.sources.readings import normalise_deliveries, resolve_versions
+from loadcast.sources.store import in_parts_by_meter
 
 STATE_SCHEMA = T.StructType([
     T.StructField("portfolio", T.StringType()),
@@ -134,15 +135,17 @@ class ReadingsStore:
     def _stage(self, deliveries: DataFrame, stage: str) -> None:
         df = normalise_deliveries(deliveries)
         df = df.where(F.col("portfolio").isNotNull() & F.col("ts").isNotNull() & (F.col("meter_id") != ""))
-        incoming = resolve_versions(df, with_counts=False).withColumn("month", _month())
+        incoming = resolve_versions(in_parts_by_meter(df, deliveries.count()), with_counts=False).withColumn("month", _month())
         incoming.write.mode("overwrite").parquet(f"{stage}/incoming")
         incoming = self.spark.read.schema(STATE_SCHEMA).parquet(f"{stage}/incoming")
         touched = incoming.groupBy(*PARTS).agg(F.count("*").alias("n"))
         touched.write.mode("overwrite").parquet(f"{stage}/partitions")
         touched = self.spark.read.parquet(f"{stage}/partitions").collect()
         existing = self._state_in(self.state_path, STATE_SCHEMA, touched)
-        both = existing.unionByName(incoming)
-        merged = resolve_versions(both, with_counts=False).withColumn("month", _month())
+        merged = incoming
+        if not existing.isEmpty():
+            both = existing.unionByName(incoming)
+            merged = resolve_versions(in_parts_by_meter(both, both.count()), with_counts=False).withColumn("month", _month())
         # Staged files grouped by partition, so applying them writes few files per folder.
         (merged.select(*[f.name for f in STATE_SCHEMA.fields]).hint("rebalance", *PARTS)
          .write.mode("overwrite").parquet(f"{stage}/state"))
