@@ -21,6 +21,15 @@ def test_files_columns_and_lines_in_any_order(spark, tmp_path):
                    ("IT", "A", first, 0.001, None), ("ES", "c", first, None, 7.0)}
 
 
+def test_parts_of_an_export_may_lie_in_subfolders(spark, tmp_path):
+    for part in range(2):
+        folder = tmp_path / "historical_metering_data_IT.csv" / f"part={part}"
+        folder.mkdir(parents=True)
+        (folder / "lines.txt").write_text(f"DATETIME,VALUEMWHMETERINGDATA_a\n2024-01-01 0{part}:00:00,{part}\n")
+    got = {(r.portfolio, r.ts.hour, r.y) for r in load_export_folder(spark, str(tmp_path)).collect()}
+    assert got == {("IT", 0, 0.0), ("IT", 1, 1.0)}
+
+
 def test_wide_submissions_are_judged_one_by_one(spark, tmp_path):
     """Made-up files: a right one, swapped columns, swapped lines, and one with gaps and strangers."""
     hours = ["2024-01-01 00:00:00", "2024-01-01 01:00:00"]
